@@ -2,10 +2,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from vanebook.session import build_session
 from vanebook.sources.store import Warehouse
 
+# Every example costs Spark jobs, so there are few of them and no time limit.
+settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

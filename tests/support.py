@@ -4,13 +4,17 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from vanebook.sources.files import Folder
 from vanebook.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -95,6 +99,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_publishing(name: str, after: int = 0) -> Iterator[None]:
+    """Expect the job in the block to die between writing and publishing a change to the table ``name``.
+
+    The first ``after`` changes to that table get through.
+    """
+    publish, changes = Folder.publish_text, count()
+
+    def publish_or_die(folder: Folder, file: str, text: str) -> None:
+        if Path(folder.path).name == name and next(changes) >= after:
+            raise RuntimeError("stopped by the test")
+        publish(folder, file, text)
+
+    with patch.object(Folder, "publish_text", publish_or_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

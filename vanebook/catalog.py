@@ -1,10 +1,12 @@
-"""Every query of the library by name. A query takes a session and a folder of input tables, and returns a DataFrame."""
+"""The library's queries and jobs by name."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from vanebook import external
 from vanebook.plans.feed import queries as feed
 from vanebook.plans.imports import queries as imports
 from vanebook.plans.models import queries as models
@@ -14,9 +16,17 @@ from vanebook.plans.registry import queries as registry
 from vanebook.plans.reports import queries as reports
 from vanebook.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (registry, listings, imports, reports, feed, readings, streaming, models)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# Each of these needs only a session and a folder of input tables.
+QUERIES = _public_functions(registry, listings, imports, reports, feed, readings, streaming, models)
+
+COMMANDS = QUERIES | _public_functions(external)

@@ -1,5 +1,6 @@
 """HTTP requests sent from the executors."""
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -10,9 +11,13 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+# This is the library's only code that runs on the executors. It travels with the tasks, so they need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ANSWER_FIELDS = "http_status INT, elapsed_ms INT, body STRING"
 
 
