@@ -133,3 +133,12 @@ def test_an_error_status_is_an_answer_and_the_declared_charset_is_used():
     with patch.object(http, "urlopen", side_effect=error) as urlopen:
         assert HttpGet(timedelta(seconds=3))("https://feed.example", 1) == (503, "vėliau")
     assert urlopen.call_args.kwargs["timeout"] == 3
+
+
+def test_a_live_sync_fails_aloud_if_the_bulk_feed_never_answers(spark, folder, tmp_path, warehouse):
+    urls = [f"{tmp_path.as_uri()}/absent"] * 3
+    with pytest.raises(sync.FeedUnavailable):
+        external.live_station_sync(spark, *urls, warehouse.root, folder, RUN, max_parallel=1, retries=0)
+    quarantined = warehouse.table(sync.QUARANTINE).read().select("endpoint", "reason")
+    assert rows_of(quarantined) == [("bulk", "no_answer"), ("roster", "no_answer")]
+    assert not warehouse.table(sync.STATE).exists()

@@ -120,5 +120,5 @@ def nearly_json(draw) -> str:
 
 
 @given(st.lists(nearly_json(), min_size=20, max_size=60))
-def test_damaged_json_is_judged_as_python_judges_it(spark, texts):
+def test_damaged_json_is_read_as_python_reads_it(spark, texts):
     assert_parses_like_python(spark, texts)

@@ -1,11 +1,13 @@
 """Finding, running and delivering stored SQL reports. The broken reports are made up for the tests."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import rows_of, write_tables
-from vanebook.plans.reports.folder import ReportError, ReportFolder, side_by_side
+from vanebook.plans.reports.folder import RUN_RECORDS, ReportError, ReportFolder, side_by_side
 from vanebook.sources.tables import Tables
 
 
@@ -63,6 +65,9 @@ def test_a_batch_tells_failed_from_empty_and_carries_on(reports, warehouse):
     assert failed.error and not warehouse.table("a").exists()
     assert not empty.error and warehouse.table("b").read().isEmpty()
     assert (full.rows.columns, rows_of(full.rows)) == (["n", "N_2", "count(1)"], [("1", "2", "2")])
+    (record,) = Path(warehouse.path(RUN_RECORDS)).glob("*.json")
+    states = {name: entry["state"] for name, entry in json.loads(record.read_text())["reports"].items()}
+    assert states == {"a": "failed", "b": "written", "c": "written"}
     with pytest.raises(ReportError, match="report 'a' failed"):
         side_by_side(outcomes)
 
@@ -71,3 +76,9 @@ def test_a_rerun_replaces_the_earlier_output(reports, warehouse):
     reports({"a.sql": "SELECT object_id FROM registry_objects"}).run_all(warehouse)
     reports({"a.sql": "SELECT max(object_id) AS top FROM registry_objects"}).run_all(warehouse)
     assert [row.asDict() for row in warehouse.table("a").read().collect()] == [{"top": "2"}]
+
+
+def test_a_report_may_use_the_lithuanian_names(reports):
+    text = """SELECT min(obj_numeris) FROM Objektai LEFT JOIN planai USING (obj_id)
+              WHERE coalesce(pln_galioja_iki < CURRENT_DATE, true)"""
+    assert rows_of(reports({"r.sql": text}).run("r")) == [("-7",)]

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, table, write_tables
+from vanebook.external import superseded_folders
 from vanebook.sources.files import Folder, scratch_folder, shared_folder
 from vanebook.sources.store import Warehouse, by_day, by_hash
 from vanebook.sources.tables import Tables
@@ -96,3 +97,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_superseded_folders_are_listed_but_not_removed(spark, stored, warehouse):
+    first = stored.paths()
+    stored.update([TUESDAY], lambda rows: rows)
+    second = stored.paths()
+    stored.update([TUESDAY], lambda rows: rows)
+    assert stored.superseded_paths(keep_versions=3) == []
+    assert stored.superseded_paths(keep_versions=2) == first["2024-01-02"]
+
+    listed = [Path(path) for _, path in superseded_folders(spark, warehouse.root, keep_versions=1).collect()]
+    assert listed == [Path(first["2024-01-02"][0]), Path(second["2024-01-02"][0]).parent]
+    assert all(path.exists() for path in listed)

@@ -13,11 +13,14 @@ from typing import get_args, get_origin
 
 from vanebook.catalog import COMMANDS
 from vanebook.functions.times import or_today
+from vanebook.plans.feed.sync import FeedUnavailable
 from vanebook.plans.reports.folder import ReportError
 from vanebook.session import build_session
+from vanebook.sources.names import NAMINGS
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, str: str}
 _DEFAULT_TO_TODAY = {"as_of", "run_date"}
+_CHOICES = {"naming": list(NAMINGS)}
 _HELP = {
     "folder": "folder with the input tables",
     "warehouse": "folder in which the job keeps its tables",
@@ -41,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["last_day"] = options["last_day"] or options["first_day"]
     try:
         result = COMMANDS[command](build_session(master), **options)
-    except (ReportError, ValueError, FileNotFoundError) as error:
+    except (FeedUnavailable, ReportError, ValueError, FileNotFoundError) as error:
         print(f"{command}: {error}", file=sys.stderr)
         return 1
     if out:
@@ -67,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _option(parameter: inspect.Parameter) -> dict:
     name, kind, default = parameter.name, parameter.annotation, parameter.default
-    option = {"help": _HELP.get(name)}
+    option = {"help": _HELP.get(name), "choices": _CHOICES.get(name)}
     if get_origin(kind) is Sequence:
         option["nargs"] = "+"
     if get_origin(kind) in (Sequence, UnionType):

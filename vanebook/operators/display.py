@@ -10,7 +10,6 @@ from vanebook.functions.parsing import is_blank, readable_time
 from vanebook.functions.text import day_text, whole_number_text
 
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
-_GLANCE_ROWS = 1_000
 
 
 def format_for_display(table: DataFrame) -> DataFrame:
@@ -46,19 +45,12 @@ def format_numbers(table: DataFrame) -> DataFrame:
 
 
 def _text_columns_of_times(table: DataFrame) -> list[str]:
-    """A glance rules out ordinary text, which usually saves the scan; what is left is checked in every row."""
-    names = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
-
-    def spoils(name: str) -> Column:
-        return ~is_blank(F.col(name)) & readable_time(F.col(name)).isNull()
-
-    if names:
-        glance = table.select([spoils(name).alias(name) for name in names]).take(_GLANCE_ROWS)
-        names = [name for name in names if not any(row[name] for row in glance)]
-    if names:
-        spoiled = table.agg(*(F.bool_or(spoils(name)).alias(name) for name in names)).first()
-        names = [name for name in names if not spoiled[name]]
-    return names
+    """One pass over the table decides for all its text columns."""
+    texts = {field.name: F.col(field.name) for field in table.schema if isinstance(field.dataType, T.StringType)}
+    if not texts:
+        return []
+    has_other = [F.bool_or(~is_blank(text) & readable_time(text).isNull()) for text in texts.values()]
+    return [name for name, spoiled in zip(texts, table.agg(*has_other).first(), strict=True) if not spoiled]
 
 
 def _by_position(table: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the ``order`` columns, in which null is lowest."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select([name if name in keys else f"_latest.{name}" for name in rows.columns])
+    # Spark applies a filter on the row number before the shuffle as well, like a partial aggregate but faster.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def max_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

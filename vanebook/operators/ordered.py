@@ -10,12 +10,10 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from vanebook.functions.arrays import count_up_to
-
 SLICE_ROWS_SETTING = "spark.vanebook.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the table.
@@ -24,6 +22,7 @@ _MIN_SLICES = 4
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -93,6 +92,7 @@ class OrderedRows:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
+    _is_large: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
@@ -100,13 +100,16 @@ class OrderedRows:
 
         The rows are read more than once, so costly ones should be materialized first.
         """
-        slice_no = _slice_number(rows, keys, order)
-        return cls(rows if slice_no is None else rows.withColumn(_SLICE, slice_no), keys, order)
+        cuts = _cut_points(rows, keys, order)
+        if not cuts:
+            return cls(rows, keys, order)
+        is_large = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))
+        return cls(_with_slice(rows, [*keys, *order], [cut.place for cut in cuts], is_large), keys, order, is_large)
 
     def add(self, **columns: Running) -> "OrderedRows":
         rows = self._rows.withColumns({name: running.value for name, running in columns.items()})
-        is_sliced = _SLICE in rows.columns
-        window = Window.partitionBy(*self._keys, *[_SLICE] * is_sliced).orderBy(*self._order)
+        is_sliced = self._is_large is not None
+        window = Window.partitionBy([*self._keys, _SLICE] if is_sliced else [*self._keys]).orderBy(*self._order)
         result = rows.withColumns({name: running.over_rows(name, window) for name, running in columns.items()})
         return replace(self, _rows=self._carry_across_slices(rows, result, columns) if is_sliced else result)
 
@@ -124,8 +127,8 @@ class OrderedRows:
         group = F.struct(*self._keys, _SLICE)
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = (
-            values.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._keys, _SLICE)
+            values.where(self._is_large)
+            .groupBy(_SLICE, *self._keys)
             .agg(*(running.summary(name, F.struct(*self._order)).alias(name) for name, running in columns.items()))
             .withColumns({name: running.over_slices(name, slices) for name, running in columns.items()})
             .select(group.alias("_group"), F.struct(*columns).alias("_carried"))
@@ -140,8 +143,8 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns:
     return OrderedRows.of(rows, keys, order).add(**columns).rows()
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along the order of each large key and is null for other keys; None if no key is large."""
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Evenly spaced places, in order and as JSON, within the keys that fill more than a slice."""
     settings = rows.sparkSession.conf
     n_rows = rows.count()
     n_slices = min(
@@ -150,22 +153,30 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         MAX_SLICES,
     )
     if n_slices < _MIN_SLICES:
-        return None
+        return []
 
-    place, key_hash = F.struct(*keys, *order), F.xxhash64(*keys)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    places = rows.select(*keys, *order)
-    sample = places.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
+    place = F.struct(*keys, *order)
+    sample = rows.select(*keys, *order).sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
-    cuts = sample.agg(evenly_spaced.alias("cuts")).select(F.inline("cuts"))
-    cuts = cuts.select(key_hash.alias("key"), F.to_json(place, exact_times).alias("place")).collect()
-
-    large_keys = {key for key, n_cuts in Counter(cut.key for cut in cuts).items() if n_cuts > 1}
-    if not large_keys:
-        return None
-    kept = ",".join(cut.place for cut in cuts if cut.key in large_keys)
-    cut_points = F.from_json(F.lit(f"[{kept}]"), ArrayType(places.schema), exact_times)
-    return F.when(key_hash.isin(sorted(large_keys)), count_up_to(cut_points, place))
+    places = sample.agg(evenly_spaced.alias("places")).select(F.inline("places"))
+    cuts = places.select(F.xxhash64(*keys).alias("key_hash"), F.to_json(place, _EXACT_TIMES).alias("place")).collect()
+    cuts_of_key = Counter(cut.key_hash for cut in cuts)
+    return [cut for cut in cuts if cuts_of_key[cut.key_hash] > 1]
+
+
+def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str], is_large: Column) -> DataFrame:
+    """Give the rows of large keys the number of cut points up to them, and the others null.
+
+    The binary search is unrolled into one projection per step, which Spark compiles; a loop in a
+    higher-order function would be interpreted, and cost more than the shuffle.
+    """
+    cut_type = ArrayType(rows.select(*columns).schema)
+    rows = rows.withColumns({"_place": F.when(is_large, F.struct(*columns)), _SLICE: F.when(is_large, 0)})
+    for step in reversed([2**power for power in range(len(cuts).bit_length())]):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_type, _EXACT_TIMES)
+        is_beyond = F.get(midpoints, F.col(_SLICE)) <= F.col("_place")
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_beyond, 1).otherwise(0))
+    return rows.drop("_place")
 
 
 def _extreme_before(value: Column, aggregate: Callable, pick: Callable) -> Running:

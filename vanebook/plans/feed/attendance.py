@@ -16,13 +16,13 @@ from vanebook.sources.files import materialize
 RUN_AND_STATION = ["run_date", "station_id"]
 
 
-def count_mentions(judged: DataFrame) -> DataFrame:
+def count_mentions(checked: DataFrame) -> DataFrame:
     """Per run and station, how often the roster lists it (``n_listed``) and the bulk feed has it (``n_delivered``).
 
     Responses without items count under the null station: empty ones in the same two columns,
     and unsound ones in ``n_unsound``.
     """
-    mentions = judged.select("endpoint", "run_date", "verdict", F.explode_outer("items.station_id").alias("station_id"))
+    mentions = checked.select("endpoint", "run_date", "verdict", F.explode_outer("items.station_id").alias("station_id"))
     return mentions.groupBy(*RUN_AND_STATION).agg(
         F.count_if(is_sound() & is_from(ROSTER)).alias("n_listed"),
         F.count_if(is_sound() & is_from(BULK)).alias("n_delivered"),
@@ -50,8 +50,8 @@ class Runs:
 class Attendance:
     """The counts of :func:`count_mentions`, computed once, and the dates on which each endpoint answered soundly."""
 
-    def __init__(self, judged: DataFrame):
-        self.counts = materialize(count_mentions(judged))
+    def __init__(self, checked: DataFrame):
+        self.counts = materialize(count_mentions(checked))
         dates = self.counts.groupBy("run_date").agg(F.sum("n_listed"), F.sum("n_delivered")).collect()
         self.rosters = Runs([day for day, listed, _ in dates if listed])
         self.bulk_runs = Runs([day for day, _, delivered in dates if delivered])

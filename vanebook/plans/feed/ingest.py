@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vanebook.plans.feed.responses import Endpoint, items_of, judge, unsound, without_sound_bodies
+from vanebook.plans.feed.responses import Endpoint, items_of, validate, unsound, without_sound_bodies
 from vanebook.session import run_together
 from vanebook.sources.files import materialize
 from vanebook.sources.store import Warehouse, by_day
@@ -16,10 +16,10 @@ def ingest(responses: DataFrame, endpoint: Endpoint, warehouse: Warehouse) -> Da
     items = warehouse.table(f"{endpoint.name}_items", by_day("run_date"))
     quarantine = warehouse.table(f"quarantined_{endpoint.table}", by_day("run_date"))
     runs = items.partitions_of(responses)
-    judged = materialize(without_sound_bodies(judge(responses, endpoint)))
+    checked = materialize(without_sound_bodies(validate(responses, endpoint)))
     run_together(
         warehouse.spark,
-        lambda: items.replace_partitions(items_of(judged), runs),
-        lambda: quarantine.replace_partitions(unsound(judged), runs),
+        lambda: items.replace_partitions(items_of(checked), runs),
+        lambda: quarantine.replace_partitions(unsound(checked), runs),
     )
     return items.read()

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from vanebook.operators.latest import latest_per_key
 from vanebook.operators.merge import stack, upsert
 from vanebook.plans.examples import RUN_DATE, STATION_URL
-from vanebook.plans.feed import attendance, health, payloads, recovery, states, sync
+from vanebook.plans.feed import attendance, health, payloads, recovery, states
 from vanebook.plans.feed.attendance import Attendance
 from vanebook.plans.feed.ingest import ingest
 from vanebook.plans.feed.recovery import LoggedAnswers, Requester
-from vanebook.plans.feed.responses import BULK, RECORD, ROSTER, STATION, bulk_records, items_of, judge, judge_lists
+from vanebook.plans.feed.responses import BULK, RECORD, ROSTER, STATION, bulk_records, items_of, validate, validate_lists
+from vanebook.plans.feed.sync import STATE, StationSync
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Tables
 
@@ -21,48 +22,48 @@ ENDPOINTS = (ROSTER, BULK, STATION)
 
 def roster_source(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the roster responses into a typed table of the stations that each run expects."""
-    return ingest(Tables(spark, folder)[ROSTER.table], ROSTER, Warehouse(spark, warehouse))
+    return ingest(Tables(spark, folder).spread(ROSTER.table), ROSTER, Warehouse(spark, warehouse))
 
 
 def bulk_source(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the bulk responses into a typed table of station records that keeps their order of arrival."""
-    return ingest(Tables(spark, folder)[BULK.table], BULK, Warehouse(spark, warehouse))
+    return ingest(Tables(spark, folder).spread(BULK.table), BULK, Warehouse(spark, warehouse))
 
 
 def response_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on the status, JSON, shape, keys and types of every logged response."""
     tables = Tables(spark, folder)
     return stack(
-        judge(tables[endpoint.table], endpoint).select("endpoint", "response_id", "verdict", "n_items")
+        validate(tables.spread(endpoint.table), endpoint).select("endpoint", "response_id", "verdict", "n_items")
         for endpoint in ENDPOINTS
     )
 
 
 def misshapen_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The roster and bulk responses that came as valid JSON but not as an array."""
-    lists = judge_lists(*Tables(spark, folder).read(ROSTER.table, BULK.table))
+    lists = _lists(Tables(spark, folder))
     return lists.where(F.col("verdict") == "wrong_shape").select("endpoint", "response_id", "run_date", "body")
 
 
 def single_station_records(spark: SparkSession, folder: str) -> DataFrame:
     """The record in every sound one-station response, reduced to its three fields."""
-    return items_of(judge(Tables(spark, folder)[STATION.table], STATION)).drop("item_index")
+    return items_of(validate(Tables(spark, folder).spread(STATION.table), STATION)).drop("item_index")
 
 
 def listed_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's roster without its repeats."""
-    return items_of(judge(Tables(spark, folder)[ROSTER.table], ROSTER)).select("run_date", "station_id").distinct()
+    return items_of(validate(Tables(spark, folder).spread(ROSTER.table), ROSTER)).select("run_date", "station_id").distinct()
 
 
 def last_records(spark: SparkSession, folder: str) -> DataFrame:
     """The bulk record that counts for each run and station: the last to arrive."""
-    records = bulk_records(Tables(spark, folder)[BULK.table])
+    records = bulk_records(Tables(spark, folder).spread(BULK.table))
     return latest_per_key(records, ["run_date", "station_id"], ["response_id", "item_index"])
 
 
 def missing_stations(spark: SparkSession, folder: str) -> DataFrame:
     """For every run, the roster's stations that the bulk feed left out."""
-    return _attendance(Tables(spark, folder)).missing()
+    return Attendance(_lists(Tables(spark, folder))).missing()
 
 
 def recovery_requests(spark: SparkSession, folder: str, station_url: str = STATION_URL) -> DataFrame:
@@ -80,7 +81,7 @@ def keyed_fetch(
 
 def state_after_bulk(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current-state table as the run's bulk records alone would leave it."""
-    state, bulk = Tables(spark, folder).read(sync.STATE, BULK.table)
+    state, bulk = Tables(spark, folder).read(STATE, BULK.table)
     return states.apply_bulk(state, bulk.where(F.col("run_date") == run_date))
 
 
@@ -88,9 +89,9 @@ def state_after_recovery(spark: SparkSession, folder: str, run_date: date = RUN_
     """The current-state table as the run's singly fetched records alone would leave it."""
     tables = Tables(spark, folder)
     roster, bulk, log = (tables[endpoint.table].where(F.col("run_date") == run_date) for endpoint in ENDPOINTS)
-    fetched = Requester(STATION_URL, LoggedAnswers(log)).fetch(Attendance(judge_lists(roster, bulk)).missing())
+    fetched = Requester(STATION_URL, LoggedAnswers(log)).fetch(Attendance(validate_lists(roster, bulk)).missing())
     recovered = fetched.where("recovered").select("requested_id", *RECORD)
-    return upsert(tables[sync.STATE], recovered, ["station_id"], ["requested_id"])
+    return upsert(tables[STATE], recovered, ["station_id"], ["requested_id"])
 
 
 def station_sync(
@@ -101,60 +102,62 @@ def station_sync(
     station_url: str = STATION_URL,
 ) -> DataFrame:
     """Sync one run from its logged responses into the stored current-state table, and return that table."""
-    roster, bulk, log, state = Tables(spark, folder).read(ROSTER.table, BULK.table, STATION.table, sync.STATE)
+    roster, bulk, log, state = Tables(spark, folder).read(ROSTER.table, BULK.table, STATION.table, STATE)
     requester = Requester(station_url, LoggedAnswers(log.where(F.col("run_date") == run_date)))
-    return sync.sync_logged_run(roster, bulk, requester, state, Warehouse(spark, warehouse), run_date)
+    return StationSync(requester, Warehouse(spark, warehouse), state).logged_run(roster, bulk, run_date)
 
 
 def station_sync_replay(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the current-state table from every logged run, showing where each row came from."""
-    roster, bulk, log, state = Tables(spark, folder).read(ROSTER.table, BULK.table, STATION.table, sync.STATE)
-    return sync.replay_runs(roster, bulk, Requester(STATION_URL, LoggedAnswers(log)), state, Warehouse(spark, warehouse))
+    tables = Tables(spark, folder)
+    roster, bulk = tables.spread(ROSTER.table), tables.spread(BULK.table)
+    requester = Requester(STATION_URL, LoggedAnswers(tables[STATION.table]))
+    return StationSync(requester, Warehouse(spark, warehouse), tables[STATE]).replay(roster, bulk)
 
 
 def sync_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, how complete the bulk feed was and how much the single requests recovered."""
     tables = Tables(spark, folder)
-    counted = _attendance(tables)
+    counted = Attendance(_lists(tables))
     fetched = Requester(STATION_URL, LoggedAnswers(tables[STATION.table])).fetch(counted.missing())
     return attendance.run_summary(counted, fetched)
 
 
 def station_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The streaks of consecutive runs in which the bulk feed left a station out."""
-    return attendance.station_outages(_attendance(Tables(spark, folder)))
+    return attendance.station_outages(Attendance(_lists(Tables(spark, folder))))
 
 
 def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stations that joined or left the roster from one run to the next."""
-    return attendance.roster_changes(Attendance(judge(Tables(spark, folder)[ROSTER.table], ROSTER)))
+    return attendance.roster_changes(Attendance(validate(Tables(spark, folder).spread(ROSTER.table), ROSTER)))
 
 
 def stale_stations(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The expected stations whose state is absent, undated, out of date or in the future after the bulk load."""
-    return states.stale_stations(*Tables(spark, folder).read(ROSTER.table, BULK.table, sync.STATE), run_date)
+    return states.stale_stations(*Tables(spark, folder).read(ROSTER.table, BULK.table, STATE), run_date)
 
 
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
     """The bulk records whose upsert replaces newer or non-null values."""
-    bulk, state = Tables(spark, folder).read(BULK.table, sync.STATE)
-    return states.stale_overwrites(bulk_records(bulk), state)
+    tables = Tables(spark, folder)
+    return states.stale_overwrites(bulk_records(tables.spread(BULK.table)), tables[STATE])
 
 
 def station_version_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every state that each station went through, stored as the table ``station_versions``."""
-    versions = states.version_history(bulk_records(Tables(spark, folder)[BULK.table]))
+    versions = states.version_history(bulk_records(Tables(spark, folder).spread(BULK.table)))
     return Warehouse(spark, warehouse).save("station_versions", versions)
 
 
 def stored_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The measures in each station's stored payload, as typed columns."""
-    return payloads.with_measures(Tables(spark, folder)[sync.STATE]).drop("data")
+    return payloads.with_measures(Tables(spark, folder)[STATE]).drop("data")
 
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types that the untyped payloads hold, and when each was first and last seen."""
-    return payloads.field_profile(bulk_records(Tables(spark, folder)[BULK.table]))
+    return payloads.field_profile(bulk_records(Tables(spark, folder).spread(BULK.table)))
 
 
 def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,5 +166,5 @@ def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
     return health.endpoint_health({endpoint.name: tables[endpoint.table] for endpoint in ENDPOINTS})
 
 
-def _attendance(tables: Tables) -> Attendance:
-    return Attendance(judge_lists(tables[ROSTER.table], tables[BULK.table]))
+def _lists(tables: Tables) -> DataFrame:
+    return validate_lists(tables.spread(ROSTER.table), tables.spread(BULK.table))

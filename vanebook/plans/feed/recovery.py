@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vanebook.functions.text import fill_template
 from vanebook.operators.merge import stack
 from vanebook.operators.ordered import along, running_sum
-from vanebook.plans.feed.responses import RECORD, STATION, Endpoint, is_sound, judge
+from vanebook.plans.feed.responses import RECORD, STATION, Endpoint, is_sound, validate
 from vanebook.sources.files import materialize
 from vanebook.sources.http import HttpGet, Retry, Transport, send
 from vanebook.sources.store import Warehouse, by_day, by_value
@@ -27,7 +27,7 @@ class Answers(Protocol):
     """A means of answering requests."""
 
     def __call__(self, requests: DataFrame, endpoint: Endpoint, retry: Retry, max_parallel: int) -> DataFrame:
-        """The judged tries of each request (``run_date``, ``requested_id``, ``url``), up to the first sound one.
+        """The checked tries of each request (``run_date``, ``requested_id``, ``url``), up to the first sound one.
 
         ``try_no`` numbers them, and exactly one of a request's tries ``is_last``.
         """
@@ -47,7 +47,7 @@ class LoggedAnswers:
             .withColumn("try_no", F.row_number().over(of_request.orderBy("response_id")))
             .where(F.col("try_no") <= retry.max_tries)
         )
-        tries = judge(requests.join(within_limit, REQUEST_KEY, "left").fillna({"try_no": 1}), endpoint)
+        tries = validate(requests.join(within_limit, REQUEST_KEY, "left").fillna({"try_no": 1}), endpoint)
         first_sound = F.min(F.when(is_sound(), F.col("try_no"))).over(of_request)
         tries = tries.withColumn("last_try", F.coalesce(first_sound, F.max("try_no").over(of_request)))
         made = tries.where(F.col("try_no") <= F.col("last_try"))
@@ -71,7 +71,7 @@ class LiveAnswers:
         first_id = F.unix_date("run_date").cast("bigint") * _IDS_PER_DAY + F.col("place") * _IDS_PER_REQUEST
         pending, waves = placed.withColumn("response_id", first_id).drop("place"), []
         for try_no in range(1, retry.max_tries + 1):
-            answered = judge(send(pending, self.transport, try_no, max_parallel), endpoint)
+            answered = validate(send(pending, self.transport, try_no, max_parallel), endpoint)
             gives_up = F.lit(try_no == retry.max_tries)
             waves.append(materialize(answered.withColumns({"try_no": F.lit(try_no), "is_last": is_sound() | gives_up})))
             failed = waves[-1].where(~F.col("is_last"))

@@ -1,5 +1,6 @@
 """Verdicts on the feed's responses, and the typed items of the sound ones."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,64 +29,38 @@ class Endpoint(NamedTuple):
 
     name: str
     answers_array: bool
-    keys: list[str]
+    keys: tuple[str, ...]
 
     @property
     def table(self) -> str:
         return f"{self.name}_responses"
 
 
-ROSTER = Endpoint("roster", True, ["station_id"])
-BULK = Endpoint("bulk", True, RECORD)
-STATION = Endpoint("station", False, RECORD)
+ROSTER = Endpoint("roster", True, ("station_id",))
+BULK = Endpoint("bulk", True, tuple(RECORD))
+STATION = Endpoint("station", False, tuple(RECORD))
 
 
-def judge(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+def validate(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The responses with their ``endpoint``, a ``verdict``, ``n_items``, and the typed ``items`` if they are sound.
 
     The verdict is the first that applies of ``no_answer``, ``http_error``, ``not_json``, ``wrong_shape``,
     ``missing_key``, ``bad_type`` and ``sound``. One bad item spoils its whole response.
     """
-    status = F.col("http_status")
     item_type = "STRUCT<" + ", ".join(f"{key}: VARIANT" for key in endpoint.keys) + ">"
     body_type = f"ARRAY<{item_type}>" if endpoint.answers_array else item_type
-    parsed = with_json(responses, "json", F.when(status < 400, F.col("body")), body_type)
-    value = F.col("json.value")
-    raw_items = value if endpoint.answers_array else F.when(value.isNotNull(), F.array(value))
-
-    def read(raw: Column) -> Column:
-        return F.struct(*(_READERS[key](raw[key]).alias(key) for key in endpoint.keys))
-
-    def lacks_key(raw: Column) -> Column:
-        return any_of(raw[key].isNull() for key in endpoint.keys)
-
-    def is_well_typed(raw: Column, item: Column) -> Column:
-        return all_of(
-            item[key].isNotNull() | F.is_variant_null(raw[key]) if key in _MAY_BE_NULL else item[key].isNotNull()
-            for key in endpoint.keys
-        )
-
-    verdict = (
-        F.when(status.isNull(), "no_answer")
-        .when(status >= 400, "http_error")
-        .when(~F.col("json.is_json"), "not_json")
-        .when(value.isNull(), "wrong_shape")
-        .when(F.exists(raw_items, lacks_key), "missing_key")
-        .when(F.array_contains(F.zip_with(raw_items, "typed", is_well_typed), False), "bad_type")
-        .otherwise(SOUND)
-    )
-    outcome = F.struct(verdict.alias("verdict"), F.array_size(raw_items).alias("n_items"), F.col("typed").alias("items"))
+    parsed = with_json(responses, "json", F.expr("IF(http_status < 400, body, NULL)"), body_type)
+    typed, outcome = _checks(endpoint)
+    checked = parsed.withColumn("typed", typed).withColumn("outcome", outcome)
     # Spark copies an expression into each filter on its result, and would parse the body again for every
     # copy. It does not move filters into a generator, so the outcome is passed through one.
-    judged = parsed.withColumn("typed", F.transform(raw_items, read)).select(
-        F.lit(endpoint.name).alias("endpoint"), *responses.columns, F.inline(F.array(outcome))
-    )
-    return judged.withColumn("items", F.when(is_sound(), F.col("items")))
+    checked = checked.selectExpr(f"'{endpoint.name}' AS endpoint", *responses.columns, "inline(array(outcome))")
+    return checked.withColumn("items", F.when(is_sound(), F.col("items")))
 
 
-def judge_lists(roster: DataFrame, bulk: DataFrame) -> DataFrame:
-    """The judged responses of the roster and the bulk feed as one table."""
-    return stack([judge(bulk, BULK), judge(roster, ROSTER)])
+def validate_lists(roster: DataFrame, bulk: DataFrame) -> DataFrame:
+    """The checked responses of the roster and the bulk feed as one table."""
+    return stack([validate(bulk, BULK), validate(roster, ROSTER)])
 
 
 def is_sound() -> Column:
@@ -96,22 +71,50 @@ def is_from(endpoint: Endpoint) -> Column:
     return F.col("endpoint") == endpoint.name
 
 
-def items_of(judged: DataFrame) -> DataFrame:
+def items_of(checked: DataFrame) -> DataFrame:
     """One row per item of the sound responses, with its position in the response."""
-    exploded = judged.select("response_id", F.posexplode_outer("items").alias("item_index", "item"), "run_date")
+    exploded = checked.select("response_id", F.posexplode_outer("items").alias("item_index", "item"), "run_date")
     return exploded.where(F.col("item_index").isNotNull()).select("response_id", "item_index", "run_date", "item.*")
 
 
 def bulk_records(bulk: DataFrame) -> DataFrame:
     """The station records in the sound ones of the raw bulk responses."""
-    return items_of(judge(bulk, BULK))
+    return items_of(validate(bulk, BULK))
 
 
-def unsound(judged: DataFrame) -> DataFrame:
+def unsound(checked: DataFrame) -> DataFrame:
     """The responses for the quarantine, as they came, with the verdict as ``reason``."""
-    return judged.where(~is_sound()).drop("n_items", "items").withColumnRenamed("verdict", "reason")
+    return checked.where(~is_sound()).drop("n_items", "items").withColumnRenamed("verdict", "reason")
 
 
-def without_sound_bodies(judged: DataFrame) -> DataFrame:
+def without_sound_bodies(checked: DataFrame) -> DataFrame:
     """Sheds the text that the items have replaced, before the responses are kept for several uses."""
-    return judged.withColumn("body", F.when(~is_sound(), F.col("body")))
+    return checked.withColumn("body", F.when(~is_sound(), F.col("body")))
+
+
+@cache
+def _checks(endpoint: Endpoint) -> tuple[Column, Column]:
+    """The ``typed`` items of the parsed ``json``, and the verdict that follows from those two columns."""
+    status, value = F.col("http_status"), F.col("json.value")
+    raw_items = value if endpoint.answers_array else F.when(value.isNotNull(), F.array(value))
+
+    def read(raw: Column) -> Column:
+        return F.struct(*(_READERS[key](raw[key]).alias(key) for key in endpoint.keys))
+
+    def is_readable(raw: Column, item: Column) -> Column:
+        return all_of(
+            item[key].isNotNull() | F.is_variant_null(raw[key]) if key in _MAY_BE_NULL else item[key].isNotNull()
+            for key in endpoint.keys
+        )
+
+    verdict = (
+        F.when(status.isNull(), "no_answer")
+        .when(status >= 400, "http_error")
+        .when(~F.col("json.is_json"), "not_json")
+        .when(value.isNull(), "wrong_shape")
+        .when(~F.array_contains(F.zip_with(raw_items, "typed", is_readable), False), SOUND)
+        .when(F.exists(raw_items, lambda raw: any_of(raw[key].isNull() for key in endpoint.keys)), "missing_key")
+        .otherwise("bad_type")
+    )
+    outcome = [verdict.alias("verdict"), F.array_size(raw_items).alias("n_items"), F.col("typed").alias("items")]
+    return F.transform(raw_items, read), F.struct(*outcome)

@@ -1,7 +1,7 @@
--- uses: recovery_requests, judged_responses
+-- uses: recovery_requests, checked_responses
 WITH tries AS (
     SELECT *, row_number() OVER (PARTITION BY run_date, requested_id ORDER BY response_id) AS try_no
-    FROM judged_responses
+    FROM checked_responses
     WHERE endpoint = 'station'
 ), answers AS (
     SELECT run_date, requested_id, min(try_no) AS try_no, arg_min(items[1], try_no) AS item

@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT endpoint, response_id, verdict, n_items FROM judged_responses
+-- uses: checked_responses
+SELECT endpoint, response_id, verdict, n_items FROM checked_responses

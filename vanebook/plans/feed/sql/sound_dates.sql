@@ -1,5 +1,5 @@
--- uses: judged_responses
+-- uses: checked_responses
 SELECT run_date, bool_or(endpoint = 'roster') AS has_roster, bool_or(endpoint = 'bulk') AS has_bulk
-FROM judged_responses
+FROM checked_responses
 WHERE verdict = 'sound'
 GROUP BY run_date

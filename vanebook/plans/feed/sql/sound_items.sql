@@ -1,3 +1,3 @@
--- uses: judged_responses
+-- uses: checked_responses
 SELECT endpoint, response_id, item.item_index, run_date, item.station_id, item.data, item.last_updated
-FROM (SELECT endpoint, response_id, run_date, unnest(items) AS item FROM judged_responses WHERE verdict = 'sound')
+FROM (SELECT endpoint, response_id, run_date, unnest(items) AS item FROM checked_responses WHERE verdict = 'sound')

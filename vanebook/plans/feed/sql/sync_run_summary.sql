@@ -1,7 +1,7 @@
 -- uses: keyed_fetch
 WITH runs AS (
     SELECT run_date, count(*) FILTER (verdict <> 'sound') AS n_unsound
-    FROM judged_responses
+    FROM checked_responses
     WHERE endpoint <> 'station'
     GROUP BY run_date
 ), unlisted AS (

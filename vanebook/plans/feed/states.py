@@ -9,7 +9,7 @@ from vanebook.functions.times import day_of, moment, or_today
 from vanebook.operators.latest import latest_per_key
 from vanebook.operators.merge import stack, upsert
 from vanebook.operators.ordered import along, previous
-from vanebook.plans.feed.responses import ARRIVAL_ORDER, ROSTER, bulk_records, items_of, judge
+from vanebook.plans.feed.responses import ARRIVAL_ORDER, ROSTER, bulk_records, items_of, validate
 from vanebook.sources.files import materialize
 
 STATION = ["station_id"]
@@ -24,7 +24,7 @@ def stale_stations(roster: DataFrame, bulk: DataFrame, state: DataFrame, run_dat
     """The run's listed stations whose state after the bulk load is not dated on the run's day or the day before."""
     run_date = or_today(run_date)
     of_run, updated = F.col("run_date") == run_date, F.col("last_updated")
-    listed = items_of(judge(roster.where(of_run), ROSTER)).select(STATION).distinct()
+    listed = items_of(validate(roster.where(of_run), ROSTER)).select(STATION).distinct()
     loaded = apply_bulk(state.drop("data"), bulk.where(of_run)).withColumn("is_loaded", F.lit(True))
     problem = (
         F.when(F.col("is_loaded").isNull(), "never_loaded")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vanebook.plans import examples
 from vanebook.plans.feed.attendance import Attendance
-from vanebook.plans.feed.responses import BULK, ROSTER, judge_lists
+from vanebook.plans.feed.responses import BULK, ROSTER, validate_lists
 from vanebook.plans.models import next_status, plan_lapse, stations
 from vanebook.sources.tables import Tables
 
@@ -30,7 +30,8 @@ def status_mix_forecast(spark: SparkSession, folder: str, as_of: date = examples
 
 def station_dropout_model(spark: SparkSession, folder: str, score_from: date = examples.RUNS_SCORED_FROM) -> DataFrame:
     """The chance that the bulk feed would leave out each station in the latest runs, beside whether it did."""
-    attendance = Attendance(judge_lists(*Tables(spark, folder).read(ROSTER.table, BULK.table)))
+    tables = Tables(spark, folder)
+    attendance = Attendance(validate_lists(tables.spread(ROSTER.table), tables.spread(BULK.table)))
     return stations.score_dropouts(attendance.expected(), score_from)
 
 

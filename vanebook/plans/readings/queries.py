@@ -68,7 +68,7 @@ def feed_history_load(spark: SparkSession, folder: str, warehouse: str | None =
     """Merge the measures in the bulk feed's payloads into the stored history, and return the history."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
     stored = history_table(target).create_if_absent(tables[HISTORY])
-    history.load_feed_payloads(tables["bulk_responses"], target)
+    history.load_feed_payloads(tables.spread("bulk_responses"), target)
     return stored.read()
 
 

@@ -13,7 +13,8 @@ from vanebook.plans.examples import AS_OF
 from vanebook.plans.registry.current import INACTIVE
 from vanebook.plans.registry.queries import CODES, OBJECTS, PLANS, STATUSES
 from vanebook.plans.registry.snapshots import registry_rows
-from vanebook.sources.tables import REGISTRY_KEYS, Tables, create_views
+from vanebook.sources.names import create_views
+from vanebook.sources.tables import REGISTRY_KEYS, Tables
 
 OBJECT = ["object_id"]
 

@@ -112,6 +112,7 @@ def flapping_objects(
         )
     )
     order = [F.desc("peak_changes"), F.asc("object_number")]
+    # The window comes after the limit, so it sees only the rows of the report.
     return peaks.orderBy(order).limit(top).select(F.row_number().over(Window.orderBy(order)).alias("rank_no"), "*")
 
 

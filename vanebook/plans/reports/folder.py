@@ -1,11 +1,13 @@
 """A folder of reports. Each is a UTF-8 ``.sql`` file with one Spark SQL query, named by its stem.
 
-A report reads the registry's tables by name, and the day that it is run for as the parameter ``:as_of``.
+A report reads the registry's tables by their English or Lithuanian names, and the day that it is
+run for as the parameter ``:as_of``.
 """
 
+import json
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -20,12 +22,15 @@ from vanebook.operators.display import format_for_display
 from vanebook.operators.merge import stack
 from vanebook.session import run_together
 from vanebook.sources.files import Folder, materialize
+from vanebook.sources.names import NAMINGS, create_views
 from vanebook.sources.store import Warehouse
-from vanebook.sources.tables import Registry, create_views
+from vanebook.sources.tables import Registry
 
 STANDARD_REPORTS = f"file:{Path(__file__).parent / 'standard'}"
 ADHOC_REPORTS = f"file:{Path(__file__).parent / 'adhoc'}"
 
+RUN_RECORDS = "_report_runs"
+
 _SUFFIX = ".sql"
 _QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
 
@@ -49,7 +54,8 @@ class ReportFolder:
         self._as_of = or_today(as_of)
         if not self._folder.exists():
             raise ReportError(f"there is no report folder at {path}")
-        create_views(registry)
+        for naming in NAMINGS.values():
+            create_views(registry, naming)
 
     def names(self) -> list[str]:
         """The reports in the order of their file names."""
@@ -68,7 +74,11 @@ class ReportFolder:
             raise ReportError(f"report {name!r} failed: {error}") from error
 
     def run_all(self, output: Warehouse) -> list[Outcome]:
-        """Store every report as a table of its name, replacing the last run's. One failure does not stop the rest."""
+        """Store every report as a table of its name, replacing the last run's.
+
+        A report that fails keeps its earlier table and does not stop the others. A file in the output's
+        ``_report_runs`` folder records which were written and why any were not.
+        """
 
         def deliver(name: str) -> Outcome:
             try:
@@ -77,7 +87,11 @@ class ReportFolder:
             except (ReportError, PySparkException, Py4JJavaError) as error:
                 return Outcome(name, error=str(error))
 
-        return run_together(self._spark, *(partial(deliver, name) for name in self.names()))
+        outcomes = run_together(self._spark, *(partial(deliver, name) for name in self.names()))
+        states = {name: {"state": "failed" if error else "written", "error": error} for name, _, error in outcomes}
+        record = json.dumps({"as_of": self._as_of.isoformat(), "reports": states}, indent=2)
+        Folder(self._spark, output.path(RUN_RECORDS)).publish_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json", record)
+        return outcomes
 
 
 def side_by_side(outcomes: list[Outcome]) -> DataFrame:

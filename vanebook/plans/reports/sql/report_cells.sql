@@ -18,11 +18,11 @@ WITH open_without_plan AS (
 ), cells AS (
     SELECT report_name, row_no, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place
     FROM (SELECT *, row_number() OVER () AS row_no FROM results)
-), judged AS (
+), checked AS (
     SELECT *, trim(cell, ' ') AS bare,
            CASE WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                  AND bare NOT LIKE '0000%' THEN TRY_CAST(bare[:10] AS DATE)::TEXT END AS day,
            bool_and(day IS NOT NULL OR coalesce(bare, '') = '') OVER (PARTITION BY report_name, place) AS only_days
     FROM cells
 )
-SELECT report_name, list(if(only_days, day, cell) ORDER BY place) AS cells FROM judged GROUP BY report_name, row_no
+SELECT report_name, list(if(only_days, day, cell) ORDER BY place) AS cells FROM checked GROUP BY report_name, row_no

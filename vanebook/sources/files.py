@@ -14,11 +14,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._child(name))
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names of the entries; none if the folder is absent."""

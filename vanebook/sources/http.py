@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ANSWER_FIELDS = "http_status INT, elapsed_ms INT, body STRING"
+# Bodies can be long, so a task hands them on after this many.
+_BODIES_HELD = 8
 
 
 class Answer(NamedTuple):
@@ -81,12 +83,16 @@ def send(requests: DataFrame, transport: Transport, try_no: int, max_parallel: i
             status, body = NO_ANSWER
         return status, None if status is None else int((time.monotonic() - started) * 1000), body
 
+    def answered(rows: pa.RecordBatch) -> pa.RecordBatch:
+        statuses, times, bodies = zip(*map(ask, rows["url"].to_pylist()), strict=True)
+        rows = rows.append_column("http_status", pa.array(statuses, pa.int32()))
+        rows = rows.append_column("elapsed_ms", pa.array(times, pa.int32()))
+        return rows.append_column("body", pa.array(bodies, pa.string()))
+
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            statuses, times, bodies = zip(*map(ask, batch["url"].to_pylist()), strict=True)
-            batch = batch.append_column("http_status", pa.array(statuses, pa.int32()))
-            batch = batch.append_column("elapsed_ms", pa.array(times, pa.int32()))
-            yield batch.append_column("body", pa.array(bodies, pa.string()))
+        for batch in batches:
+            for start in range(0, len(batch), _BODIES_HELD):
+                yield answered(batch.slice(start, _BODIES_HELD))
 
     schema = StructType(requests.schema.fields + StructType.fromDDL(_ANSWER_FIELDS).fields)
     return requests.repartition(max_parallel).mapInArrow(answer_batches, schema)

@@ -6,6 +6,7 @@ overwritten or deleted. A table has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
@@ -52,7 +53,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._initial = {"version": 0, "batch": None, "layout": layout, "schema": None, "folders": {}}
+        self._known = {"version": 0, "batch": None, "layout": layout, "schema": None, "folders": {}}
 
     def exists(self) -> bool:
         return self._current()["version"] > 0
@@ -64,6 +65,21 @@ class StoredTable:
         """The plain Parquet folders that hold the table now, by partition."""
         return self._paths(self._current())
 
+    def superseded_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last ``keep_versions`` uses, those of failed writes included."""
+        newest = self._current()["version"]
+        kept = map(self._version, range(newest, max(newest - max(keep_versions, 1), 0), -1))
+        used = {path for state in kept for paths in state["folders"].values() for path in paths}
+        writes_in_use = {path.partition("/")[0] for path in used}
+        unused = []
+        # A write for a later version may be under way, and is left alone.
+        for write in (name for name in self.folder.names() if 0 < _version_of(name) <= newest):
+            if write not in writes_in_use:
+                unused.append(write)
+            else:
+                unused += [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
+        return [f"{self.folder.path}/{path}" for path in unused if path not in used]
+
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes do not affect the result."""
         state = self._current()
@@ -89,7 +105,7 @@ class StoredTable:
     def declare(self, schema: str) -> "StoredTable":
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self._initial | {"version": 1, "schema": StructType.fromDDL(schema).jsonValue()})
+            self._publish(self._known | {"version": 1, "schema": StructType.fromDDL(schema).jsonValue()})
         return self
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -139,7 +155,8 @@ class StoredTable:
         self._publish(state | changes)
 
     def _publish(self, state: dict) -> None:
-        self.folder.publish_text(f"{_VERSIONS}/{state['version']:012d}.json", json.dumps(state))
+        self.folder.publish_text(_version_file(state["version"]), json.dumps(state))
+        self._known = state
 
     def _write(self, rows: DataFrame, target: str, layout: Layout | None, regroup: bool) -> dict[str, list[str]]:
         path = f"{self.folder.path}/{target}"
@@ -154,13 +171,34 @@ class StoredTable:
         return {name.partition("=")[2]: [f"{target}/{name}"] for name in entries}
 
     def _current(self) -> dict:
-        versions = [name for name in self.folder.names(_VERSIONS) if name.endswith(".json")]
-        return json.loads(self.folder.read_text(f"{_VERSIONS}/{versions[-1]}")) if versions else self._initial
+        """The newest version. Versions have no gaps, so it is found in doubling strides rather than by a listing."""
+        version, stride = self._known["version"], 1
+        while stride:
+            if self.folder.exists(_version_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version != self._known["version"]:
+            self._known = self._version(version)
+        return self._known
+
+    def _version(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_version_file(number)))
 
     def _paths(self, state: dict) -> dict[str, list[str]]:
         return {name: [f"{self.folder.path}/{path}" for path in paths] for name, paths in state["folders"].items()}
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"
+
+
+def _version_of(write: str) -> int:
+    """The version that a folder was written for, or 0 if it is not one of the table's."""
+    found = re.fullmatch(r"v([0-9]+)-[0-9a-f]{8}", write)
+    return int(found[1]) if found else 0
+
+
 class Warehouse:
     """The folder under which jobs keep their stored tables.
 
@@ -177,6 +215,10 @@ class Warehouse:
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
         return StoredTable(self.spark, self.path(name), layout)
 
+    def tables(self) -> dict[str, StoredTable]:
+        found = {name: self.table(name) for name in Folder(self.spark, self.root).names()}
+        return {name: table for name, table in found.items() if table.exists()}
+
     def save(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Store ``rows`` as the whole table ``name`` and return them as read back."""
         table = self.table(name, layout)

@@ -42,12 +42,6 @@ REGISTRY_KEYS = {
 Registry = Mapping[str, DataFrame]
 
 
-def create_views(tables: Mapping[str, DataFrame]) -> None:
-    """Make each table available to SQL under its name."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
 def columns_of(table: str) -> list[str]:
     return [field.split()[0] for field in SCHEMAS[table].split(",")]
 
@@ -71,6 +65,14 @@ class Tables:
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
+    def spread(self, name: str) -> DataFrame:
+        """The table for work that costs far more than reading it, such as parsing every response.
+
+        It is repartitioned only if its files make fewer tasks than there are cores.
+        """
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
     def registry(self) -> Registry:
         return {name: self[name] for name in REGISTRY_KEYS}
 

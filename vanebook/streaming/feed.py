@@ -11,8 +11,8 @@ from vanebook.plans.feed.responses import (
     BULK,
     RECORD,
     items_of,
-    judge,
-    judge_lists,
+    validate,
+    validate_lists,
     unsound,
     without_sound_bodies,
 )
@@ -44,12 +44,12 @@ def upsert_states(
     def last_records(stored: DataFrame, records: DataFrame) -> DataFrame:
         return latest_per_key(stack([stored, records]), ["station_id"], ARRIVAL_ORDER)
 
-    def handle(judged: DataFrame, batch: int) -> None:
-        with cached(judged):
-            warehouse.table(QUARANTINE).append(unsound(judged), batch)
-            fold_into(state, items_of(judged), last_records, batch)
+    def handle(checked: DataFrame, batch: int) -> None:
+        with cached(checked):
+            warehouse.table(QUARANTINE, by_day("run_date")).append(unsound(checked), batch)
+            fold_into(state, items_of(checked), last_records, batch)
 
-    run_stream(without_sound_bodies(judge(bulk, BULK)), warehouse, LIVE_STATE, handle, every)
+    run_stream(without_sound_bodies(validate(bulk, BULK)), warehouse, LIVE_STATE, handle, every)
     return state.read().select(RECORD)
 
 
@@ -67,12 +67,12 @@ def reconcile_rosters(roster: DataFrame, bulk: DataFrame, warehouse: Warehouse,
         together = stack([stored, counts]).groupBy(*RUN_AND_STATION)
         return together.agg(F.sum(listed).alias("n_listed"), F.sum(delivered).alias("n_delivered"))
 
-    def handle(judged: DataFrame, batch: int) -> None:
-        runs = fold_into(mentions, count_mentions(judged).dropna(subset="station_id"), added_up, batch)
+    def handle(checked: DataFrame, batch: int) -> None:
+        runs = fold_into(mentions, count_mentions(checked).dropna(subset="station_id"), added_up, batch)
         one_sided = mentions.read(runs).where((listed == 0) | (delivered == 0))
         kind = F.when(delivered == 0, "missing").otherwise("unlisted").alias("mismatch")
         found = one_sided.select(*RUN_AND_STATION, kind, (listed + delivered).alias("n_mentions"))
         mismatches.replace_partitions(found, runs, batch)
 
-    run_stream(judge_lists(roster, bulk), warehouse, MISMATCHES, handle, every)
+    run_stream(validate_lists(roster, bulk), warehouse, MISMATCHES, handle, every)
     return mismatches.read()

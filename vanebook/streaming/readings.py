@@ -34,7 +34,7 @@ def merge_history(
     history = warehouse.table(LIVE_HISTORY, by_day("observed_at")).create_if_absent(undelivered)
 
     def handle(deliveries: DataFrame, batch: int) -> None:
-        warehouse.table(QUARANTINE).append(keyless(deliveries), batch)
+        warehouse.table(QUARANTINE, by_value("year(received_at)")).append(keyless(deliveries), batch)
         new = keyed(deliveries).drop("received_at")
         days = history.partitions_of(new)
         history.update(days, lambda stored: latest_per_key(stack([stored, new]), KEY, ["delivery_id"]), batch)
