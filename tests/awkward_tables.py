@@ -170,7 +170,8 @@ def _readings(rng: random.Random) -> dict[str, list[tuple]]:
         )
 
     def time(first_day: int, days: int) -> datetime:
-        return datetime(2024, 1, first_day) + timedelta(hours=6 * rng.randrange(4 * days)) + rng.choice([0, 0, -1]) * _TICK
+        on_the_hour = datetime(2024, 1, first_day) + timedelta(hours=6 * rng.randrange(4 * days))
+        return on_the_hour + rng.choice([0, 0, -1]) * _TICK
 
     history = {(_owner(rng, _STATIONS), time(1, 16)): values() for _ in range(450)}
     for day, stations in enumerate([(20, 21), (21, 22, 23), (23, 19), (30, 31)], 1):

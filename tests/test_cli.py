@@ -15,7 +15,8 @@ from vanebook.plans.readings.history import history_table
 def folder(spark, tmp_path):
     deliveries = [(day, 1, at(f"2024-01-0{day}"), at("2024-01-09"), 1.0, 1, 1.0, 1.0, None) for day in (1, 2, 3)]
     plans = [(1, 1, at("2024-01-01"), at("2024-01-31"))]
-    return write_tables(tmp_path, registry_objects=[(1, 101), (2, 102)], object_plans=plans, station_readings=deliveries)
+    objects = [(1, 101), (2, 102)]
+    return write_tables(tmp_path, registry_objects=objects, object_plans=plans, station_readings=deliveries)
 
 
 def test_every_command_has_help(capsys):

@@ -35,7 +35,13 @@ def record(station: int, data: str | None, updated: int = 10) -> dict:
 ROSTER_BODY = json.dumps([{"station_id": station} for station in (1, 2, 3, 3, 6)])
 BULK_BODY = json.dumps([record(1, "a", 11), record(1, "b", 9), record(2, None), record(4, "unlisted") | {"extra": 1}])
 STATE_BEFORE = [(1, "old", hour(12)), (2, "old", hour(8)), (3, "old", hour(8)), (5, "old", hour(8))]
-STATE_AFTER = [(1, "b", hour(9)), (2, None, hour(10)), (3, "c", hour(10)), (4, "unlisted", hour(10)), (5, "old", hour(8))]
+STATE_AFTER = [
+    (1, "b", hour(9)),  # the last record wins, although it is older
+    (2, None, hour(10)),
+    (3, "c", hour(10)),  # recovered
+    (4, "unlisted", hour(10)),
+    (5, "old", hour(8)),
+]
 
 
 @pytest.fixture
@@ -46,7 +52,11 @@ def folder(tmp_path):
         tmp_path,
         station_state=STATE_BEFORE,
         roster_responses=[(1, RUN, 200, 1, ROSTER_BODY)],
-        bulk_responses=[(1, RUN, 200, 1, BULK_BODY), (2, RUN, 200, 1, spoiled), (3, NEXT_RUN, 200, 1, json.dumps([record(5, "next")]))],
+        bulk_responses=[
+            (1, RUN, 200, 1, BULK_BODY),
+            (2, RUN, 200, 1, spoiled),
+            (3, NEXT_RUN, 200, 1, json.dumps([record(5, "next")])),
+        ],
         station_responses=[(1, RUN, 3, 200, 1, "<html>"), (2, RUN, 3, 200, 1, json.dumps(record(3, "c"))), *too_late],
     )
 
@@ -61,7 +71,11 @@ def test_a_sync_that_is_stopped_restarted_and_repeated_is_applied_once(spark, fo
     for _ in range(2):
         assert rows_of(queries.station_sync(spark, folder, warehouse.root)) == STATE_AFTER
     quarantined = warehouse.table(sync.QUARANTINE).read().groupBy("endpoint", "reason").count()
-    assert rows_of(quarantined) == [("bulk", "missing_key", 1), ("station", "http_error", 6), ("station", "not_json", 1)]
+    assert rows_of(quarantined) == [
+        ("bulk", "missing_key", 1),
+        ("station", "http_error", 6),
+        ("station", "not_json", 1),
+    ]
     assert rows_of(warehouse.table(sync.UNRECOVERED).read().drop("url")) == [(RUN, 6, 6)]
 
 
@@ -105,7 +119,8 @@ def test_live_requests_are_sent_once_per_try_within_the_limit_until_they_succeed
 
     delays = []
     requester = Requester("stub:/{station_id}", LiveAnswers(transport, sleep=delays.append), max_parallel=2)
-    fetched = requester.fetch(frame(spark, "run_date DATE, station_id BIGINT", [(RUN, station) for station in range(20)]))
+    missing = frame(spark, "run_date DATE, station_id BIGINT", [(RUN, station) for station in range(20)])
+    fetched = requester.fetch(missing)
 
     expected = [(0, 6, None), (1, 3, "ž"), *((station, 1, "ž") for station in range(2, 20))]
     assert rows_of(fetched.select("requested_id", "n_tries", "data")) == expected
@@ -121,7 +136,8 @@ def test_a_live_sync_logs_what_it_got_so_that_the_run_can_be_replayed(spark, fol
         (tmp_path / name).write_text(body)
     urls = [f"{tmp_path.as_uri()}/{name}" for name in ("roster", "bulk-{page}", "station-{station_id}")]
 
-    state = external.live_station_sync(spark, *urls, warehouse.root, folder, RUN, bulk_pages=2, max_parallel=2, retries=0)
+    options = {"bulk_pages": 2, "max_parallel": 2, "retries": 0}
+    state = external.live_station_sync(spark, *urls, warehouse.root, folder, RUN, **options)
     assert rows_of(state) == STATE_AFTER
     assert rows_of(queries.sync_run_summary(spark, warehouse.root)) == [(RUN, 0, 4, 5, 3, 1, 2, 1, 0)]
 

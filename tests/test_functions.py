@@ -30,7 +30,7 @@ def assert_maps(spark, function, data_type, cases: dict) -> None:
 
 
 def test_only_spaces_are_blank(spark):
-    assert_maps(spark, is_blank, "STRING", {None: True, "": True, "   ": True, "\t": False, " ": False, "0": False})
+    assert_maps(spark, is_blank, "STRING", {None: True, "": True, "   ": True, "\t": False, "\xa0": False, "0": False})
 
 
 def test_readable_integers(spark):
@@ -95,7 +95,8 @@ def python_json_type(text: str) -> str | None:
         value = json.loads(text, parse_constant=refuse)
     except ValueError:
         return None
-    return {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return names.get(type(value), "number")
 
 
 def assert_parses_like_python(spark, texts: list[str]) -> None:
@@ -106,14 +107,16 @@ def assert_parses_like_python(spark, texts: list[str]) -> None:
 
 def test_json_is_strict(spark):
     texts = ["", " ", "[1] x", "[1]]", "[1],2", "[1],0] x", "[1,]", "['a']", "[NaN]", "[01]", "[1.]", "[+1]", "{a:1}"]
-    texts += ['"a\tb"', '"\\q"', '"\\u12"', "﻿[]", "[]\x0b", "[/**/]", "tru", '{"a":1,"a":2}', " \n[ ]\r\t", "1e999"]
+    texts += ['"a\tb"', '"\\q"', '"\\u12"', "\N{BYTE ORDER MARK}[]", "[]\x0b", "[/**/]", "tru"]
+    texts += ['{"a":1,"a":2}', " \n[ ]\r\t", "1e999"]
     assert_parses_like_python(spark, texts)
 
 
 @st.composite
 def nearly_json(draw) -> str:
     leaves = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=4)
-    values = st.recursive(leaves, lambda inner: st.lists(inner) | st.dictionaries(st.text(max_size=2), inner), max_leaves=5)
+    keys = st.text(max_size=2)
+    values = st.recursive(leaves, lambda inner: st.lists(inner) | st.dictionaries(keys, inner), max_leaves=5)
     text = json.dumps(draw(values), ensure_ascii=draw(st.booleans()))
     cut = draw(st.integers(0, len(text)))
     return text[:cut] + draw(st.text('[]{},:"\\ 0e.-', max_size=2)) + text[cut + draw(st.integers(0, 1)) :]

@@ -7,7 +7,15 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, stopped_before_publishing, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    land,
+    rows_of,
+    stopped_before_publishing,
+    write_tables,
+)
 from vanebook.plain_sql import plain_sql
 from vanebook.plans.readings import history, queries
 from vanebook.plans.readings.history import HISTORY, history_table
@@ -69,7 +77,8 @@ def test_the_catch_up_rewrites_only_days_whose_last_delivery_is_late(spark, tmp_
     values = (1.0, 1, 1.0, 1.0, None)
     first, second, late, early = at("2024-01-01"), at("2024-01-02"), at("2024-01-20"), at("2024-01-03")
     deliveries = [(1, 1, first, late, *values), (2, 1, second, late, *values), (3, 1, second, early, *values)]
-    folder = write_tables(tmp_path, reading_history=[(1, first, *values), (1, second, *values)], station_readings=deliveries)
+    loaded = [(1, first, *values), (1, second, *values)]
+    folder = write_tables(tmp_path, reading_history=loaded, station_readings=deliveries)
     stored = history_table(warehouse).create_if_absent(Tables(spark, folder)[HISTORY])
     before = stored.paths()
     queries.late_rows_catchup(spark, folder, warehouse.root)
@@ -82,7 +91,8 @@ def test_feed_records_that_cannot_become_readings_are_quarantined_with_a_reason(
     body = json.dumps([{"station_id": 1, "data": data, "last_updated": time} for data, time in payloads])
     run = date(2024, 1, 16)
     folder = write_tables(tmp_path, bulk_responses=[(1, run, 200, 1, body), (2, run, 200, 1, body[:-1])])
-    assert rows_of(queries.feed_history_load(spark, folder, warehouse.root)) == [(1, at("2024-01-15"), 1.0, *[None] * 4)]
+    loaded = queries.feed_history_load(spark, folder, warehouse.root)
+    assert rows_of(loaded) == [(1, at("2024-01-15"), 1.0, None, None, None, None)]
     records = warehouse.table(history.QUARANTINED_RECORDS).read()
     assert rows_of(records.select("item_index", "data", "reason")) == [(1, "T=1", "undecodable"), (2, "{}", "undated")]
     responses = warehouse.table(history.QUARANTINED_RESPONSES).read()
@@ -100,3 +110,17 @@ def test_refreshing_the_daily_summary_again_changes_nothing(spark, folder, wareh
     queries.station_daily_summary(spark, folder, warehouse.root)
     refreshed = queries.station_daily_summary(spark, folder, warehouse.root)
     assert_matches_sql(refreshed, plain_sql("station_daily_summary"), folder)
+
+
+def test_only_stale_days_are_reloaded(spark, folder, warehouse, stored):
+    readings = Tables(spark, folder)["station_readings"]
+    stale = queries.history_reconciliation(spark, folder).where("needs_reload").collect()
+    assert history.reload_stale_days(readings, warehouse) == sorted(str(row.obs_day) for row in stale)
+    assert history.reload_stale_days(readings, warehouse) == []
+
+
+def test_a_history_can_start_from_nothing_beside_its_source(spark, tmp_path):
+    reading = (1, at("2024-01-15T10:00"), 1.0, 1, 1.0, 1.0, None)
+    land(tmp_path, "station_readings", [(1, *reading[:2], at("2024-01-16"), *reading[2:])])
+    for _ in range(2):
+        assert rows_of(queries.daily_load(spark, str(tmp_path), str(tmp_path))) == [reading]

@@ -16,7 +16,7 @@ def record(import_id: int, model: str | None, **fields: str) -> tuple:
 
 
 VERDICTS = {
-    record(1, "status", object_id="20", status_code=" 02", valid_from="2024-06-01"): "accepted",  # its owner comes later
+    record(1, "status", object_id="20", status_code=" 02", valid_from="2024-06-01"): "accepted",  # owner comes later
     record(2, "object", record_id="020", object_number="+200"): "accepted",
     record(3, "object", record_id="20", object_number="300"): "duplicate_key",
     record(4, "object", record_id="30", object_number="200"): "duplicate_number",
@@ -32,7 +32,13 @@ VERDICTS = {
 
 @pytest.fixture
 def folder(tmp_path):
-    registry = {"registry_objects": [(10, 100)], "status_codes": [(1, "active")], "object_statuses": [(5, 10, 1, JANUARY, None)]}
+    return write_tables(
+        tmp_path,
+        registry_imports=VERDICTS,
+        registry_objects=[(10, 100)],
+        status_codes=[(1, "active")],
+        object_statuses=[(5, 10, 1, JANUARY, None)],
+    )
     return write_tables(tmp_path, registry_imports=VERDICTS, **registry)
 
 
@@ -56,9 +62,10 @@ def test_a_stopped_load_is_completed_by_a_restart(spark, folder, warehouse, stop
     assert_loaded_once(queries.validated_load(spark, folder, warehouse.root), warehouse)
 
 
-def test_a_later_load_takes_only_new_imports_and_checks_them_against_the_earlier_ones(spark, folder, tmp_path, warehouse):
+def test_a_later_load_takes_only_new_imports_and_checks_them_against_the_earlier(spark, folder, tmp_path, warehouse):
     assert_loaded_once(queries.validated_load(spark, folder, warehouse.root), warehouse)
-    land(tmp_path, "registry_imports", [record(12, "object", object_number="300"), record(13, "object", object_number="5")])
+    later = [record(12, "object", object_number="300"), record(13, "object", object_number="5")]
+    land(tmp_path, "registry_imports", later)
     verdicts = queries.validated_load(spark, folder, warehouse.root)
     assert [row[2] for row in rows_of(verdicts)] == [*VERDICTS.values(), "duplicate_number", "accepted"]
     assert rows_of(warehouse.table("registry_objects").read()) == [(10, 100), (20, 200), (21, 300), (22, 5)]

@@ -22,7 +22,9 @@ OUTCOMES, STEPS, EXPECTED, PAIRS = (
 # What each model must return besides its prediction, which is its last column.
 EXAMPLES = {
     "plan_lapse_model": f"SELECT plan_id, lapsed FROM {OUTCOMES} WHERE last_day >= '2023-07-01'",
-    "next_status_model": f"SELECT status_id, object_id, status_code, next_code FROM {STEPS} WHERE next_from >= '2023-07-01'",
+    "next_status_model": (
+        f"SELECT status_id, object_id, status_code, next_code FROM {STEPS} WHERE next_from >= '2023-07-01'"
+    ),
     "station_dropout_model": f"SELECT * FROM {EXPECTED} WHERE run_date >= '2024-01-26'",
     "temperature_forecast": f"SELECT * FROM {PAIRS} WHERE obs_day >= '2024-01-12'",
     "station_climate_clusters": plain_sql("station_climates"),
@@ -73,7 +75,8 @@ def test_the_temperature_forecast_beats_repeating_yesterday(spark, sample):
 
 def test_climate_clusters_are_tight_and_settled(spark, sample):
     rows = np.array([row[1:] for row in queries.station_climate_clusters(spark, sample).collect()])
-    points, (ids, clusters) = (rows[:, :3] - rows[:, :3].mean(0)) / rows[:, :3].std(0), np.unique(rows[:, 3], return_inverse=True)
+    points = (rows[:, :3] - rows[:, :3].mean(0)) / rows[:, :3].std(0)
+    ids, clusters = np.unique(rows[:, 3], return_inverse=True)
     distances = np.array([((points - points[clusters == n].mean(0)) ** 2).sum(1) for n in range(len(ids))])
     assert set(ids) <= set(range(5))
     assert (distances.argmin(0) == clusters).mean() >= 0.98
@@ -100,7 +103,8 @@ def test_a_predicted_status_ignores_ends_and_later_rows(spark, sample):
 
 def test_a_forecast_ignores_its_own_day_and_later_ones(spark, sample):
     history, day = Tables(spark, sample)["reading_history"], examples.DAYS_SCORED_FROM
-    warmer = history.withColumn("temperature", F.col("temperature") + (F.col("observed_at").cast("date") >= day).cast("int"))
+    warming = F.when(F.col("observed_at").cast("date") >= day, 1).otherwise(0)
+    warmer = history.withColumn("temperature", F.col("temperature") + warming)
     forecasts = [stations.forecast_temperature(rows, day).where(F.col("obs_day") == day) for rows in (history, warmer)]
     assert_same_rows(*(forecast.drop("actual_mean") for forecast in forecasts))
 

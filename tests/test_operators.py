@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -32,7 +33,8 @@ def either_way(request, spark):
 def test_running_values(spark, either_way):
     rng = random.Random(1)
     # The long run of nulls leaves whole slices without a value.
-    rows = [(rng.choice(KEYS), n, None if 100 < n < 250 else rng.choice([None, rng.randrange(-50, 50)])) for n in range(400)]
+    values = [None if 100 < n < 250 else rng.choice([None, rng.randrange(-50, 50)]) for n in range(400)]
+    rows = [(rng.choice(KEYS), n, value) for n, value in enumerate(values)]
     kinds = ["previous", "following", "max_before", "min_before", "running_sum", "total"]
     running = {kind: getattr(ordered, kind)(F.col("value")) for kind in kinds}
     result = ordered.along(frame(spark, "key INT, n INT, value INT", rows), ["key"], ["n"], **running)
@@ -42,16 +44,19 @@ def test_running_values(spark, either_way):
         after = [v for k, m, v in rows if k == key and m > n and v is not None]
         nearest = (before[-1] if before else None, after[0] if after else None)
         so_far = sum(before) + (value or 0)
-        return key, n, value, *nearest, max(before, default=None), min(before, default=None), so_far, so_far + sum(after)
+        extremes = max(before, default=None), min(before, default=None)
+        return key, n, value, *nearest, *extremes, so_far, so_far + sum(after)
 
     assert_same_rows(result, [expected(*row) for row in rows])
 
 
 def test_a_key_with_most_rows_is_spread_over_tasks_even_if_its_times_all_tie(spark):
-    rows = spark.range(90_000).select(F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("key"), F.lit(0).alias("time"), "id")
-    with settings(spark, {ordered.SLICE_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 > 0, -1, id) AS key", "0 AS time", "id")
+    small_tasks = {ordered.SLICE_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
         placed = ordered.along(rows, ["key"], ["time", "id"], place=ordered.running_sum(F.lit(1)))
-        tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("place").alias("top")).collect()
+        per_task = placed.groupBy(F.spark_partition_id())
+        tasks = per_task.agg(F.count("*").alias("n"), F.max("place").alias("top")).collect()
     assert max(task.top for task in tasks) == 60_000
     assert max(task.n for task in tasks) < 90_000 / 4
 
@@ -83,7 +88,8 @@ def test_interval_operators(spark, either_way):
         return Counter((row[0], row[1] + timedelta(days=n)) for row in rows for n in range((row[2] - row[1]).days))
 
     starts = [rng.randrange(400) for _ in range(150)]
-    rows = [(rng.choice(KEYS[2:]), day(start), day(start + rng.choice([1, 1, 3, 20])), n) for n, start in enumerate(starts)]
+    spans = [(day(start), day(start + rng.choice([1, 1, 3, 20]))) for start in starts]
+    rows = [(rng.choice(KEYS[2:]), *span, n) for n, span in enumerate(spans)]
     periods, covered = frame(spark, "key INT, start DATE, end DATE, period_id INT", rows), set(days_of(rows))
 
     assert days_of(intervals.disjoint_parts(periods, ["key"]).collect()) == Counter(covered)
@@ -98,7 +104,8 @@ def test_interval_operators(spark, either_way):
 
     cover = set(days_of(rows[:60]))
     measured = intervals.covered_days(periods, periods.where("period_id < 60"), ["key"])
-    assert_same_rows(measured, [(row[0], row[3], len(days_of([row])), len(cover & set(days_of([row])))) for row in rows])
+    own_days = {(row[0], row[3]): set(days_of([row])) for row in rows}
+    assert_same_rows(measured, [(*period, len(days), len(days & cover)) for period, days in own_days.items()])
 
 
 def test_exact_percentiles(spark, either_way):
@@ -116,7 +123,7 @@ def test_exact_percentiles(spark, either_way):
 
 def test_components_of_a_long_chain_a_hub_and_stray_links(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((999, n) for n in range(500, 600)), (1, 1), (2, 3), (3, 2), (4, None)]
+    links = [*pairwise(chain), *((999, n) for n in range(500, 600)), (1, 1), (2, 3), (3, 2), (4, None)]
     expected = [*((n, 100) for n in chain), *((n, 500) for n in [*range(500, 600), 999]), (2, 2), (3, 2)]
     assert_same_rows(connected_components(frame(spark, "a BIGINT, b BIGINT", links), "a", "b"), expected)
 

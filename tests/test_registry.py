@@ -71,7 +71,8 @@ def test_without_a_date_the_reports_are_for_today(statuses, objects, plans):
 
 def test_the_latest_status_keeps_ties_and_is_not_replaced_when_its_code_is_unknown(statuses, objects, codes):
     latest = current.latest_status(statuses, objects, codes).drop("status_from")
-    assert_same_rows(latest, [*((n, "inactive") for n in (101, 102, 103, 104, 108)), (105, "active"), (105, "suspended")])
+    inactive = [(number, "inactive") for number in (101, 102, 103, 104, 108)]
+    assert_same_rows(latest, [*inactive, (105, "active"), (105, "suspended")])
 
 
 def test_current_and_previous_status_skip_unknown_codes_and_cover_every_object(statuses, objects, codes):
@@ -101,7 +102,8 @@ def test_nested_lists_hold_whole_records_continue_on_pages_and_are_never_null(ob
 
 
 def test_repairing_a_repaired_timeline_changes_no_period(spark):
-    once = timeline.repair_timeline(table(spark, "object_statuses", awkward_tables(2)["object_statuses"])).drop("n_rows")
+    messy = table(spark, "object_statuses", awkward_tables(2)["object_statuses"])
+    once = timeline.repair_timeline(messy).drop("n_rows")
     twice = timeline.repair_timeline(once.withColumn("status_id", F.xxhash64("valid_from")))
     assert_same_rows(twice, once.withColumn("n_rows", F.lit(1)))
 

@@ -31,7 +31,7 @@ def test_only_sql_files_count_and_in_name_order(reports, tmp_path):
 
 
 def test_a_report_may_have_a_byte_order_mark_comments_a_semicolon_and_an_order(reports):
-    text = """﻿-- it's the first line; really
+    text = """\N{BYTE ORDER MARK}-- it's the first line; really
         WITH numbers AS (SELECT object_number AS n FROM registry_objects)
         SELECT n, 'ž; {x}' AS `a;b`, :as_of AS day, 2.5D AS half FROM numbers ORDER BY n; /* done; */ -- the end"""
     result = reports({"r.sql": text}).run("r")
@@ -60,7 +60,11 @@ def test_a_report_cannot_run_a_command(spark, reports):
 
 
 def test_a_batch_tells_failed_from_empty_and_carries_on(reports, warehouse):
-    files = {"a.sql": "SELEC", "b.sql": "SELECT * FROM object_plans", "c.sql": "SELECT 1 AS n, 2 AS N, count(*) FROM registry_objects"}
+    files = {
+        "a.sql": "SELEC",
+        "b.sql": "SELECT * FROM object_plans",
+        "c.sql": "SELECT 1 AS n, 2 AS N, count(*) FROM registry_objects",
+    }
     failed, empty, full = outcomes = reports(files).run_all(warehouse)
     assert failed.error and not warehouse.table("a").exists()
     assert not empty.error and warehouse.table("b").read().isEmpty()

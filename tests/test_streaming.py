@@ -20,8 +20,14 @@ STOPS = [
 ]
 
 QUARANTINES = {
-    "incremental_upsert": (feed.QUARANTINE, f"FROM ({plain_sql('response_validation')}) WHERE endpoint = 'bulk' AND verdict <> 'sound'"),
-    "stream_history_merge": (readings.QUARANTINE, "FROM station_readings WHERE station_id IS NULL OR observed_at IS NULL"),
+    "incremental_upsert": (
+        feed.QUARANTINE,
+        f"FROM ({plain_sql('response_validation')}) WHERE endpoint = 'bulk' AND verdict <> 'sound'",
+    ),
+    "stream_history_merge": (
+        readings.QUARANTINE,
+        "FROM station_readings WHERE station_id IS NULL OR observed_at IS NULL",
+    ),
 }
 
 

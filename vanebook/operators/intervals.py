@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from vanebook.operators.ordered import OrderedRows, Running, following, max_before, previous, running_sum
 
 
-def _sweep(periods: DataFrame, keys: Sequence[str], **extra: Running) -> OrderedRows:
-    """The periods by start, each with ``reach``, the latest end among the earlier ones."""
-    return OrderedRows.of(periods, keys, ["start", "period_id"]).add(reach=max_before(F.col("end")), **extra)
-
-
 def disjoint_parts(periods: DataFrame, keys: Sequence[str], **extra: Running) -> DataFrame:
     """The periods trimmed so that each moment is covered once per key; ``extra`` values ride on the same sweep."""
     parts = _sweep(periods, keys, **extra).rows().withColumn("start", F.greatest("start", "reach"))
@@ -45,22 +40,18 @@ def covered_days(spans: DataFrame, cover: DataFrame, keys: Sequence[str]) -> Dat
 
     One sweep keeps count of the days covered so far, and a span reads that count at both its edges.
     """
-    edge = F.inline(
-        F.array(*(F.struct(F.col(at).alias("day"), F.lit(sign).alias("sign")) for at, sign in [("start", -1), ("end", 1)]))
-    )
-    events = spans.select(*keys, "period_id", edge).unionByName(
-        cover.select(*keys, "period_id", F.col("start").alias("day"), F.lit(0).alias("sign"), "end"),
-        allowMissingColumns=True,
-    )
+    edges = spans.select(*keys, "period_id", _edges().alias("day", "step"))
+    starts = cover.select(*keys, "period_id", F.col("start").alias("day"), F.lit(0).alias("step"), "end")
+    events = edges.unionByName(starts, allowMissingColumns=True)
     newly_covered = F.greatest(F.datediff("end", F.greatest("day", "reach")), F.lit(0))
     still_ahead = F.greatest(F.datediff("reach", "day"), F.lit(0))
     swept = (
-        OrderedRows.of(events, keys, ["day", "sign", "period_id"])
+        OrderedRows.of(events, keys, ["day", "step", "period_id"])
         .add(reach=max_before(F.col("end")))
         .add(covered=running_sum(newly_covered))
         .rows()
     )
-    sign = F.col("sign")
+    sign = -F.col("step")
     return (
         swept.where(sign != 0)
         .groupBy(*keys, "period_id")
@@ -76,11 +67,19 @@ def coverage_steps(periods: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     Edges must be days or coarser, so that the calendar bounds the rows that the window sees.
     """
-    edge = F.inline(
-        F.array(*(F.struct(F.col(at).alias("start"), F.lit(by).alias("step")) for at, by in [("start", 1), ("end", -1)]))
-    )
-    steps = periods.select(*groups, edge).groupBy(*groups, "start").agg(F.sum("step").alias("step"))
+    edges = periods.select(*groups, _edges().alias("start", "step"))
+    steps = edges.groupBy(*groups, "start").agg(F.sum("step").alias("step"))
     in_order = Window.partitionBy(*groups).orderBy("start")
     return steps.select(
         *groups, "start", F.lead("start").over(in_order).alias("end"), F.sum("step").over(in_order).alias("n_periods")
     )
+
+
+def _sweep(periods: DataFrame, keys: Sequence[str], **extra: Running) -> OrderedRows:
+    """The periods by start, each with ``reach``, the latest end among the earlier ones."""
+    return OrderedRows.of(periods, keys, ["start", "period_id"]).add(reach=max_before(F.col("end")), **extra)
+
+
+def _edges() -> Column:
+    """Two rows for each period: its start with a step of 1, and its end with a step of -1."""
+    return F.stack(F.lit(2), F.col("start"), F.lit(1), F.col("end"), F.lit(-1))

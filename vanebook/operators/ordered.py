@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.vanebook.minSliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the table.
 MAX_SLICES = 20_000
 _MIN_SLICES = 4

@@ -22,7 +22,7 @@ def count_mentions(checked: DataFrame) -> DataFrame:
     Responses without items count under the null station: empty ones in the same two columns,
     and unsound ones in ``n_unsound``.
     """
-    mentions = checked.select("endpoint", "run_date", "verdict", F.explode_outer("items.station_id").alias("station_id"))
+    mentions = checked.withColumn("station_id", F.explode_outer("items.station_id"))
     return mentions.groupBy(*RUN_AND_STATION).agg(
         F.count_if(is_sound() & is_from(ROSTER)).alias("n_listed"),
         F.count_if(is_sound() & is_from(BULK)).alias("n_delivered"),
@@ -91,7 +91,8 @@ def roster_changes(attendance: Attendance) -> DataFrame:
     number, before, after = F.col("run_no"), F.col("before"), F.col("after")
     of_station = Window.partitionBy("station_id").orderBy(number)
     listed = attendance.listed().withColumn("run_no", rosters.number_of("run_date"))
-    listed = listed.withColumns({"before": F.lag(number, 1, 0).over(of_station), "after": F.lead(number).over(of_station)})
+    neighbours = {"before": F.lag(number, 1, 0).over(of_station), "after": F.lead(number).over(of_station)}
+    listed = listed.withColumns(neighbours)
 
     def change(happens: Column, at: Column, kind: Column) -> Column:
         return F.when(happens, F.struct(at.alias("changed_at"), kind.alias("change_kind")))

@@ -12,7 +12,7 @@ from vanebook.plans.feed import attendance, health, payloads, recovery, states
 from vanebook.plans.feed.attendance import Attendance
 from vanebook.plans.feed.ingest import ingest
 from vanebook.plans.feed.recovery import LoggedAnswers, Requester
-from vanebook.plans.feed.responses import BULK, RECORD, ROSTER, STATION, bulk_records, items_of, validate, validate_lists
+from vanebook.plans.feed.responses import BULK, ROSTER, STATION, bulk_records, items_of, validate, validate_lists
 from vanebook.plans.feed.sync import STATE, StationSync
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Tables
@@ -52,7 +52,8 @@ def single_station_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def listed_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's roster without its repeats."""
-    return items_of(validate(Tables(spark, folder).spread(ROSTER.table), ROSTER)).select("run_date", "station_id").distinct()
+    listed = items_of(validate(Tables(spark, folder).spread(ROSTER.table), ROSTER))
+    return listed.select("run_date", "station_id").distinct()
 
 
 def last_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,7 @@ def state_after_recovery(spark: SparkSession, folder: str, run_date: date = RUN_
     tables = Tables(spark, folder)
     roster, bulk, log = (tables[endpoint.table].where(F.col("run_date") == run_date) for endpoint in ENDPOINTS)
     fetched = Requester(STATION_URL, LoggedAnswers(log)).fetch(Attendance(validate_lists(roster, bulk)).missing())
-    recovered = fetched.where("recovered").select("requested_id", *RECORD)
-    return upsert(tables[STATE], recovered, ["station_id"], ["requested_id"])
+    return upsert(tables[STATE], fetched.where("recovered"), ["station_id"], ["requested_id"])
 
 
 def station_sync(
@@ -102,9 +102,10 @@ def station_sync(
     station_url: str = STATION_URL,
 ) -> DataFrame:
     """Sync one run from its logged responses into the stored current-state table, and return that table."""
-    roster, bulk, log, state = Tables(spark, folder).read(ROSTER.table, BULK.table, STATION.table, STATE)
+    tables = Tables(spark, folder)
+    roster, bulk, log = tables.read(ROSTER.table, BULK.table, STATION.table)
     requester = Requester(station_url, LoggedAnswers(log.where(F.col("run_date") == run_date)))
-    return StationSync(requester, Warehouse(spark, warehouse), state).logged_run(roster, bulk, run_date)
+    return StationSync(requester, Warehouse(spark, warehouse), tables.initial(STATE)).logged_run(roster, bulk, run_date)
 
 
 def station_sync_replay(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def station_sync_replay(spark: SparkSession, folder: str, warehouse: str | None
     tables = Tables(spark, folder)
     roster, bulk = tables.spread(ROSTER.table), tables.spread(BULK.table)
     requester = Requester(STATION_URL, LoggedAnswers(tables[STATION.table]))
-    return StationSync(requester, Warehouse(spark, warehouse), tables[STATE]).replay(roster, bulk)
+    return StationSync(requester, Warehouse(spark, warehouse), tables.initial(STATE)).replay(roster, bulk)
 
 
 def sync_run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ WITH numbers AS (
     FROM payload_objects
 )
 SELECT data, found[1] AS temperature,
-       CASE WHEN regexp_full_match(fields['humidity'], '-?\d+') THEN TRY_CAST(fields['humidity']::TEXT AS INT) END AS humidity,
+       CASE WHEN regexp_full_match(fields['humidity'], '-?\d+') THEN TRY_CAST(fields['humidity']::TEXT AS INT) END
+           AS humidity,
        found[2] AS wind_speed, found[3] AS precipitation
 FROM numbers

@@ -10,7 +10,7 @@ WITH rosters AS (
 )
 SELECT run_date, station_id, previous_run,
        CASE WHEN listed_on = previous_run THEN 'removed'
-            WHEN EXISTS (SELECT 1 FROM listed_stations l WHERE l.station_id = o.station_id AND l.run_date < o.previous_run)
+            WHEN EXISTS (SELECT 1 FROM listed_stations WHERE station_id = o.station_id AND run_date < o.previous_run)
             THEN 'returned'
             ELSE 'added' END AS change_kind
 FROM one_sided o

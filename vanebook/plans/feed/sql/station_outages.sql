@@ -1,6 +1,8 @@
 -- uses: missing_stations
 WITH runs AS (
-    SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run FROM sound_dates WHERE has_roster AND has_bulk
+    SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run
+    FROM sound_dates
+    WHERE has_roster AND has_bulk
 ), marked AS (
     SELECT *, coalesce(lag(run_date) OVER (PARTITION BY station_id ORDER BY run_date) <> previous_run, true) AS opens
     FROM missing_stations JOIN runs USING (run_date)

@@ -34,7 +34,8 @@ def stale_stations(roster: DataFrame, bulk: DataFrame, state: DataFrame, run_dat
     )
     age = F.datediff(F.lit(run_date), day_of(updated))
     checked = listed.join(loaded, STATION, "left")
-    return checked.select("station_id", problem.alias("problem"), updated, age.alias("age_days")).dropna(subset="problem")
+    found = checked.select("station_id", problem.alias("problem"), updated, age.alias("age_days"))
+    return found.dropna(subset="problem")
 
 
 def stale_overwrites(records: DataFrame, state: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ WITH changes AS (
       AND status_code IS NOT NULL AND valid_from IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY object_id, valid_from ORDER BY import_id DESC) = 1
 ), together AS (
-    SELECT 'stored' AS row_origin, status_id AS row_id, object_id, status_code, valid_from, valid_to FROM object_statuses
+    SELECT 'stored' AS row_origin, status_id AS row_id, object_id, status_code, valid_from, valid_to
+    FROM object_statuses
     UNION ALL
     SELECT 'imported', import_id, object_id, status_code, valid_from, NULL
     FROM changes ANTI JOIN object_statuses USING (object_id, status_code, valid_from)

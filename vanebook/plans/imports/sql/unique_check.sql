@@ -1,6 +1,7 @@
 -- uses: typed_imports
 SELECT 'object_number' AS rule_name, object_number AS key_id, NULL::TIMESTAMP AS key_time, count(*) AS n_rows
-FROM (SELECT object_number FROM registry_objects UNION ALL SELECT object_number FROM typed_imports WHERE model = 'object')
+FROM (
+    SELECT object_number FROM registry_objects UNION ALL SELECT object_number FROM typed_imports WHERE model = 'object')
 GROUP BY object_number
 HAVING count(object_number) > 1
 UNION ALL

@@ -45,7 +45,9 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return history.where(~is_open).unionByName(closed)
 
 
-def merge_status_changes(imports: DataFrame, statuses: DataFrame, objects: DataFrame, warehouse: Warehouse) -> DataFrame:
+def merge_status_changes(
+    imports: DataFrame, statuses: DataFrame, objects: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Merge the imports' changes into the stored history, which starts as ``statuses``, and return it.
 
     Rows are identified by ``row_origin`` (``stored`` or ``imported``) and their id there. Repeating a merge

@@ -69,7 +69,8 @@ def forecast_status_mix(statuses: DataFrame, as_of: date) -> DataFrame:
     # Each pass moves all months so far one month on, and puts the start back in front of them.
     forecast = start
     for _ in range(_MONTHS):
-        moved = forecast.join(chances, "status_code", "left").groupBy(F.col("months_ahead") + 1, F.coalesce("to_code", code))
+        paths = forecast.join(chances, "status_code", "left")
+        moved = paths.groupBy(F.col("months_ahead") + 1, F.coalesce("to_code", code))
         forecast = start.union(moved.agg(F.sum(F.col("expected_objects") * F.coalesce("chance", F.lit(1.0)))))
     return forecast
 
@@ -84,7 +85,9 @@ def _monthly_moves(statuses: DataFrame, last_month: date) -> DataFrame:
     first_seen = F.months_between(month_of(start), F.lit(last_month)).cast("int") + is_mid_month
     seen = statuses.where(start <= moment(last_month)).drop("valid_to")
     states = latest_per_key(
-        seen.withColumn("month", F.greatest(first_seen, F.lit(-_MONTHS))), ["object_id", "month"], ["valid_from", "status_id"]
+        seen.withColumn("month", F.greatest(first_seen, F.lit(-_MONTHS))),
+        keys=["object_id", "month"],
+        order=["valid_from", "status_id"],
     )
     by_month = Window.partitionBy("object_id").orderBy("month")
     spans = states.select(

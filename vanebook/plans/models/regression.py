@@ -55,5 +55,6 @@ def _with_vector(examples: DataFrame, places: Sequence[int]) -> DataFrame:
 
 
 def _linear(model, features: Sequence[Column]) -> Column:
-    terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * feature.cast("double") for weight, feature in zip(weights, features, strict=True))
     return sum(terms, F.lit(model.intercept))

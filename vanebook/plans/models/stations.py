@@ -67,7 +67,8 @@ def forecast_temperature(history: DataFrame, score_from: date) -> DataFrame:
     features = [F.coalesce(name, "level") - yesterday for name in spans if name != "previous_mean"]
     change = fit_amount(examples.where(F.col("obs_day") < score_from), features, F.col("actual_mean") - yesterday)
     scored = examples.where(F.col("obs_day") >= score_from)
-    return scored.select("station_id", "obs_day", "actual_mean", yesterday, (yesterday + change).alias("predicted_mean"))
+    predicted = (yesterday + change).alias("predicted_mean")
+    return scored.select("station_id", "obs_day", "actual_mean", yesterday, predicted)
 
 
 def cluster_climates(history: DataFrame, n_clusters: int = 5) -> DataFrame:
@@ -83,6 +84,7 @@ def cluster_climates(history: DataFrame, n_clusters: int = 5) -> DataFrame:
         return means.withColumn("cluster_id", F.lit(0))
 
     points = means.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(_CLUSTERING_STARTS)]
+    k_means = partial(KMeans, k=n_clusters, maxIter=100, predictionCol="cluster_id")
+    starts = [k_means(seed=seed) for seed in range(_CLUSTERING_STARTS)]
     models = run_together(means.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

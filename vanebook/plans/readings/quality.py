@@ -25,7 +25,7 @@ MIN_MIRRORED_READINGS = 3
 
 
 def fill_temperature_gaps(history: DataFrame, reach: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Every reading's temperature: ``measured``, ``interpolated`` between measurements within ``reach``, or ``unfilled``."""
+    """Every temperature, ``measured``, ``interpolated`` between measurements within ``reach``, or ``unfilled``."""
     time, measured = F.col("observed_at"), F.col("measured")
     readings = history.select("station_id", time, usable_temperature().alias("measured"))
     point = F.when(measured.isNotNull(), F.struct(time.alias("time"), measured.alias("value")))
@@ -50,7 +50,8 @@ def temperature_outliers(history: DataFrame) -> DataFrame:
     """
     usable = history.where(is_plausible("temperature")).select("station_id", "observed_at", "temperature")
     histogram = materialize(usable.groupBy("station_id", "temperature").agg(F.count("*").alias("n")))
-    medians = exact_percentiles(histogram, STATION, "temperature", "n", {"station_median": 50}, F.sum("n").alias("total"))
+    total = F.sum("n").alias("total")
+    medians = exact_percentiles(histogram, STATION, "temperature", "n", {"station_median": 50}, total)
     medians = medians.where(F.col("total") >= MIN_READINGS_FOR_OUTLIERS)
 
     distance = F.abs(F.col("temperature") - F.col("station_median"))

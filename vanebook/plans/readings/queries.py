@@ -1,6 +1,6 @@
 """The history's loads and reports, each run over a folder of input tables.
 
-A load starts the stored history from the folder's ``reading_history`` unless the warehouse has one already.
+The first load into a warehouse starts its history from the folder's ``reading_history``, if there is one.
 """
 
 from collections.abc import Sequence
@@ -34,7 +34,7 @@ def daily_load(
 ) -> DataFrame:
     """Merge the readings of the day before the run into the stored history, and return the history."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables[HISTORY])
+    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
     history.load_previous_day(tables[READINGS], target, run_date)
     return stored.read()
 
@@ -49,17 +49,25 @@ def range_reload(
     """Load one day or a range of days into the stored history again, and return the history."""
     check_range(first_day, last_day)
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables[HISTORY])
+    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
     history.load_days(tables[READINGS], target, first_day, last_day)
     return stored.read()
 
 
+def reload_stale_days(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Reload exactly the days on which the stored history lags behind the deliveries, and return the history."""
+    tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
+    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
+    history.reload_stale_days(tables[READINGS], target)
+    return stored.read()
+
+
 def late_rows_catchup(
     spark: SparkSession, folder: str, warehouse: str | None = None, loaded_at: datetime = examples.LAST_LOADED_AT
 ) -> DataFrame:
     """Merge the readings that came late for the last load, and return the history with those marked ``caught_up``."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables[HISTORY])
+    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
     late = history.catch_up(tables[READINGS], target, loaded_at).select(*KEY, F.lit(True).alias("caught_up"))
     return stored.read().join(late, KEY, "left").fillna({"caught_up": False})
 
@@ -67,7 +75,7 @@ def late_rows_catchup(
 def feed_history_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Merge the measures in the bulk feed's payloads into the stored history, and return the history."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables[HISTORY])
+    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
     history.load_feed_payloads(tables.spread("bulk_responses"), target)
     return stored.read()
 

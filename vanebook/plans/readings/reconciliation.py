@@ -11,12 +11,17 @@ from vanebook.operators.merge import pair_up
 from vanebook.plans.readings.deliveries import KEY, VALUES, final_versions, keyed
 
 
+def pending_changes(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """The last deliveries, as ``source``, that the history lacks or whose ``target`` row there differs."""
+    pairs = pair_up(history, final_versions(readings.drop("received_at")), KEY, "right")
+    return pairs.where(F.col("target").isNull() | any_of(map(_differs, VALUES)))
+
+
 def merge_change_log(readings: DataFrame, history: DataFrame) -> DataFrame:
     """What a reload of all days would insert or update, and in which columns."""
     is_stored = F.col("target").isNotNull()
     changed = F.concat_ws(",", *(F.when(_differs(name), name) for name in VALUES))
-    pairs = pair_up(history, final_versions(readings.drop("received_at")), KEY, "right")
-    return pairs.where(~is_stored | any_of(map(_differs, VALUES))).select(
+    return pending_changes(readings, history).select(
         *KEY,
         F.when(is_stored, "update").otherwise("insert").alias("change_kind"),
         F.when(is_stored, changed).alias("changed_columns"),
@@ -54,7 +59,8 @@ def late_arrival_profile(readings: DataFrame) -> DataFrame:
     lags = arrivals.groupBy(obs_day.alias("obs_day"), F.datediff(day_of("arrived_at"), obs_day).alias("lag_days"))
     profile = lags.agg(F.count("*").alias("n_readings"), F.count_if("resent").alias("n_resent"))
     of_day, readings_sum = Window.partitionBy("obs_day"), F.sum("n_readings")
-    return profile.withColumn("complete_share", readings_sum.over(of_day.orderBy("lag_days")) / readings_sum.over(of_day))
+    share = readings_sum.over(of_day.orderBy("lag_days")) / readings_sum.over(of_day)
+    return profile.withColumn("complete_share", share)
 
 
 def history_missing_days(history: DataFrame, state: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -66,12 +72,13 @@ def history_missing_days(history: DataFrame, state: DataFrame, first_day: date,
     present = days.dropna().union(state.select("station_id", eve)).distinct()
 
     next_day = F.coalesce(F.lead("day").over(Window.partitionBy("station_id").orderBy("day")), morrow)
-    return present.withColumn("next_day", next_day).select(
+    between = present.withColumn("next_day", next_day).select(
         "station_id",
         F.date_add("day", 1).alias("first_day"),
         F.date_sub("next_day", 1).alias("last_day"),
         (F.datediff("next_day", "day") - 1).alias("n_days"),
-    ).where(F.col("n_days") > 0)
+    )
+    return between.where(F.col("n_days") > 0)
 
 
 def _differs(name: str) -> Column:

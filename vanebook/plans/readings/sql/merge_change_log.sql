@@ -8,5 +8,6 @@ SELECT * FROM (
                if(s.precipitation IS DISTINCT FROM h.precipitation, 'precipitation', NULL),
                if(s.remark IS DISTINCT FROM h.remark, 'remark', NULL)) END AS changed_columns,
            h.temperature AS old_temperature, s.temperature AS new_temperature, delivery_id
-    FROM final_deliveries s LEFT JOIN reading_history h ON h.station_id = s.station_id AND h.observed_at = s.observed_at)
+    FROM final_deliveries s
+    LEFT JOIN reading_history h ON h.station_id = s.station_id AND h.observed_at = s.observed_at)
 WHERE changed_columns IS DISTINCT FROM ''

@@ -1,7 +1,8 @@
 -- uses: usable_temperatures
 WITH filled AS (
     SELECT g.station_id, g.observed_at,
-           CASE WHEN b.observed_at >= g.observed_at - INTERVAL 24 HOUR AND a.observed_at <= g.observed_at + INTERVAL 24 HOUR
+           CASE WHEN b.observed_at >= g.observed_at - INTERVAL 24 HOUR
+                 AND a.observed_at <= g.observed_at + INTERVAL 24 HOUR
                 THEN round(b.temperature + (a.temperature - b.temperature)
                     * (epoch_us(g.observed_at) - epoch_us(b.observed_at))
                     / (epoch_us(a.observed_at) - epoch_us(b.observed_at)), 6) END AS temperature

@@ -39,7 +39,10 @@ def nest_children(objects: DataFrame, statuses: DataFrame, plans: DataFrame, pag
     are never null, and an object without periods still has its first page.
     """
     numbered = along(
-        all_periods(statuses, plans), ["object_id", "child_table"], ["valid_from", "child_id"], place=running_sum(F.lit(1))
+        all_periods(statuses, plans),
+        keys=["object_id", "child_table"],
+        order=["valid_from", "child_id"],
+        place=running_sum(F.lit(1)),
     )
 
     def records(table: str, key: str, *details: str) -> Column:

@@ -2,7 +2,8 @@
 WITH spread AS (
     SELECT *, TIMESTAMP '2024-06-15' AS as_of,
            unnest(generate_series(
-               date_trunc('month', spell_from), least(spell_to, TIMESTAMP '2024-06-15'), INTERVAL 1 MONTH)) AS month_from
+               date_trunc('month', spell_from), least(spell_to, TIMESTAMP '2024-06-15'), INTERVAL 1 MONTH
+           )) AS month_from
     FROM inactive_spells
 ), measured AS (
     SELECT object_number, month_from, least(month_from + INTERVAL 1 MONTH, as_of) AS month_to,

@@ -7,7 +7,8 @@ WITH paged AS (
 SELECT object_id, coalesce((place + 999) // 1000, 1)::INT AS page_no, object_number,
        (count(*) FILTER (child_table = 'object_statuses'))::INT AS n_statuses,
        (count(*) FILTER (child_table = 'object_plans'))::INT AS n_plans,
-       coalesce(string_agg(child_id::TEXT, ',' ORDER BY place) FILTER (child_table = 'object_statuses'), '') AS status_ids,
+       coalesce(string_agg(child_id::TEXT, ',' ORDER BY place) FILTER (child_table = 'object_statuses'), '')
+           AS status_ids,
        coalesce(string_agg(child_id::TEXT, ',' ORDER BY place) FILTER (child_table = 'object_plans'), '') AS plan_ids
 FROM registry_objects LEFT JOIN paged USING (object_id)
 GROUP BY object_id, page_no, object_number

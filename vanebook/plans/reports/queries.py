@@ -41,4 +41,5 @@ def format_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries' numeric columns as whole numbers in text."""
-    return display.format_numbers(Tables(spark, folder)["station_readings"].drop("observed_at", "received_at", "remark"))
+    readings = Tables(spark, folder)["station_readings"]
+    return display.format_numbers(readings.drop("observed_at", "received_at", "remark"))

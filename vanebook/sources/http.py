@@ -63,9 +63,13 @@ class HttpGet:
         except HTTPError as error:
             response = error
         with response:
-            charset = response.headers.get_content_charset("utf-8-sig")
-            # A ``file:`` URL, such as that of an exported feed, has no status.
-            return Answer(response.status or 200, response.read().decode(charset, errors="replace"))
+            content, charset = response.read(), response.headers.get_content_charset("utf-8-sig")
+        try:
+            body = content.decode(charset, errors="replace")
+        except LookupError:
+            body = content.decode("utf-8-sig", errors="replace")
+        # A ``file:`` URL, such as that of an exported feed, has no status.
+        return Answer(response.status or 200, body)
 
 
 def send(requests: DataFrame, transport: Transport, try_no: int, max_parallel: int) -> DataFrame:
@@ -79,7 +83,7 @@ def send(requests: DataFrame, transport: Transport, try_no: int, max_parallel: i
         started = time.monotonic()
         try:
             status, body = transport(url, try_no)
-        except (OSError, HTTPException, LookupError):
+        except (OSError, HTTPException):
             status, body = NO_ANSWER
         return status, None if status is None else int((time.monotonic() - started) * 1000), body
 

@@ -88,9 +88,7 @@ class StoredTable:
         schema, stored = StructType.fromJson(state["schema"]), self._paths(state)
         wanted = stored if partitions is None else sorted(set(map(str, partitions)))
         paths = [path for partition in wanted for path in stored.get(partition, [])]
-        if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one per day or bucket."""
@@ -189,6 +187,11 @@ class StoredTable:
         return {name: [f"{self.folder.path}/{path}" for path in paths] for name, paths in state["folders"].items()}
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, and so drops from joins and unions."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:012d}.json"
 

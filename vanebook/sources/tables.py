@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from vanebook.sources.store import StoredTable
+from vanebook.sources.files import Folder
+from vanebook.sources.store import StoredTable, no_rows
 
 _ANSWER = "http_status INT, elapsed_ms INT, body STRING"
 _MEASURES = "temperature DOUBLE, humidity INT, wind_speed DOUBLE, precipitation DOUBLE, remark STRING"
@@ -57,7 +59,7 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored = StoredTable(self.spark, f"{self.folder}/{name}")
+        stored = self._stored(name)
         if stored.exists():
             return stored.read().select(columns_of(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -65,6 +67,12 @@ class Tables:
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
+    def initial(self, name: str) -> DataFrame:
+        """The rows that a job's stored table starts with: the folder's table, or none if the folder lacks it."""
+        if Folder(self.spark, self.folder).exists(f"{name}.parquet") or self._stored(name).exists():
+            return self[name]
+        return no_rows(self.spark, StructType.fromDDL(SCHEMAS[name]))
+
     def spread(self, name: str) -> DataFrame:
         """The table for work that costs far more than reading it, such as parsing every response.
 
@@ -85,3 +93,6 @@ class Tables:
         reader = reader.option("maxFileAge", "36500d")
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}")

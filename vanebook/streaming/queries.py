@@ -21,7 +21,7 @@ def incremental_upsert(
     """Fold the bulk responses into the current-state table as they land."""
     tables = Tables(spark, folder)
     bulk = tables.stream("bulk_responses", files_per_batch)
-    return feed.upsert_states(bulk, tables["station_state"], Warehouse(spark, warehouse), every)
+    return feed.upsert_states(bulk, tables.initial("station_state"), Warehouse(spark, warehouse), every)
 
 
 def stream_roster_reconciliation(
@@ -61,7 +61,7 @@ def stream_history_merge(
     """Merge the deliveries into the history as they land, late rows and corrections included."""
     tables = Tables(spark, folder)
     deliveries = tables.stream("station_readings", files_per_batch)
-    return readings.merge_history(deliveries, tables["reading_history"], Warehouse(spark, warehouse), every)
+    return readings.merge_history(deliveries, tables.initial("reading_history"), Warehouse(spark, warehouse), every)
 
 
 def stream_hourly_readings(

@@ -56,7 +56,8 @@ def count_hourly(readings: DataFrame, warehouse: Warehouse, every: str | None =
     counted.declare("delivery_id BIGINT, hour_start TIMESTAMP_NTZ")
 
     def added_up(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-        return stack([stored, deliveries]).groupBy("hour_start").agg(
+        hours = stack([stored, deliveries]).groupBy("hour_start")
+        return hours.agg(
             F.sum("n_deliveries").alias("n_deliveries"),
             F.sum("n_late").alias("n_late"),
             F.min("min_temperature").alias("min_temperature"),
@@ -92,7 +93,8 @@ def track_silences(
     """
     spells = warehouse.table(ACTIVE_SPELLS, by_hash("station_id", buckets))
     spells.declare("station_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ")
-    silences = warehouse.table(SILENCES).declare("station_id BIGINT, silent_from TIMESTAMP_NTZ, silent_to TIMESTAMP_NTZ")
+    silences = warehouse.table(SILENCES)
+    silences.declare("station_id BIGINT, silent_from TIMESTAMP_NTZ, silent_to TIMESTAMP_NTZ")
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         # No silence fits inside one day, so a station's day shrinks to its first and last reading.
