@@ -53,11 +53,11 @@ def test_the_daily_load_rewrites_one_day_and_quarantines_keyless_rows_once(spark
     for _ in range(2):
         queries.daily_load(spark, folder, warehouse.root, date(2024, 1, 14))
     assert rewritten_days(stored, before) == {"2024-01-13"}
-    unplaced = [
+    unplaced = {
         row
         for row in TABLES["station_readings"]
         if row[2] is None or (row[1] is None and row[2].date() == date(2024, 1, 13))
-    ]
+    }
     assert_same_rows(warehouse.table(history.QUARANTINED_READINGS).read(), unplaced)
 
 

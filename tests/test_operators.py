@@ -16,7 +16,7 @@ from vanebook.operators import intervals, ordered
 from vanebook.operators.components import connected_components
 from vanebook.operators.constraints import orphans, repeated_keys
 from vanebook.operators.display import format_dates, format_for_display
-from vanebook.operators.joins import as_of_join
+from vanebook.operators.joins import as_of_join, narrowed_to
 from vanebook.operators.latest import latest_per_key, latest_with_ties
 from vanebook.operators.merge import merge, upsert
 from vanebook.operators.quantiles import exact_percentiles
@@ -78,6 +78,13 @@ def test_as_of_join(spark, either_way, forward):
     assert_same_rows(joined.select("row_id", "event.event_id"), [(n, nearest(key, time)) for key, time, n in rows])
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(2, [1]), (1, [0, 1, 2])])
+def test_keys_are_broadcast_to_narrow_a_table_only_up_to_the_limit(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr("vanebook.operators.joins.MAX_BROADCAST_KEYS", limit)
+    narrowed = narrowed_to(spark.range(3), frame(spark, "id BIGINT", [(1,), (1,)]), ["id"])
+    assert rows_of(narrowed) == [(key,) for key in kept]
+
+
 def test_interval_operators(spark, either_way):
     rng = random.Random(3)
 

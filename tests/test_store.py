@@ -26,14 +26,26 @@ def stored(spark, warehouse):
     return warehouse.table("t", by_day("seen")).create_if_absent(days(spark, (MONDAY, 1), (TUESDAY, 2)))
 
 
-def test_an_update_leaves_the_files_of_other_partitions_alone(spark, stored):
+def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, stored):
     before = stored.paths()
-    stored.update([TUESDAY, WEDNESDAY], lambda rows: rows.union(days(spark, (WEDNESDAY, 3))))
+    assert stored.merge(days(spark, (TUESDAY, 2), (WEDNESDAY, 3)), ["seen"]) == ["2024-01-02", "2024-01-03"]
     assert rows_of(stored.read()) == [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)]
     assert stored.paths()["2024-01-01"] == before["2024-01-01"]
     assert all("day=2024-01-03" in file for file in stored.read([WEDNESDAY]).inputFiles())
 
 
+@pytest.mark.parametrize("n_changes", [0, 3, 300])
+def test_few_changes_and_many_are_merged_alike(spark, warehouse, n_changes):
+    before, changes = dict.fromkeys(range(0, 400, 2), "old"), dict.fromkeys(range(n_changes))
+
+    def rows(values: dict):
+        return frame(spark, "value STRING, key INT", [(value, key) for key, value in values.items()])
+
+    stored = warehouse.table("t", by_hash("key", 2)).create_if_absent(rows(before))
+    stored.merge(rows(changes), ["key"])
+    assert rows_of(stored.read()) == rows_of(rows(before | changes))
+
+
 def test_a_named_partition_without_rows_becomes_empty(spark, stored):
     stored.replace_partitions(days(spark), [MONDAY])
     assert rows_of(stored.read()) == [(TUESDAY, 2)]
@@ -101,9 +113,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_superseded_folders_are_listed_but_not_removed(spark, stored, warehouse):
     first = stored.paths()
-    stored.update([TUESDAY], lambda rows: rows)
+    stored.replace_partitions(stored.read([TUESDAY]))
     second = stored.paths()
-    stored.update([TUESDAY], lambda rows: rows)
+    stored.replace_partitions(stored.read([TUESDAY]))
     assert stored.superseded_paths(keep_versions=3) == []
     assert stored.superseded_paths(keep_versions=2) == first["2024-01-02"]
 

@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from vanebook.operators.ordered import along, following, previous
 
+# The most keys that are ever broadcast: some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later join most of its shuffle: if ``wanted`` is small, drop the rows with other keys in the scan.
+
+    Otherwise all rows stay. ``wanted`` is counted and then read, so it should be cheap or materialized.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi").select(rows.columns)
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key.

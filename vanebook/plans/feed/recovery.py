@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.functions.text import fill_template
+from vanebook.operators.joins import narrowed_to
 from vanebook.operators.merge import stack
 from vanebook.operators.ordered import along, running_sum
 from vanebook.plans.feed.responses import RECORD, STATION, Endpoint, is_sound, validate
@@ -35,7 +36,10 @@ class Answers(Protocol):
 
 @dataclass(frozen=True)
 class LoggedAnswers:
-    """Answers requests for single stations from the log of that endpoint, in the order of logging."""
+    """Answers requests for single stations from the log of that endpoint, in the order of logging.
+
+    No endpoint needs sparing here, so there are no delays and the whole cluster may look up answers at once.
+    """
 
     log: DataFrame
 
@@ -43,7 +47,7 @@ class LoggedAnswers:
         of_request = Window.partitionBy(*REQUEST_KEY)
         # Spark applies this limit before the shuffle too, so a station with endless tries is never gathered.
         within_limit = (
-            self.log.withColumnRenamed("station_id", "requested_id")
+            narrowed_to(self.log.withColumnRenamed("station_id", "requested_id"), requests, REQUEST_KEY)
             .withColumn("try_no", F.row_number().over(of_request.orderBy("response_id")))
             .where(F.col("try_no") <= retry.max_tries)
         )

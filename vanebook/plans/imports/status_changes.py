@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanebook.functions.parsing import is_blank
-from vanebook.operators.joins import as_of_join, without_match
+from vanebook.operators.joins import as_of_join, narrowed_to, without_match
 from vanebook.operators.latest import latest_per_key
 from vanebook.operators.merge import stack
 from vanebook.plans.imports.models import typed
@@ -27,7 +27,7 @@ def status_changes(imports: DataFrame, objects: DataFrame) -> DataFrame:
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The history with the changes it lacks, and every open row closed at its object's next later change."""
-    added = without_match(changes, history, _CHANGE).select(
+    added = without_match(changes, narrowed_to(history, changes, _CHANGE), _CHANGE).select(
         F.lit("imported").alias("row_origin"), F.col("import_id").alias("row_id"), *_CHANGE
     )
     is_open = F.col("valid_to").isNull()

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vanebook.plans import examples
 from vanebook.plans.readings import history, quality, reconciliation, summaries
@@ -67,9 +66,8 @@ def late_rows_catchup(
 ) -> DataFrame:
     """Merge the readings that came late for the last load, and return the history with those marked ``caught_up``."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
-    late = history.catch_up(tables[READINGS], target, loaded_at).select(*KEY, F.lit(True).alias("caught_up"))
-    return stored.read().join(late, KEY, "left").fillna({"caught_up": False})
+    history_table(target).create_if_absent(tables.initial(HISTORY))
+    return history.catch_up(tables[READINGS], target, loaded_at)
 
 
 def feed_history_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def refresh_daily_summary(history: DataFrame, readings: DataFrame, warehouse: Wa
     stored = history.where(on_days("observed_at", days)).drop("humidity", "remark")
     merged = merge(stored, final_versions(readings.select(*stored.columns, "delivery_id")), KEY, action="action")
     touched = summarise_days(merged, F.bool_or(F.col("action") != KEPT).alias("is_touched")).where("is_touched")
-    summary.update(days, lambda figures: merge(figures, touched, ["station_id", "obs_day"]))
+    summary.replace_partitions(merge(summary.read(days), touched, ["station_id", "obs_day"]), days)
     return summary.read()
 
 

@@ -49,17 +49,14 @@ def nest_children(objects: DataFrame, statuses: DataFrame, plans: DataFrame, pag
         record = F.struct(F.col("child_id").alias(key), "object_id", *details, "valid_from", "valid_to").alias("record")
         return F.sort_array(F.collect_list(F.when(F.col("child_table") == table, F.struct("place", record))))["record"]
 
+    # The objects add their first pages here rather than by an outer join, whose busy side Spark could not split.
+    entries = stack([numbered, objects.select("object_id", F.lit(1).alias("place"))])
     page_no = F.expr(f"CAST((place - 1) DIV {page_size} + 1 AS INT)")
-    pages = numbered.groupBy("object_id", page_no.alias("page_no")).agg(
+    pages = entries.groupBy("object_id", page_no.alias("page_no")).agg(
         records("object_statuses", "status_id", "status_code").alias("statuses"),
         records("object_plans", "plan_id").alias("plans"),
     )
-    return objects.join(pages, "object_id", "left").select(
-        "object_id",
-        F.coalesce("page_no", F.lit(1)).alias("page_no"),
-        "object_number",
-        *(F.coalesce(name, F.array()).alias(name) for name in ("statuses", "plans")),
-    )
+    return pages.join(objects, "object_id").select("object_id", "page_no", "object_number", "statuses", "plans")
 
 
 def page_contents(nested: DataFrame) -> DataFrame:

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vanebook.operators.joins import MAX_BROADCAST_KEYS
+from vanebook.operators.merge import merge
 from vanebook.sources.files import Folder, scratch_folder
 
 _VERSIONS = "_versions"
 _UNPARTITIONED = ""
 # Up to this many partitions, one file per task and partition is cheaper than another shuffle.
 _FEW_PARTITIONS = 4
+# From this many stored rows per change, reading them twice is cheaper than shuffling them once.
+_ROWS_PER_RARE_CHANGE = 5
 
 
 class Layout(NamedTuple):
@@ -92,8 +96,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one per day or bucket."""
-        value = F.expr(Layout(*self._current()["layout"]).expression).alias("value")
-        return sorted(row[0] for row in rows.select(value).distinct().selectExpr("CAST(value AS STRING)").collect())
+        return sorted(self._count_by_partition(rows))
 
     def create_if_absent(self, rows: DataFrame) -> "StoredTable":
         if not self.exists():
@@ -114,12 +117,7 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[object] = (), batch: int | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall into; named ``partitions`` without rows become empty."""
-        cleared = set(map(str, partitions))
-
-        def folders(stored, written):
-            return {name: paths for name, paths in stored.items() if name not in cleared} | written
-
-        self._commit(rows, batch, folders, regroup=not 0 < len(cleared) <= _FEW_PARTITIONS)
+        self._commit(rows, batch, _replacing(partitions), regroup=not 0 < len(partitions) <= _FEW_PARTITIONS)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         def folders(stored, written):
@@ -128,15 +126,39 @@ class StoredTable:
         self._commit(rows, batch, folders)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet."""
-        self.append(rows.join(self.read(), list(keys), "left_anti").select(rows.columns) if self.exists() else rows)
-
-    def update(
-        self, partitions: Collection[object], change: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Rewrite the given partitions as ``change`` of their rows; the others are not even read."""
-        if partitions:
-            self.replace_partitions(change(self.read(partitions)), partitions, batch)
+        """Append one row for each key that is not stored yet."""
+        new = rows.dropDuplicates(list(keys))
+        self.append(new.join(self.read(), list(keys), "left_anti").select(rows.columns) if self.exists() else new)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = merge,
+        batch: int | None = None,
+    ) -> list[str]:
+        """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes, keys)``, and return them.
+
+        ``combine`` must leave a key without changes as it is. If the changes are few, the rows of such keys
+        are copied without passing through a shuffle. The changes are read more than once.
+        """
+        counts = self._count_by_partition(changes)
+        touched, n_changes = sorted(counts), sum(counts.values())
+        if not touched:
+            return touched
+        stored = self.read(touched)
+        if n_changes <= MAX_BROADCAST_KEYS and n_changes * _ROWS_PER_RARE_CHANGE <= stored.count():
+            changed = F.broadcast(changes.select(*keys))
+            combined = combine(stored.join(changed, list(keys), "left_semi"), changes, keys)
+            rows = stored.join(changed, list(keys), "left_anti").unionByName(combined)
+            self._commit(rows.select(stored.columns), batch, _replacing(touched), regroup=False)
+        else:
+            self.replace_partitions(combine(stored, changes, keys).select(stored.columns), touched, batch)
+        return touched
+
+    def _count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        value = F.expr(Layout(*self._current()["layout"]).expression).alias("value")
+        return dict(rows.groupBy(value).count().selectExpr("CAST(value AS STRING)", "count").collect())
 
     def _commit(self, rows: DataFrame, batch: int | None, folders: Callable, regroup: bool = True) -> None:
         state = self._current()
@@ -192,6 +214,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _replacing(partitions: Collection[object]) -> Callable[[dict, dict], dict]:
+    cleared = set(map(str, partitions))
+    return lambda stored, written: {name: paths for name, paths in stored.items() if name not in cleared} | written
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:012d}.json"
 

@@ -1,10 +1,12 @@
 """The station feed as a stream of landed responses."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.operators.latest import latest_per_key
-from vanebook.operators.merge import stack
+from vanebook.operators.merge import keep_latest, stack
 from vanebook.plans.feed.attendance import RUN_AND_STATION, count_mentions
 from vanebook.plans.feed.responses import (
     ARRIVAL_ORDER,
@@ -18,7 +20,7 @@ from vanebook.plans.feed.responses import (
 )
 from vanebook.session import cached
 from vanebook.sources.store import Warehouse, by_day, by_hash
-from vanebook.streaming.runner import DEFAULT_BUCKETS, fold_into, run_stream
+from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
 
 LIVE_STATE, QUARANTINE = "live_station_state", "live_quarantined_responses"
 MENTIONS, MISMATCHES = "live_station_mentions", "live_roster_mismatches"
@@ -41,13 +43,10 @@ def upsert_states(
     unplaced = initial_state.withColumns({name: F.lit(None).cast(kind) for name, kind in _NEVER_ARRIVED.items()})
     state = warehouse.table(LIVE_STATE, by_hash("station_id", buckets)).create_if_absent(unplaced)
 
-    def last_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-        return latest_per_key(stack([stored, records]), ["station_id"], ARRIVAL_ORDER)
-
     def handle(checked: DataFrame, batch: int) -> None:
         with cached(checked):
             warehouse.table(QUARANTINE, by_day("run_date")).append(unsound(checked), batch)
-            fold_into(state, items_of(checked), last_records, batch)
+            state.merge(items_of(checked), ["station_id"], partial(keep_latest, order=ARRIVAL_ORDER), batch)
 
     run_stream(without_sound_bodies(validate(bulk, BULK)), warehouse, LIVE_STATE, handle, every)
     return state.read().select(RECORD)
@@ -63,12 +62,13 @@ def reconcile_rosters(roster: DataFrame, bulk: DataFrame, warehouse: Warehouse,
     mismatches = warehouse.table(MISMATCHES, by_run).declare(f"{key}, mismatch STRING, n_mentions BIGINT")
     listed, delivered = F.col("n_listed"), F.col("n_delivered")
 
-    def added_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        together = stack([stored, counts]).groupBy(*RUN_AND_STATION)
+    def added_up(stored: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        together = stack([stored, counts]).groupBy(*keys)
         return together.agg(F.sum(listed).alias("n_listed"), F.sum(delivered).alias("n_delivered"))
 
     def handle(checked: DataFrame, batch: int) -> None:
-        runs = fold_into(mentions, count_mentions(checked).dropna(subset="station_id"), added_up, batch)
+        with cached(count_mentions(checked).dropna(subset="station_id")) as counts:
+            runs = mentions.merge(counts, RUN_AND_STATION, added_up, batch)
         one_sided = mentions.read(runs).where((listed == 0) | (delivered == 0))
         kind = F.when(delivered == 0, "missing").otherwise("unlisted").alias("mismatch")
         found = one_sided.select(*RUN_AND_STATION, kind, (listed + delivered).alias("n_mentions"))

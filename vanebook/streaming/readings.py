@@ -1,18 +1,20 @@
 """Weather readings as a stream of deliveries."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.functions.times import day_of, duration, hour_of
 from vanebook.functions.weather import usable_temperature
-from vanebook.operators.latest import latest_per_key
-from vanebook.operators.merge import stack
+from vanebook.operators.joins import narrowed_to
+from vanebook.operators.merge import keep_latest, stack
 from vanebook.plans.readings.deliveries import KEY, keyed, keyless
 from vanebook.session import cached
 from vanebook.sources.store import Warehouse, by_day, by_hash, by_value
-from vanebook.streaming.runner import DEFAULT_BUCKETS, fold_into, run_stream
+from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
 
 LIVE_HISTORY, QUARANTINE = "live_reading_history", "live_quarantined_readings"
 HOURLY_FIGURES, COUNTED_DELIVERIES = "live_hourly_readings", "live_counted_deliveries"
@@ -35,9 +37,7 @@ def merge_history(
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         warehouse.table(QUARANTINE, by_value("year(received_at)")).append(keyless(deliveries), batch)
-        new = keyed(deliveries).drop("received_at")
-        days = history.partitions_of(new)
-        history.update(days, lambda stored: latest_per_key(stack([stored, new]), KEY, ["delivery_id"]), batch)
+        history.merge(keyed(deliveries), KEY, partial(keep_latest, order=["delivery_id"]), batch)
 
     run_stream(readings, warehouse, LIVE_HISTORY, handle, every)
     return history.read()
@@ -55,8 +55,8 @@ def count_hourly(readings: DataFrame, warehouse: Warehouse, every: str | None =
     counted = warehouse.table(COUNTED_DELIVERIES, by_day("hour_start"))
     counted.declare("delivery_id BIGINT, hour_start TIMESTAMP_NTZ")
 
-    def added_up(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-        hours = stack([stored, deliveries]).groupBy("hour_start")
+    def added_up(stored: DataFrame, deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        hours = stack([stored, deliveries]).groupBy(*keys)
         return hours.agg(
             F.sum("n_deliveries").alias("n_deliveries"),
             F.sum("n_late").alias("n_late"),
@@ -65,10 +65,10 @@ def count_hourly(readings: DataFrame, warehouse: Warehouse, every: str | None =
         )
 
     def handle(deliveries: DataFrame, batch: int) -> None:
-        known = counted.read(counted.partitions_of(deliveries))
+        known = narrowed_to(counted.read(counted.partitions_of(deliveries)), deliveries, ["delivery_id"])
         with cached(deliveries.dropDuplicates(["delivery_id"]).join(known, "delivery_id", "left_anti")) as new:
             # The figures go first: should the batch come again, its deliveries must still look new.
-            figures.update(figures.partitions_of(new), lambda stored: added_up(stored, new), batch)
+            figures.merge(new, ["hour_start"], added_up, batch)
             counted.append(new.select("delivery_id", "hour_start"), batch)
 
     as_figures = keyed(readings).select(
@@ -100,20 +100,21 @@ def track_silences(
         # No silence fits inside one day, so a station's day shrinks to its first and last reading.
         days = deliveries.groupBy("station_id", day_of("observed_at").alias("day"))
         spans = days.agg(F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")).drop("day")
-        if fold_into(spells, spans, lambda stored, new: _joined_spells(stack([stored, new])), batch):
-            silences.replace(_silences_between(spells.read()), batch)
+        with cached(spans):
+            spells.merge(spans, ["station_id"], _joined_spells, batch)
+        silences.replace(_silences_between(spells.read()), batch)
 
     run_stream(keyed(readings).select(KEY), warehouse, SILENCES, handle, every)
     return silences.read()
 
 
-def _joined_spells(spans: DataFrame) -> DataFrame:
+def _joined_spells(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A station has at most two spans per calendar day here, one stored and one new, which bounds the windows."""
-    in_order = Window.partitionBy("station_id").orderBy("first_at")
+    spans, in_order = stack([stored, new]), Window.partitionBy(*keys).orderBy("first_at")
     heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_at") - heard_until > duration(SILENT_AFTER), F.lit(True))
     numbered = spans.withColumn("opens", opens).withColumn("spell_no", F.count_if("opens").over(in_order))
-    joined = numbered.groupBy("station_id", "spell_no")
+    joined = numbered.groupBy(*keys, "spell_no")
     return joined.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).drop("spell_no")
 
 

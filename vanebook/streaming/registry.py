@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.operators.merge import merge
 from vanebook.plans.registry.current import current_and_previous
+from vanebook.session import cached
 from vanebook.sources.store import Warehouse, by_hash
-from vanebook.streaming.runner import DEFAULT_BUCKETS, fold_into, run_stream
+from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
 
 LIVE_STATUSES = "live_object_statuses"
 _SCHEMA = (
@@ -38,7 +38,8 @@ def track_statuses(
             F.col("previous.status_text").alias("previous_status"),
             F.col("previous.valid_to").alias("previous_to"),
         )
-        fold_into(table, rows, lambda stored, changes: merge(stored, changes, ["object_number"]), batch)
+        with cached(rows):
+            table.merge(rows, ["object_number"], batch=batch)
 
     best = current_and_previous(statuses.join(codes, "status_code"))
     run_stream(best, warehouse, LIVE_STATUSES, handle, every, output_mode="update")
