@@ -17,7 +17,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = materialize(edges.where(F.col("node") != F.col("peer")).distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return _both_ways(edges).groupBy("node").agg(F.least(F.min("peer"), "node").alias("component"))
+    centres = edges.select("peer").distinct()
+    return edges.union(centres.select("peer", "peer")).toDF("node", "component")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

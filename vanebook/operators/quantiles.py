@@ -9,15 +9,21 @@ from vanebook.operators.ordered import along, running_sum, total
 
 
 def exact_percentiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int], *extra: Column
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    percents: Mapping[str, int],
+    *extra: Column,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Per key, a column for each of ``percents``, and the ``extra`` aggregates of the histogram.
 
-    The histogram has one row per key and ``value``, which occurs ``weight`` times. Of n non-null
-    values, percentile p is the one at place p * n / 100, rounded up; nothing is averaged.
+    The histogram has one row per key, ``value`` and ``tiebreak``, which stands for ``weight`` occurrences.
+    Of n non-null values, percentile p is the one at place p * n / 100, rounded up; nothing is averaged.
     """
     counted = F.when(F.col(value).isNotNull(), F.col(weight))
-    ranked = along(histogram, keys, [value], _place=running_sum(counted), _count=total(counted))
+    ranked = along(histogram, keys, [value, *tiebreak], _place=running_sum(counted), _count=total(counted))
     picks = [
         F.min(F.when(F.col("_place") * 100 >= F.col("_count") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

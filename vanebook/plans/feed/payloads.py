@@ -28,13 +28,14 @@ def field_profile(records: DataFrame) -> DataFrame:
     Data that is no JSON object counts under the path ``$``, as ``absent`` or ``not_object``.
     """
     payload = F.col("json.value")
-    fields = F.transform_keys(
-        F.transform_values(payload, lambda _, value: json_type(value)), lambda key, _: F.concat(F.lit("$."), key)
-    )
-    no_object = F.create_map(F.lit("$"), F.when(F.col("data").isNull(), "absent").otherwise("not_object"))
+    no_object = F.when(payload.isNull(), F.when(F.col("data").isNull(), "absent").otherwise("not_object"))
     return (
         with_json(records, "json", F.col("data"), "MAP<STRING, VARIANT>")
-        .select("station_id", "run_date", F.explode(F.coalesce(fields, no_object)).alias("field_path", "json_type"))
+        .withColumns({"no_object": no_object, "payload": payload})
+        .select("station_id", "run_date", "no_object", F.explode_outer("payload"))
+        .where(F.col("key").isNotNull() | F.col("no_object").isNotNull())
+        .withColumn("field_path", F.concat_ws(".", F.lit("$"), "key"))
+        .withColumn("json_type", F.coalesce("no_object", json_type(F.col("value"))))
         .groupBy("field_path", "json_type")
         .agg(
             F.count("*").alias("n_records"),

@@ -9,7 +9,7 @@ from vanebook.functions.times import day_of, duration, seconds_between
 from vanebook.functions.weather import is_plausible, usable_temperature
 from vanebook.operators.components import connected_components
 from vanebook.operators.joins import join_summary
-from vanebook.operators.ordered import along, following, previous
+from vanebook.operators.ordered import along, following, previous, total
 from vanebook.operators.quantiles import exact_percentiles
 from vanebook.sources.files import materialize
 
@@ -50,15 +50,14 @@ def temperature_outliers(history: DataFrame) -> DataFrame:
     """
     usable = history.where(is_plausible("temperature")).select("station_id", "observed_at", "temperature")
     histogram = materialize(usable.groupBy("station_id", "temperature").agg(F.count("*").alias("n")))
-    total = F.sum("n").alias("total")
-    medians = exact_percentiles(histogram, STATION, "temperature", "n", {"station_median": 50}, total)
-    medians = medians.where(F.col("total") >= MIN_READINGS_FOR_OUTLIERS)
+    n_readings = F.sum("n").alias("n_readings")
+    medians = exact_percentiles(histogram, STATION, "temperature", "n", {"station_median": 50}, n_readings)
+    medians = medians.where(F.col("n_readings") >= MIN_READINGS_FOR_OUTLIERS).drop("n_readings")
 
     distance = F.abs(F.col("temperature") - F.col("station_median"))
     centred = ["station_id", "station_median"]
-    distances = join_summary(histogram, medians, STATION).groupBy(*centred, distance.alias("distance"))
-    distances = materialize(distances.agg(F.sum("n").alias("n")))
-    levels = exact_percentiles(distances, centred, "distance", "n", {"station_mad": 50})
+    distances = materialize(join_summary(histogram, medians, STATION).withColumn("distance", distance))
+    levels = exact_percentiles(distances, centred, "distance", "n", {"station_mad": 50}, tiebreak=["temperature"])
 
     limit = OUTLIER_MADS * F.greatest("station_mad", F.lit(MIN_MAD))
     return join_summary(usable, levels, STATION).where(distance - limit > _ROUNDING_SLACK)
@@ -84,5 +83,4 @@ def mirrored_station_groups(history: DataFrame) -> DataFrame:
     links = join_summary(days, shared.where(F.col("n_stations") > 1), list(fingerprint))
 
     members = connected_components(links, "station_id", "least").toDF("station_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_summary(members, sizes, ["group_id"]).select("station_id", "group_id", "group_size")
+    return along(members, ["group_id"], STATION, group_size=total(F.lit(1)))
