@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from vanebook.sources.files import Folder
@@ -122,6 +123,17 @@ def stopped_before_publishing(name: str, after: int = 0) -> Iterator[None]:
         yield
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def pass_on_then_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(pass_on_then_die, rows.schema)
+
+
 def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

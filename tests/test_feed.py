@@ -11,6 +11,7 @@ from unittest.mock import patch
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import at, frame, rows_of, stopped_before_publishing, table, write_tables
 from vanebook import external
@@ -130,6 +131,17 @@ def test_live_requests_are_sent_once_per_try_within_the_limit_until_they_succeed
     assert max(sum(start <= moment < end for _, start, end in calls) for _, moment, _ in calls) <= 2
 
 
+def test_requests_survive_the_loss_of_the_task_that_sends_them(spark):
+    def transport(url: str, try_no: int) -> Answer:
+        if url == "3" and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return Answer(200, json.dumps({"station_id": int(url), "data": None, "last_updated": None}))
+
+    missing = frame(spark, "run_date DATE, station_id BIGINT", [(RUN, station) for station in range(20)])
+    fetched = Requester("{station_id}", LiveAnswers(transport), max_parallel=2).fetch(missing)
+    assert rows_of(fetched.select("station_id", "n_tries")) == [(station, 1) for station in range(20)]
+
+
 def test_a_live_sync_logs_what_it_got_so_that_the_run_can_be_replayed(spark, folder, tmp_path, warehouse):
     pages = {"roster": ROSTER_BODY, "bulk-1": json.dumps([record(1, "first page")]), "bulk-2": BULK_BODY}
     for name, body in (pages | {"station-3": json.dumps(record(3, "c"))}).items():

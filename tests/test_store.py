@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, table, write_tables
+from tests.support import failing_once, frame, rows_of, table, write_tables
 from vanebook.external import superseded_folders
 from vanebook.sources.files import Folder, scratch_folder, shared_folder
 from vanebook.sources.store import Warehouse, by_day, by_hash
@@ -69,9 +69,24 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, stored):
 
 
 def test_a_batch_is_stored_once(spark, stored):
-    for batch in (0, 0, 1, 0, 1):
+    for batch in (0, 0, 1, 1):
         stored.append(days(spark, (WEDNESDAY, batch)), batch)
     assert rows_of(stored.read([WEDNESDAY])) == [(WEDNESDAY, 0), (WEDNESDAY, 1)]
+    with pytest.raises(ValueError, match="progress lost"):
+        stored.append(days(spark), batch=0)
+
+
+def test_a_write_fails_rather_than_undo_what_another_job_wrote_since_its_read(spark, stored, warehouse):
+    outdated = stored.read()
+    warehouse.table("t").append(days(spark, (WEDNESDAY, 3)))
+    with pytest.raises(FileExistsError):
+        stored.replace(outdated)
+    assert stored.read().count() == 3
+
+
+def test_a_task_that_dies_halfway_and_runs_again_leaves_no_extra_rows(spark, stored):
+    stored.append(failing_once(days(spark, *((WEDNESDAY, n) for n in range(100)))))
+    assert rows_of(stored.read([WEDNESDAY])) == [(WEDNESDAY, n) for n in range(100)]
 
 
 def test_a_table_keeps_the_layout_that_it_was_created_with(spark, warehouse):

@@ -45,8 +45,9 @@ def test_shuffled_files_a_stop_in_mid_batch_and_files_that_land_later(spark, tmp
 
     # The last file is tiny, so that it is merged as a few changes to a much larger table.
     for streamed in STREAMED:
-        land(tmp_path, streamed, tables[streamed][2::3][1:])
-        land(tmp_path, streamed, tables[streamed][2:3])
+        *most, last = sorted(tables[streamed][2::3], key=lambda row: None not in row)
+        land(tmp_path, streamed, most)
+        land(tmp_path, streamed, [last])
     assert_matches_sql(job(spark, folder, warehouse.root, files_per_batch=1), plain_sql(name), folder)
     assert warehouse.table(stop_at).last_batch() >= 2
     if name in QUARANTINES:

@@ -11,6 +11,8 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from vanebook.catalog import COMMANDS
 from vanebook.functions.times import or_today
 from vanebook.plans.feed.sync import FeedUnavailable
@@ -31,8 +33,18 @@ _HELP = {
     "loaded_at": "when the history was last loaded",
     "score_from": "train on what came before this day, and score the rest",
     "reports": "folder with the .sql files",
+    "name": "the report's file name without .sql",
+    "keys": "columns that identify a row",
+    "update": "columns that a match overwrites",
+    "roster_url": "URL of the list of expected stations, with {page} if it has several pages",
+    "bulk_url": "URL of the stations' records, with {page} if it has several pages",
+    "max_parallel": "most requests to one endpoint at a time",
     "station_url": "URL of the one-station endpoint, with {station_id} in place of the id",
     "every": "keep looking for new files at this interval, such as '5 minutes'",
+    "buckets": "parts into which a new table is split; a batch rewrites those that it touches",
+    "jdbc_url": "JDBC URL of the database",
+    "table": "the database's current-state table",
+    "naming": "language of the database's table and column names",
     "properties_file": "file of name=value lines with the connection's properties",
 }
 
@@ -44,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["last_day"] = options["last_day"] or options["first_day"]
     try:
         result = COMMANDS[command](build_session(master), **options)
-    except (FeedUnavailable, ReportError, ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FeedUnavailable, ReportError, ValueError, FileNotFoundError) as error:
         print(f"{command}: {error}", file=sys.stderr)
         return 1
     if out:
@@ -84,4 +96,6 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option
     if default is parameter.empty or kind in (date, datetime) or name == "warehouse":
         return option | {"required": True}
-    return option | {"default": default}
+    if default is None:
+        return option
+    return option | {"default": default, "help": f"{option['help'] or ''} (default: %(default)s)"}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vanebook.plans.feed.responses import Endpoint, items_of, validate, unsound, without_sound_bodies
+from vanebook.plans.feed.responses import Endpoint, items_of, unsound, validate, without_sound_bodies
 from vanebook.session import run_together
 from vanebook.sources.files import materialize
 from vanebook.sources.store import Warehouse, by_day

@@ -48,7 +48,7 @@ def current_previous_status(statuses: DataFrame, objects: DataFrame, codes: Data
 def current_and_previous(decoded: DataFrame) -> DataFrame:
     """Per object, the open status that started last (``current``) and the closed one that ended last (``previous``).
 
-    Ties go to the status entered last. This is one aggregation, so it also runs on a stream.
+    Ties go to the status entered last. Both come from one aggregation, and can be combined with others by ``max``.
     """
     return decoded.groupBy("object_id").agg(
         _newest(F.col("valid_to").isNull(), "valid_from", "status_text").alias("current"),

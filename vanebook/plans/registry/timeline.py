@@ -111,9 +111,10 @@ def flapping_objects(
             "n_statuses",
         )
     )
-    order = [F.desc("peak_changes"), F.asc("object_number")]
-    # The window comes after the limit, so it sees only the rows of the report.
-    return peaks.orderBy(order).limit(top).select(F.row_number().over(Window.orderBy(order)).alias("rank_no"), "*")
+    standing = F.struct(-F.col("peak_changes"), "object_number", F.struct(*peaks.columns).alias("row"))
+    leaders = peaks.orderBy(F.desc("peak_changes"), "object_number").limit(top)
+    ranked = leaders.agg(F.sort_array(F.collect_list(standing)).alias("leaders")).select(F.posexplode("leaders.row"))
+    return ranked.select((F.col("pos") + 1).alias("rank_no"), "col.*")
 
 
 def status_at_plan_start(plans: DataFrame, statuses: DataFrame, codes: DataFrame) -> DataFrame:

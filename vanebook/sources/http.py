@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-# This is the library's only code that runs on the executors. It travels with the tasks, so they need no installation.
+# This module runs on the executors. It travels with the tasks, so the library need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ANSWER_FIELDS = "http_status INT, elapsed_ms INT, body STRING"

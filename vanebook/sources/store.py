@@ -2,14 +2,14 @@
 
 Spark writes every change into a new folder. A small JSON file, published last, lists the folders
 that make up the table from then on, so a change shows completely or not at all. Nothing is ever
-overwritten or deleted. A table has one writer at a time.
+overwritten or deleted. Of two jobs that change a table at once, the later to finish fails and can be rerun.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,13 @@ from vanebook.sources.files import Folder, scratch_folder
 _VERSIONS = "_versions"
 _UNPARTITIONED = ""
 # Up to this many partitions, one file per task and partition is cheaper than another shuffle.
-_FEW_PARTITIONS = 4
+_FEW_PARTITIONS = 8
 # From this many stored rows per change, reading them twice is cheaper than shuffling them once.
 _ROWS_PER_RARE_CHANGE = 5
 
+# The folders of each partition.
+Folders = dict[str, list[str]]
+
 
 class Layout(NamedTuple):
     """How a table is split into folders: their prefix, and the SQL expression that picks a row's folder."""
@@ -42,54 +45,48 @@ def by_hash(column: str, buckets: int) -> Layout:
     return Layout("bucket", f"pmod(xxhash64({column}), {buckets})")
 
 
-def by_value(column: str) -> Layout:
-    return Layout("part", column)
+def by_value(expression: str) -> Layout:
+    """For a number or a plain word that is never null and takes few values."""
+    return Layout("part", expression)
+
+
+class _Version(NamedTuple):
+    number: int = 0
+    batch: int | None = None
+    layout: Layout | None = None
+    schema: dict | None = None
+    folders: Folders = {}
 
 
 class StoredTable:
     """A table at ``path``. The ``layout`` applies when it is created; afterwards it keeps its own.
 
-    Partitions are named by the text of their value, such as ``"2024-01-15"``. A write may carry a
-    ``batch`` number, which must rise: a number that was stored before is skipped, and that makes
-    repeating a batch after a stop harmless.
+    Partitions are named by the text of their value, such as ``"2024-01-15"``. A write may carry a rising
+    ``batch`` number. It is skipped if that batch was the last stored, so repeating it after a stop is harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._known = {"version": 0, "batch": None, "layout": layout, "schema": None, "folders": {}}
+        self._seen = _Version(layout=layout)
 
     def exists(self) -> bool:
-        return self._current()["version"] > 0
+        return self._newest().number > 0
 
     def last_batch(self) -> int | None:
-        return self._current()["batch"]
+        return self._newest().batch
 
-    def paths(self) -> dict[str, list[str]]:
+    def paths(self) -> Folders:
         """The plain Parquet folders that hold the table now, by partition."""
-        return self._paths(self._current())
-
-    def superseded_paths(self, keep_versions: int = 1) -> list[str]:
-        """The folders that none of the last ``keep_versions`` uses, those of failed writes included."""
-        newest = self._current()["version"]
-        kept = map(self._version, range(newest, max(newest - max(keep_versions, 1), 0), -1))
-        used = {path for state in kept for paths in state["folders"].values() for path in paths}
-        writes_in_use = {path.partition("/")[0] for path in used}
-        unused = []
-        # A write for a later version may be under way, and is left alone.
-        for write in (name for name in self.folder.names() if 0 < _version_of(name) <= newest):
-            if write not in writes_in_use:
-                unused.append(write)
-            else:
-                unused += [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
-        return [f"{self.folder.path}/{path}" for path in unused if path not in used]
+        folders = self._newest().folders
+        return {partition: [f"{self.folder.path}/{name}" for name in names] for partition, names in folders.items()}
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes do not affect the result."""
-        state = self._current()
-        if not state["version"]:
+        stored = self.paths()
+        if not self._seen.number:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        schema, stored = StructType.fromJson(state["schema"]), self._paths(state)
+        schema = StructType.fromJson(self._seen.schema)
         wanted = stored if partitions is None else sorted(set(map(str, partitions)))
         paths = [path for partition in wanted for path in stored.get(partition, [])]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
@@ -98,15 +95,15 @@ class StoredTable:
         """The partitions that ``rows`` fall into: at most one per day or bucket."""
         return sorted(self._count_by_partition(rows))
 
-    def create_if_absent(self, rows: DataFrame) -> "StoredTable":
+    def create_if_absent(self, rows: DataFrame) -> Self:
         if not self.exists():
             self.replace(rows)
         return self
 
-    def declare(self, schema: str) -> "StoredTable":
+    def declare(self, schema: str) -> Self:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self._known | {"version": 1, "schema": StructType.fromDDL(schema).jsonValue()})
+            self._publish(self._seen._replace(number=1, schema=StructType.fromDDL(schema).jsonValue()))
         return self
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -120,10 +117,7 @@ class StoredTable:
         self._commit(rows, batch, _replacing(partitions), regroup=not 0 < len(partitions) <= _FEW_PARTITIONS)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        def folders(stored, written):
-            return stored | {name: stored.get(name, []) + paths for name, paths in written.items()}
-
-        self._commit(rows, batch, folders)
+        self._commit(rows, batch, _appending)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key that is not stored yet."""
@@ -139,8 +133,8 @@ class StoredTable:
     ) -> list[str]:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes, keys)``, and return them.
 
-        ``combine`` must leave a key without changes as it is. If the changes are few, the rows of such keys
-        are copied without passing through a shuffle. The changes are read more than once.
+        A row's key must decide its partition, and ``combine`` must leave a key without changes as it is. If
+        the changes are few, the rows of such keys are copied without a shuffle. The changes are read more than once.
         """
         counts = self._count_by_partition(changes)
         touched, n_changes = sorted(counts), sum(counts.values())
@@ -150,63 +144,76 @@ class StoredTable:
         if n_changes <= MAX_BROADCAST_KEYS and n_changes * _ROWS_PER_RARE_CHANGE <= stored.count():
             changed = F.broadcast(changes.select(*keys))
             combined = combine(stored.join(changed, list(keys), "left_semi"), changes, keys)
-            rows = stored.join(changed, list(keys), "left_anti").unionByName(combined)
+            rows = stored.join(changed, list(keys), "left_anti").unionByName(combined.select(stored.columns))
             self._commit(rows.select(stored.columns), batch, _replacing(touched), regroup=False)
         else:
             self.replace_partitions(combine(stored, changes, keys).select(stored.columns), touched, batch)
         return touched
 
+    def superseded_paths(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the last ``keep_versions`` uses, those of failed writes included."""
+        newest = self._newest().number
+        kept = map(self._version, range(newest, max(newest - max(keep_versions, 1), 0), -1))
+        used = {name for version in kept for names in version.folders.values() for name in names}
+        writes_in_use = {name.partition("/")[0] for name in used}
+        candidates = []
+        # A write for a later version may be under way, and is left alone.
+        for write in (name for name in self.folder.names() if 0 < _version_of(name) <= newest):
+            if write in writes_in_use:
+                candidates += [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
+            else:
+                candidates.append(write)
+        return [f"{self.folder.path}/{name}" for name in candidates if name not in used]
+
     def _count_by_partition(self, rows: DataFrame) -> dict[str, int]:
-        value = F.expr(Layout(*self._current()["layout"]).expression).alias("value")
-        return dict(rows.groupBy(value).count().selectExpr("CAST(value AS STRING)", "count").collect())
-
-    def _commit(self, rows: DataFrame, batch: int | None, folders: Callable, regroup: bool = True) -> None:
-        state = self._current()
-        if batch is not None and state["batch"] is not None and batch <= state["batch"]:
-            return
-        version = state["version"] + 1
-        written = self._write(rows, f"v{version:06d}-{uuid.uuid4().hex[:8]}", state["layout"], regroup)
-        changes = {
-            "version": version,
-            "batch": state["batch"] if batch is None else batch,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders(state["folders"], written),
-        }
-        self._publish(state | changes)
-
-    def _publish(self, state: dict) -> None:
-        self.folder.publish_text(_version_file(state["version"]), json.dumps(state))
-        self._known = state
-
-    def _write(self, rows: DataFrame, target: str, layout: Layout | None, regroup: bool) -> dict[str, list[str]]:
+        layout = self._newest().layout
+        value = F.expr(layout.expression) if layout else F.lit(_UNPARTITIONED)
+        return dict(rows.groupBy(value.alias("value")).count().selectExpr("CAST(value AS STRING)", "count").collect())
+
+    def _commit(
+        self, rows: DataFrame, batch: int | None, arrange: Callable[[Folders, Folders], Folders], regroup: bool = True
+    ) -> None:
+        base = self._seen if self._seen.number else self._newest()
+        if batch is not None and base.batch is not None:
+            if batch == base.batch:
+                return
+            if batch < base.batch:
+                raise ValueError(f"{self.folder.path} is at batch {base.batch}, not {batch}: was its progress lost?")
+        number = base.number + 1
+        written = self._write(rows, f"v{number:06d}-{uuid.uuid4().hex[:8]}", base.layout, regroup)
+        batch = base.batch if batch is None else batch
+        self._publish(_Version(number, batch, base.layout, rows.schema.jsonValue(), arrange(base.folders, written)))
+
+    def _write(self, rows: DataFrame, target: str, layout: Layout | None, regroup: bool) -> Folders:
         path = f"{self.folder.path}/{target}"
         if layout is None:
             rows.write.parquet(path)
             return {_UNPARTITIONED: [target]}
-        column, expression = layout
-        rows = rows.withColumn(column, F.expr(expression))
+        rows = rows.withColumn(layout.name, F.expr(layout.expression))
         # Unlike a repartition, a rebalance splits a large day or bucket over many tasks.
-        (rows.hint("rebalance", column) if regroup else rows).write.partitionBy(column).parquet(path)
-        entries = [name for name in self.folder.names(target) if name.startswith(f"{column}=")]
+        (rows.hint("rebalance", layout.name) if regroup else rows).write.partitionBy(layout.name).parquet(path)
+        entries = [name for name in self.folder.names(target) if name.startswith(f"{layout.name}=")]
         return {name.partition("=")[2]: [f"{target}/{name}"] for name in entries}
 
-    def _current(self) -> dict:
-        """The newest version. Versions have no gaps, so it is found in doubling strides rather than by a listing."""
-        version, stride = self._known["version"], 1
+    def _publish(self, version: _Version) -> None:
+        self.folder.publish_text(_version_file(version.number), json.dumps(version._asdict()))
+        self._seen = version
+
+    def _newest(self) -> _Version:
+        """Version numbers have no gaps, so the newest is found in doubling strides rather than by a listing."""
+        number, stride = self._seen.number, 1
         while stride:
-            if self.folder.exists(_version_file(version + stride)):
-                version, stride = version + stride, stride * 2
+            if self.folder.exists(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        if version != self._known["version"]:
-            self._known = self._version(version)
-        return self._known
+        if number != self._seen.number:
+            self._seen = self._version(number)
+        return self._seen
 
-    def _version(self, number: int) -> dict:
-        return json.loads(self.folder.read_text(_version_file(number)))
-
-    def _paths(self, state: dict) -> dict[str, list[str]]:
-        return {name: [f"{self.folder.path}/{path}" for path in paths] for name, paths in state["folders"].items()}
+    def _version(self, number: int) -> _Version:
+        version = _Version(**json.loads(self.folder.read_text(_version_file(number))))
+        return version._replace(layout=version.layout and Layout(*version.layout))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -214,11 +221,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def _replacing(partitions: Collection[object]) -> Callable[[dict, dict], dict]:
+def _replacing(partitions: Collection[object]) -> Callable[[Folders, Folders], Folders]:
     cleared = set(map(str, partitions))
     return lambda stored, written: {name: paths for name, paths in stored.items() if name not in cleared} | written
 
 
+def _appending(stored: Folders, written: Folders) -> Folders:
+    return stored | {partition: stored.get(partition, []) + names for partition, names in written.items()}
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:012d}.json"
 

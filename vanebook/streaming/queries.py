@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Tables
 from vanebook.streaming import feed, readings, registry
+from vanebook.streaming.runner import DEFAULT_BUCKETS
 
 
 def incremental_upsert(
@@ -17,11 +18,12 @@ def incremental_upsert(
     warehouse: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Fold the bulk responses into the current-state table as they land."""
     tables = Tables(spark, folder)
     bulk = tables.stream("bulk_responses", files_per_batch)
-    return feed.upsert_states(bulk, tables.initial("station_state"), Warehouse(spark, warehouse), every)
+    return feed.upsert_states(bulk, tables.initial("station_state"), Warehouse(spark, warehouse), every, buckets)
 
 
 def stream_roster_reconciliation(
@@ -43,12 +45,13 @@ def stream_current_previous_status(
     warehouse: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep every object's current and previous status up to date as status rows land."""
     tables = Tables(spark, folder)
     statuses = tables.stream("object_statuses", files_per_batch)
     objects, codes = tables.read("registry_objects", "status_codes")
-    return registry.track_statuses(statuses, objects, codes, Warehouse(spark, warehouse), every)
+    return registry.track_statuses(statuses, objects, codes, Warehouse(spark, warehouse), every, buckets)
 
 
 def stream_history_merge(
@@ -82,7 +85,8 @@ def stream_station_silences(
     warehouse: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Track the stations that go more than a day without a reading, withdrawing what late readings disprove."""
     deliveries = Tables(spark, folder).stream("station_readings", files_per_batch)
-    return readings.track_silences(deliveries, Warehouse(spark, warehouse), every)
+    return readings.track_silences(deliveries, Warehouse(spark, warehouse), every, buckets)

@@ -49,37 +49,20 @@ def count_hourly(readings: DataFrame, warehouse: Warehouse, every: str | None =
     The ids already counted are stored by day of observation. A repeat is a copy and falls on the same
     day, so it is recognised after any delay by reading that day alone.
     """
-    figures = warehouse.table(HOURLY_FIGURES, by_value("year(hour_start)")).declare(
+    figures = warehouse.table(HOURLY_FIGURES).declare(
         "hour_start TIMESTAMP_NTZ, n_deliveries BIGINT, n_late BIGINT, min_temperature DOUBLE, max_temperature DOUBLE"
     )
-    counted = warehouse.table(COUNTED_DELIVERIES, by_day("hour_start"))
-    counted.declare("delivery_id BIGINT, hour_start TIMESTAMP_NTZ")
-
-    def added_up(stored: DataFrame, deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
-        hours = stack([stored, deliveries]).groupBy(*keys)
-        return hours.agg(
-            F.sum("n_deliveries").alias("n_deliveries"),
-            F.sum("n_late").alias("n_late"),
-            F.min("min_temperature").alias("min_temperature"),
-            F.max("max_temperature").alias("max_temperature"),
-        )
+    counted = warehouse.table(COUNTED_DELIVERIES, by_day("obs_day")).declare("delivery_id BIGINT, obs_day DATE")
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         known = narrowed_to(counted.read(counted.partitions_of(deliveries)), deliveries, ["delivery_id"])
         with cached(deliveries.dropDuplicates(["delivery_id"]).join(known, "delivery_id", "left_anti")) as new:
             # The figures go first: should the batch come again, its deliveries must still look new.
-            figures.merge(new, ["hour_start"], added_up, batch)
-            counted.append(new.select("delivery_id", "hour_start"), batch)
+            figures.replace(_added_to_figures(figures.read(), new), batch)
+            counted.append(new.select("delivery_id", "obs_day"), batch)
 
-    as_figures = keyed(readings).select(
-        "delivery_id",
-        hour_of("observed_at").alias("hour_start"),
-        F.lit(1).alias("n_deliveries"),
-        (F.col("received_at") - F.col("observed_at") > duration(LATE_AFTER)).cast("int").alias("n_late"),
-        usable_temperature().alias("min_temperature"),
-        usable_temperature().alias("max_temperature"),
-    )
-    run_stream(as_figures, warehouse, HOURLY_FIGURES, handle, every)
+    needed = ["delivery_id", "observed_at", "received_at", "temperature", day_of("observed_at").alias("obs_day")]
+    run_stream(keyed(readings).select(needed), warehouse, HOURLY_FIGURES, handle, every)
     return figures.read()
 
 
@@ -108,6 +91,23 @@ def track_silences(
     return silences.read()
 
 
+def _added_to_figures(figures: DataFrame, deliveries: DataFrame) -> DataFrame:
+    one_each = deliveries.select(
+        hour_of("observed_at").alias("hour_start"),
+        F.lit(1).alias("n_deliveries"),
+        (F.col("received_at") - F.col("observed_at") > duration(LATE_AFTER)).cast("int").alias("n_late"),
+        usable_temperature().alias("min_temperature"),
+        usable_temperature().alias("max_temperature"),
+    )
+    hours = stack([figures, one_each]).groupBy("hour_start")
+    return hours.agg(
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.sum("n_late").alias("n_late"),
+        F.min("min_temperature").alias("min_temperature"),
+        F.max("max_temperature").alias("max_temperature"),
+    )
+
+
 def _joined_spells(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A station has at most two spans per calendar day here, one stored and one new, which bounds the windows."""
     spans, in_order = stack([stored, new]), Window.partitionBy(*keys).orderBy("first_at")

@@ -1,18 +1,23 @@
 """The status history as a stream of newly entered rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vanebook.operators.joins import narrowed_to
+from vanebook.operators.merge import stack
 from vanebook.plans.registry.current import current_and_previous
 from vanebook.session import cached
 from vanebook.sources.store import Warehouse, by_hash
 from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
 
 LIVE_STATUSES = "live_object_statuses"
-_SCHEMA = (
-    "object_number BIGINT, current_status STRING, current_from TIMESTAMP_NTZ, "
-    "previous_status STRING, previous_to TIMESTAMP_NTZ"
-)
+_SCHEMA = """
+    object_number BIGINT,
+    current STRUCT<valid_from: TIMESTAMP_NTZ, status_id: BIGINT, status_text: STRING>,
+    previous STRUCT<valid_to: TIMESTAMP_NTZ, status_id: BIGINT, status_text: STRING>
+"""
 
 
 def track_statuses(
@@ -23,24 +28,27 @@ def track_statuses(
     every: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep every registered object's current and previous status up to date, and return that table.
+    """Keep every registered object's current and previous status up to date, and return them.
 
-    Spark's streaming aggregation holds the two best rows of each object, and passes on only the objects
-    that a batch concerned. A back-dated row simply loses the comparison, or wins it.
+    A batch's best open and best closed row per object are compared with the stored ones by time and id.
+    A back-dated row is therefore nothing special: it wins or loses like any other.
     """
     table = warehouse.table(LIVE_STATUSES, by_hash("object_number", buckets)).declare(_SCHEMA)
 
-    def handle(changed: DataFrame, batch: int) -> None:
-        rows = changed.join(objects, "object_id").select(
-            "object_number",
-            F.col("current.status_text").alias("current_status"),
-            F.col("current.valid_from").alias("current_from"),
-            F.col("previous.status_text").alias("previous_status"),
-            F.col("previous.valid_to").alias("previous_to"),
-        )
-        with cached(rows):
-            table.merge(rows, ["object_number"], batch=batch)
-
-    best = current_and_previous(statuses.join(codes, "status_code"))
-    run_stream(best, warehouse, LIVE_STATUSES, handle, every, output_mode="update")
-    return table.read()
+    def handle(rows: DataFrame, batch: int) -> None:
+        best = current_and_previous(rows.join(codes, "status_code"))
+        with cached(best.join(narrowed_to(objects, rows, ["object_id"]), "object_id")) as changes:
+            table.merge(changes, ["object_number"], _best_of_both, batch)
+
+    run_stream(statuses, warehouse, LIVE_STATUSES, handle, every)
+    return table.read().select(
+        "object_number",
+        F.col("current.status_text").alias("current_status"),
+        F.col("current.valid_from").alias("current_from"),
+        F.col("previous.status_text").alias("previous_status"),
+        F.col("previous.valid_to").alias("previous_to"),
+    )
+
+
+def _best_of_both(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stack([stored, changes]).groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("current", "previous")))

@@ -11,19 +11,20 @@ DEFAULT_BUCKETS = 8
 
 
 def run_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> None:
     """Give each batch and its number to ``handle``, resuming where the last run of that ``name`` stopped.
 
     The run ends when the files that were there at its start are done, unless ``every``, such as
     ``"5 minutes"``, says how often to look for more. After a stop the last batch may come again.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+    def handle_batch(rows: DataFrame, batch: int) -> None:
+        # Lets the stream's own session shrink a small cached batch to a few tasks, and so to a few files.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        handle(rows, batch)
+
+    writer = stream.writeStream.foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", warehouse.path(f"_progress/{name}")).start()
     try:
