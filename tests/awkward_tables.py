@@ -17,6 +17,7 @@ _OBJECTS = [-(2**63), -5, 0, *range(1, 22), 2**63 - 1]
 _UNREGISTERED = [900, 901]
 _STATIONS = [-(2**63), -1, 0, *range(1, 14), 2**63 - 1]
 _BUSY = 7
+_KEPT_ROWS = {"registry_objects": 20, "status_codes": 4, "station_state": 3}
 
 _REGISTRY_EDGES = [
     *("2023-03-31", "2023-06-01", "2023-06-30", "2023-07-01", "2023-12-31", "2024-02-29", "2024-03-10T02:30"),
@@ -40,12 +41,13 @@ _BROKEN_IDS = ['"7"', "7.0", "7e0", "null", "true", str(2**63)]
 _BROKEN_UPDATES = ['"2024-01-15"', '"2024-01-15 10:00:00"', '"2023-02-29T10:00:00"', "20240115", '""', "{}"]
 
 
-def awkward_tables(seed: int) -> dict[str, list[tuple]]:
+def awkward_tables(seed: int, share: float = 1.0) -> dict[str, list[tuple]]:
+    """The rows of every table, shuffled. With a small ``share`` of them, keys and whole groups go missing too."""
     rng = random.Random(seed)
     tables = _registry(rng) | _feed(rng) | _readings(rng)
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return {name: rows[: max(round(len(rows) * share), _KEPT_ROWS.get(name, 0))] for name, rows in tables.items()}
 
 
 def _owner(rng: random.Random, ids: list[int]) -> int:

@@ -17,7 +17,7 @@ from vanebook.functions.arrays import count_up_to
 from vanebook.functions.parsing import is_blank, iso_time, readable_integer, readable_time
 from vanebook.functions.strict_json import json_type, with_json
 from vanebook.functions.text import day_text, fill_template, whole_number_text
-from vanebook.functions.times import hour_of, moment, or_today, seconds_between
+from vanebook.functions.times import hour_of, moment, on_days, or_today, seconds_between
 
 
 def evaluate(spark, function, data_type, values) -> list:
@@ -74,6 +74,12 @@ def test_times_ignore_the_sessions_zone(spark):
     assert tuple(found) == (at("2024-03-10T02:00"), "2024-03-10", 9_000.5)
 
 
+def test_listed_days_may_be_any_that_a_broken_clock_reports(spark):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    cases = dict.fromkeys(map(at, days), True) | {at("2024-01-01"): False}
+    assert_maps(spark, lambda time: on_days(time, days), "TIMESTAMP_NTZ", cases)
+
+
 def test_the_default_day_is_today_in_utc():
     before = datetime.now(UTC).date()
     assert before <= or_today(None) <= datetime.now(UTC).date()

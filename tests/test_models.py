@@ -101,6 +101,12 @@ def test_a_predicted_status_ignores_ends_and_later_rows(spark, sample):
     assert first[-1] == second[-1]
 
 
+def test_a_code_that_was_only_ever_left_or_only_just_entered_stays_in_the_forecast(spark):
+    rows = [(1, 1, 1, at("2020-01-01"), None), (2, 1, 2, at("2023-06-02"), None), (3, 2, 3, at("2024-06-01"), None)]
+    forecast = next_status.forecast_status_mix(table(spark, "object_statuses", rows), examples.AS_OF)
+    assert rows_of(forecast) == [(month, *mix) for month in range(13) for mix in [(1, 0.0), (2, 1.0), (3, 1.0)]]
+
+
 def test_a_forecast_ignores_its_own_day_and_later_ones(spark, sample):
     history, day = Tables(spark, sample)["reading_history"], examples.DAYS_SCORED_FROM
     warming = F.when(F.col("observed_at").cast("date") >= day, 1).otherwise(0)

@@ -55,7 +55,7 @@ def within_days(time: Column, first_day: date, last_day: date) -> Column:
 
 def on_days(time: Column | str, days: Collection[date | str]) -> Column:
     """Whether the time falls on one of the listed days."""
-    return day_of(time).isin([date.fromisoformat(str(day)) for day in days]) if days else F.lit(False)
+    return day_of(time).isin([F.expr(f"DATE '{day}'") for day in days]) if days else F.lit(False)
 
 
 def unexpired(as_of: date | None, end: str = "valid_to") -> Column:

@@ -63,22 +63,23 @@ def forecast_status_mix(statuses: DataFrame, as_of: date) -> DataFrame:
     is_move, code = F.col("to_code").isNotNull(), F.col("status_code")
     start = moves.groupBy(code).agg(F.sum(F.when(is_move, 0.0).otherwise(F.col("n"))).alias("expected_objects"))
     start = materialize(start.select(F.lit(0).alias("months_ahead"), "*"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy(code))
+    # A code that no object has had the chance to leave has only its move to itself, and so stays.
+    share = F.coalesce(F.try_divide("n", F.sum("n").over(Window.partitionBy(code))), F.lit(1.0))
     chances = materialize(moves.where(is_move).select(code, "to_code", share.alias("chance")))
 
     # Each pass moves all months so far one month on, and puts the start back in front of them.
     forecast = start
     for _ in range(_MONTHS):
-        paths = forecast.join(chances, "status_code", "left")
-        moved = paths.groupBy(F.col("months_ahead") + 1, F.coalesce("to_code", code))
-        forecast = start.union(moved.agg(F.sum(F.col("expected_objects") * F.coalesce("chance", F.lit(1.0)))))
+        moved = forecast.join(chances, "status_code").groupBy(F.col("months_ahead") + 1, "to_code")
+        forecast = start.union(moved.agg(F.sum(F.col("expected_objects") * F.col("chance"))))
     return forecast
 
 
 def _monthly_moves(statuses: DataFrame, last_month: date) -> DataFrame:
     """How often an object had ``status_code`` at the start of a month and ``to_code`` at the start of the next.
 
-    The objects of the last month, which has no next, count under a null ``to_code``.
+    The objects of the last month, which has no next, count under a null ``to_code``. Every code has a
+    move to itself, if only with a count of 0, which keeps it in the forecast when nothing leads to it.
     """
     start = F.col("valid_from")
     is_mid_month = (start > month_of(start).cast("timestamp_ntz")).cast("int")
@@ -97,5 +98,5 @@ def _monthly_moves(statuses: DataFrame, last_month: date) -> DataFrame:
     )
     stays = F.struct(F.col("status_code").alias("to_code"), F.col("n_stays").alias("n"))
     leaves = F.struct(F.col("next_code").alias("to_code"), F.lit(1).alias("n"))
-    moves = spans.select("status_code", F.inline(F.array(stays, leaves))).where(F.col("n") > 0)
+    moves = spans.select("status_code", F.inline(F.array(stays, leaves)))
     return moves.groupBy("status_code", "to_code").agg(F.sum("n").alias("n"))
