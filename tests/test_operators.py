@@ -61,6 +61,14 @@ def test_a_key_with_most_rows_is_spread_over_tasks_even_if_its_times_all_tie(spa
     assert max(task.n for task in tasks) < 90_000 / 4
 
 
+def test_thousands_of_slices_give_the_same_answer(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_SLICES_PER_TASK", ordered.MAX_SLICES)
+    rows = spark.range(400_000).selectExpr("sign(id) AS key", "id")
+    with settings(spark, {ordered.SLICE_ROWS_SETTING: "20"}):
+        placed = ordered.along(rows, ["key"], ["id"], place=ordered.running_sum(F.lit(1)))
+        assert rows_of(placed.where("place <> id")) == [(0, 0, 1)]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(spark, either_way, forward):
     rng = random.Random(2)

@@ -176,7 +176,8 @@ def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str], is
         midpoints = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_type, _EXACT_TIMES)
         is_beyond = F.get(midpoints, F.col(_SLICE)) <= F.col("_place")
         rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_beyond, 1).otherwise(0))
-    return rows.drop("_place")
+    # The optimizer expands a join key into its definition, which doubles with every step, but stops at a generator.
+    return rows.drop("_place").withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 def _extreme_before(value: Column, aggregate: Callable, pick: Callable) -> Running:
