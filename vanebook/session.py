@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a busy key from that split.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With the default of 100, a session that runs several jobs in turn keeps compiling the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
