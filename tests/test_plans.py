@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, settings
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, final_plan, settings, write_tables
 from vanebook.catalog import QUERIES
 from vanebook.operators.joins import join_summary
 from vanebook.operators.latest import latest_per_key, latest_with_ties
+from vanebook.plain_sql import plain_sql
+from vanebook.sources.tables import Tables
 
 # Makes a few hundred thousand rows behave like a table too large to broadcast or to sort in one task.
 AS_IF_LARGE = {
@@ -78,3 +81,17 @@ def test_a_body_is_parsed_once(spark, sample, name, n_tables):
 def test_a_merge_shuffles_each_side_once(spark, sample):
     with settings(spark, AS_IF_LARGE):
         assert final_plan(QUERIES["merge_change_log"](spark, sample)).count("Exchange hashpartitioning") == 2
+
+
+def test_tables_landed_in_subfolders_give_the_same_results_and_are_pruned(spark, tmp_path):
+    flat = write_tables(tmp_path / "flat", **awkward_tables(8))
+    tables, landed = Tables(spark, flat), str(tmp_path / "landed")
+    readings = tables["station_readings"].withColumn("day", F.col("observed_at").cast("date"))
+    readings.write.partitionBy("day").parquet(f"{landed}/station_readings.parquet")
+    tables["bulk_responses"].write.partitionBy("run_date").parquet(f"{landed}/bulk_responses.parquet")
+    for name in ("reading_history", "station_state"):
+        tables[name].write.parquet(f"{landed}/{name}.parquet")
+
+    for name in ("daily_load", "readings_of_days", "state_after_bulk", "incremental_upsert", "stream_history_merge"):
+        assert_matches_sql(QUERIES[name](spark, landed), plain_sql(name), flat)
+    assert re.search(r"PartitionFilters: \[[^]]*day", final_plan(QUERIES["readings_of_days"](spark, landed)))

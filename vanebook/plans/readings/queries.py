@@ -25,7 +25,7 @@ def readings_of_days(
     last_day: date = examples.RELOAD_LAST_DAY,
 ) -> DataFrame:
     """The deliveries observed in a range of days: what a reload of those days would read."""
-    return observed_between(Tables(spark, folder)[READINGS], first_day, last_day)
+    return observed_between(Tables(spark, folder).for_days(READINGS, first_day, last_day), first_day, last_day)
 
 
 def daily_load(
@@ -34,7 +34,8 @@ def daily_load(
     """Merge the readings of the day before the run into the stored history, and return the history."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
     stored = history_table(target).create_if_absent(tables.initial(HISTORY))
-    history.load_previous_day(tables[READINGS], target, run_date)
+    day = history.day_to_load(run_date)
+    history.load_days(tables.for_days(READINGS, day, day), target, day)
     return stored.read()
 
 
@@ -49,7 +50,7 @@ def range_reload(
     check_range(first_day, last_day)
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
     stored = history_table(target).create_if_absent(tables.initial(HISTORY))
-    history.load_days(tables[READINGS], target, first_day, last_day)
+    history.load_days(tables.for_days(READINGS, first_day, last_day), target, first_day, last_day)
     return stored.read()
 
 

@@ -27,7 +27,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
     def is_file(self, name: str) -> bool:
-        return self._fs.getFileStatus(self._child(name)).isFile()
+        return self.exists(name) and self._fs.getFileStatus(self._child(name)).isFile()
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file, without any byte order mark."""

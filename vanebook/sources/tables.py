@@ -1,8 +1,10 @@
 """The input tables and their declared schemas. Times carry no zone."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanebook.sources.files import Folder
@@ -51,7 +53,8 @@ def columns_of(table: str) -> list[str]:
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``, either one file or a folder of files.
 
-    A table that a job has stored in the same folder takes precedence, so a warehouse can be queried too.
+    Large tables should be landed in subfolders: responses by ``run_date=...``, and readings by the ``day=...`` of
+    observation. A table that a job has stored in the same folder takes precedence, so a warehouse can be queried too.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,10 +62,17 @@ class Tables:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored = self._stored(name)
-        if stored.exists():
-            return stored.read().select(columns_of(name))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._scan(name).selectExpr(*columns_of(name))
+
+    def for_days(self, name: str, first_day: date, last_day: date) -> DataFrame:
+        """The table, without the subfolders of other days if it has been landed in ``day=...`` subfolders.
+
+        Rows are not filtered. Spark cannot skip Parquet data by a zone-less time, so only folders save the scan.
+        """
+        rows, day = self._scan(name), F.col("day")
+        if "day" in rows.columns:
+            rows = rows.where(day.isNull() | day.between(first_day, last_day))
+        return rows.selectExpr(*columns_of(name))
 
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
@@ -92,7 +102,15 @@ class Tables:
         # Copied files keep old modification times, and must not be skipped for them.
         reader = reader.option("maxFileAge", "36500d")
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        files = f"{name}.parquet"
+        pattern = f"{{{files}}}" if Folder(self.spark, self.folder).is_file(files) else files
+        return reader.parquet(f"{self.folder}/{pattern}").selectExpr(*columns_of(name))
+
+    def _scan(self, name: str) -> DataFrame:
+        stored = self._stored(name)
+        if stored.exists():
+            return stored.read()
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def _stored(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}")
