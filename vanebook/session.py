@@ -1,12 +1,19 @@
 """Session set-up, and the helpers that jobs use to reuse and overlap their work."""
 
+import io
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vanebook.sources.files import Folder, scratch_folder
+
+_LIBRARY_ARCHIVE = "vanebook-modules.zip"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +37,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library where it is not installed. It is sent once per application."""
+    if any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, scratch_folder(spark, "library"))
+    folder.publish(_LIBRARY_ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.address()}/{_LIBRARY_ARCHIVE}")
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, and then restore the session's own."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lineage stays, so lost executors cost only time."""

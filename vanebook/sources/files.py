@@ -16,6 +16,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's full URI, for readers that do not know the session's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._child(name))
 
@@ -38,12 +42,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode("utf-8"))
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
         final = self._child(name)
         draft = self._hadoop_path(final.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
