@@ -73,7 +73,8 @@ def _described(span: Column) -> Column:
         value.rlike(r"^\p{XDigit}++$"),
         value.rlike(r"^(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}$|^\d{3}-\d\d-\d{4}$|::"),
         span["cued"],
-        before.rlike(f"(?i){_HARMLESS_CUES}"),
+        before.rlike(rf"(?i)\b(?:{_HARMLESS_CUES})(?![a-z])"),
+        before.rlike(r"""[=:] ?["']?\z"""),
         before.rlike(r"[\w/.#-]\z|\d\)? \z"),
         after.rlike(r"^(?:\w|[ .,/-]\d)"),
     ]
