@@ -115,7 +115,8 @@ def test_json_is_strict(spark):
     texts = ["", " ", "[1] x", "[1]]", "[1],2", "[1],0] x", "[1,]", "['a']", "[NaN]", "[01]", "[1.]", "[+1]", "{a:1}"]
     texts += ['"a\tb"', '"\\q"', '"\\u12"', "\N{BYTE ORDER MARK}[]", "[]\x0b", "[/**/]", "tru"]
     texts += ['{"a":1,"a":2}', " \n[ ]\r\t", "1e999"]
-    assert_parses_like_python(spark, texts)
+    # The padding makes a refused text long enough for the second parser.
+    assert_parses_like_python(spark, texts + [text + " " * 1_000 for text in texts])
 
 
 @st.composite
@@ -130,4 +131,5 @@ def nearly_json(draw) -> str:
 
 @given(st.lists(nearly_json(), min_size=20, max_size=60))
 def test_damaged_json_is_read_as_python_reads_it(spark, texts):
-    assert_parses_like_python(spark, texts)
+    # The padding makes a refused text long enough for the second parser.
+    assert_parses_like_python(spark, texts + [text + " " * 1_000 for text in texts])

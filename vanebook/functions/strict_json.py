@@ -4,8 +4,13 @@
 from a null. Variants keep those differences, and keep the parsing inside the JVM.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from vanebook.functions.oversized_json import LOWEST_LIMIT, STRING_MARK, parse_texts
+from vanebook.session import ship_library
 
 # What ``schema_of_variant`` answers for a JSON null, string and integer.
 NULL, STRING, INTEGER = "VOID", "STRING", "BIGINT"
@@ -28,7 +33,9 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     The column is a struct of ``is_json``, which says whether the whole text is one strict JSON
     value, and ``value``, which is null unless that value also has the shape asked for. Of a repeated
     key the last value counts; Spark only offers that as a session setting, so this turns it on.
+    No size or depth makes a text invalid: long texts that Spark refuses are parsed once more, in Python.
     """
+    ship_library(rows.sparkSession)
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value and ignores the rest. Parsing the text as the first of two
     # array elements exposes trailing text: the second, a checksum, is found only if nothing is in between.
@@ -36,8 +43,33 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_json = F.try_variant_get(name, "$[1]", "bigint").eqNullSafe(seal)
     parsed = F.struct(F.lit(True).alias("is_json"), F.try_variant_get(name, "$[0]", data_type).alias("value"))
-    refused = F.struct(F.lit(False).alias("is_json"), F.lit(None).cast(data_type).alias("value"))
-    return rows.withColumn(name, sealed).withColumn(name, F.when(is_json, parsed).otherwise(refused))
+    rows = rows.withColumn(name, sealed).withColumn(name, F.when(is_json, parsed))
+
+    shape, second = DataType.fromDDL(data_type.replace("VARIANT", "STRING")), f"_second_{name}"
+
+    @F.arrow_udf(StructType().add("value", shape))
+    def parse_oversized(texts: pa.Array) -> pa.Array:
+        return parse_texts(texts, shape)
+
+    rows = rows.withColumn(second, F.when(F.col(name).isNull() & (F.octet_length(text) > LOWEST_LIMIT), text))
+    # Otherwise Spark would copy the first parse into this call's argument.
+    rows = rows.withColumn(second, parse_oversized.asNondeterministic()(second))
+    value = _with_variants(F.col(second)["value"], shape)
+    second_opinion = F.struct(F.col(second).isNotNull().alias("is_json"), value.alias("value"))
+    return rows.withColumn(name, F.coalesce(name, second_opinion)).drop(second)
+
+
+def _with_variants(value: Column, shape: DataType) -> Column:
+    match shape:
+        case ArrayType():
+            return F.transform(value, lambda item: _with_variants(item, shape.elementType))
+        case MapType():
+            return F.transform_values(value, lambda _, member: _with_variants(member, shape.valueType))
+        case StructType():
+            fields = (_with_variants(value[field.name], field.dataType).alias(field.name) for field in shape)
+            return F.when(value.isNotNull(), F.struct(*fields))
+    string = F.substr(value, F.lit(2)).cast("variant")
+    return F.when(value.startswith(STRING_MARK), string).otherwise(F.parse_json(value))
 
 
 def json_type(value: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vanebook.sources.files import Folder, scratch_folder
 
 _LIBRARY_ARCHIVE = "vanebook-modules.zip"
+_SHIPPING = Lock()
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,15 +41,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this library where it is not installed. It is sent once per application."""
-    if any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "library"))
+            folder.publish(_LIBRARY_ARCHIVE, _zipped_modules())
+            spark.sparkContext.addPyFile(f"{folder.address()}/{_LIBRARY_ARCHIVE}")
+
+
+def _zipped_modules() -> bytes:
     package, content = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.publish(_LIBRARY_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.address()}/{_LIBRARY_ARCHIVE}")
+    return content.getvalue()
 
 
 @contextmanager
