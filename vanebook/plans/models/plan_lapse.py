@@ -13,7 +13,6 @@ from vanebook.sources.files import materialize
 GRACE_DAYS = 30
 # Lengths in days that separate monthly, quarterly, half-yearly, yearly and longer plans.
 _TERM_LIMITS = (60, 135, 270, 540)
-_MAX_COUNTED = 32
 
 
 def score_plans(plans: DataFrame, score_from: date, as_of: date) -> DataFrame:
@@ -66,13 +65,13 @@ def lapse_examples(plans: DataFrame, ended_before: date) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    length, n_earlier = F.datediff("last_day", "first_day"), F.least("n_earlier", F.lit(_MAX_COUNTED))
+    length, n_earlier = F.datediff("last_day", "first_day"), F.col("n_earlier")
     days_without = F.coalesce(F.datediff("first_day", "covered_before") - 1, F.lit(0))
     outlasted = F.coalesce(F.datediff("covered_before", "last_day") >= GRACE_DAYS, F.lit(False))
     return [
         *(length > limit for limit in _TERM_LIMITS),
         n_earlier == 0,
-        F.log1p(n_earlier),
+        F.round(F.log1p(n_earlier), 1),
         days_without > 0,
         days_without >= GRACE_DAYS,
         outlasted,
