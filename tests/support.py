@@ -61,6 +61,11 @@ def rows_of(result: DataFrame | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
+def rows_on_disk(folder: str) -> int:
+    """All rows that were ever written under the folder, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def duck(folder: str | Path):
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()

@@ -1,9 +1,12 @@
 """The streaming jobs give their batch answer whatever the order of files, and wherever they are stopped."""
 
+import json
+from datetime import timedelta
+
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, duck, land, stopped_before_publishing, write_tables
+from tests.support import assert_matches_sql, at, duck, land, rows_on_disk, stopped_before_publishing, write_tables
 from vanebook.plain_sql import plain_sql
 from vanebook.streaming import feed, queries, readings, registry
 
@@ -53,3 +56,19 @@ def test_shuffled_files_a_stop_in_mid_batch_and_files_that_land_later(spark, tmp
     if name in QUARANTINES:
         quarantine, refused = QUARANTINES[name]
         assert warehouse.table(quarantine).read().count() == len(duck(folder).execute(refused).fetchall())
+
+
+@pytest.mark.parametrize(("name", "stored"), [STOPS[0], STOPS[2], STOPS[3], STOPS[6]])
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, warehouse, name, stored):
+    folder = write_tables(tmp_path, registry_objects=[(key, key) for key in range(5_000)], status_codes=[(1, "active")])
+    written = []
+    for number, keys in enumerate([range(5_000), range(0, 4_000, 100)]):
+        time, first_id = at("2024-01-15") + timedelta(hours=number), 10_000 * number
+        body = json.dumps([{"station_id": key, "data": str(number), "last_updated": None} for key in keys])
+        land(tmp_path, "bulk_responses", [(number, time.date(), 200, 1, body)])
+        land(tmp_path, "object_statuses", [(first_id + key, key, 1, time, None) for key in keys])
+        land(tmp_path, "station_readings", [(first_id + key, key, time, time, *[None] * 5) for key in keys])
+        result = getattr(queries, name)(spark, folder, warehouse.root)
+        written.append(rows_on_disk(warehouse.path(stored)))
+    assert written == [5_000, 5_040]
+    assert_matches_sql(result, plain_sql(name), folder)

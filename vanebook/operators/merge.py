@@ -69,8 +69,3 @@ def upsert(
 ) -> DataFrame:
     """The target after applying ``writes`` one by one in ``order``: the last write of a key wins."""
     return merge(target, latest_per_key(writes, keys, order), keys, update, action)
-
-
-def keep_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """An upsert for a target that has the ``order`` columns too, so that sources may be applied in any sequence."""
-    return latest_per_key(stack([target, source]), keys, order)

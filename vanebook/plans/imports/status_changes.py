@@ -1,5 +1,7 @@
 """Status changes merged into the history, closing the open periods that they supersede."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from vanebook.functions.parsing import is_blank
 from vanebook.operators.joins import as_of_join, narrowed_to, without_match
 from vanebook.operators.latest import latest_per_key
 from vanebook.operators.merge import stack
+from vanebook.plans.imports.keys import with_unused_keys
 from vanebook.plans.imports.models import typed
 from vanebook.sources.files import materialize
+from vanebook.sources.layers import LayeredTable
 from vanebook.sources.store import Warehouse
+from vanebook.sources.tables import Tables
 
 MERGED_HISTORY = "merged_status_history"
 _CHANGE = ["object_id", "status_code", "valid_from"]
@@ -25,14 +30,14 @@ def status_changes(imports: DataFrame, objects: DataFrame) -> DataFrame:
     return latest_per_key(readable, ["object_id", "valid_from"], ["import_id"]).join(objects, "object_id", "left_semi")
 
 
-def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history with the changes it lacks, and every open row closed at its object's next later change."""
+def changed_rows(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that the history lacks, and the open rows that end at their object's next later change."""
     added = without_match(changes, narrowed_to(history, changes, _CHANGE), _CHANGE).select(
         F.lit("imported").alias("row_origin"), F.col("import_id").alias("row_id"), *_CHANGE
     )
     is_open = F.col("valid_to").isNull()
     superseded = as_of_join(
-        materialize(stack([history.where(is_open), added])),
+        materialize(stack([history.where(is_open), added.withColumn("is_new", F.lit(True))])),
         changes.drop("status_code"),
         keys=["object_id"],
         time="valid_from",
@@ -41,8 +46,14 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
         name="change",
         forward=True,
     )
-    closed = superseded.withColumn("valid_to", F.col("change.valid_from")).drop("change")
-    return history.where(~is_open).unionByName(closed)
+    affected = superseded.where(F.col("is_new") | F.col("change").isNotNull())
+    return affected.withColumn("valid_to", F.col("change.valid_from")).select(history.columns)
+
+
+def merged_history(warehouse: Warehouse) -> LayeredTable:
+    """A row changes only by being closed, so its closed version is the one that counts."""
+    resolve = partial(latest_per_key, order=["valid_to"])
+    return LayeredTable(warehouse.table(MERGED_HISTORY), ["row_origin", "row_id"], resolve)
 
 
 def merge_status_changes(
@@ -50,13 +61,32 @@ def merge_status_changes(
 ) -> DataFrame:
     """Merge the imports' changes into the stored history, which starts as ``statuses``, and return it.
 
-    Rows are identified by ``row_origin`` (``stored`` or ``imported``) and their id there. Repeating a merge
-    changes nothing.
+    Rows are identified by ``row_origin`` (``stored`` or ``imported``) and their id there. Only the rows that are
+    added or closed are written, and repeating a merge changes nothing.
     """
-    table = warehouse.table(MERGED_HISTORY)
-    initial = statuses.select(
-        F.lit("stored").alias("row_origin"), F.col("status_id").alias("row_id"), *_CHANGE, "valid_to"
-    )
+    history = merged_history(warehouse)
+    history.stored.create_if_absent(_as_history(statuses))
     changes = materialize(status_changes(imports, objects))
-    table.replace(apply_changes(table.read() if table.exists() else initial, changes))
+    history.add(changed_rows(materialize(history.read_keys(changes, ["object_id"])), changes))
+    return history.read()
+
+
+def publish_status_changes(imports: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Make the same changes in the warehouse's own ``object_statuses``, where the reports see them, and return it.
+
+    Added rows get unused status ids.
+    """
+    registry = Tables(warehouse.spark, warehouse.root).registry()
+    changes = materialize(status_changes(imports, registry["registry_objects"]))
+    history = narrowed_to(_as_history(registry["object_statuses"]), changes, ["object_id"])
+    stored_id = F.when(F.col("row_origin") == "stored", F.col("row_id"))
+    records = materialize(changed_rows(history, changes)).withColumns(
+        {"model": F.lit("status"), "record_id": stored_id, "import_id": F.col("row_id")}
+    )
+    table = warehouse.table("object_statuses")
+    table.merge(with_unused_keys(records, registry).withColumnRenamed("record_id", "status_id"), ["status_id"])
     return table.read()
+
+
+def _as_history(statuses: DataFrame) -> DataFrame:
+    return statuses.selectExpr("'stored' AS row_origin", "status_id AS row_id", *_CHANGE, "valid_to")

@@ -33,6 +33,16 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self.exists(name) and self._fs.getFileStatus(self._child(name)).isFile()
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that nothing has yet."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{name} could not become {new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file, without any byte order mark."""
         stream = self._fs.open(self._child(name))

@@ -2,7 +2,8 @@
 
 Spark writes every change into a new folder. A small JSON file, published last, lists the folders
 that make up the table from then on, so a change shows completely or not at all. Nothing is ever
-overwritten or deleted. Of two jobs that change a table at once, the later to finish fails and can be rerun.
+overwritten or deleted. A table must have one writer at a time: a second is usually refused, but plain disks and
+object stores offer no atomic way to be sure.
 """
 
 import json
@@ -84,12 +85,18 @@ class StoredTable:
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions. Later writes do not affect the result."""
         stored = self.paths()
-        if not self._seen.number:
-            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        schema = StructType.fromJson(self._seen.schema)
         wanted = stored if partitions is None else sorted(set(map(str, partitions)))
-        paths = [path for partition in wanted for path in stored.get(partition, [])]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self._scan([path for partition in wanted for path in stored.get(partition, [])])
+
+    def read_layers(self) -> tuple[DataFrame, DataFrame]:
+        """The rows with which each partition began, and those appended since."""
+        stored = self.paths().values()
+        return self._scan([paths[0] for paths in stored]), self._scan([path for paths in stored for path in paths[1:]])
+
+    def changes_since(self, version: int | None) -> tuple[int, list[str]]:
+        """The table's version now, and the partitions written since an earlier one; all of them without one."""
+        now, then = self._newest(), self._version(version).folders if version else {}
+        return now.number, sorted(name for name in now.folders | then if now.folders.get(name) != then.get(name))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one per day or bucket."""
@@ -120,9 +127,27 @@ class StoredTable:
         self._commit(rows, batch, _appending)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one row for each key that is not stored yet."""
+        """Append one row for each key that is not stored yet. A row's key must decide its partition."""
         new = rows.dropDuplicates(list(keys))
-        self.append(new.join(self.read(), list(keys), "left_anti").select(rows.columns) if self.exists() else new)
+        if self.exists():
+            new = new.join(self.read(self.partitions_of(rows)), list(keys), "left_anti").select(rows.columns)
+        self.append(new)
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame], max_folders: int) -> None:
+        """In each partition with more than ``max_folders``, replace the latest ones by one that holds ``fold(rows)``.
+
+        An older folder takes part only once the later ones outweigh it, so a row is rewritten few times.
+        """
+        crowded = {name: folders for name, folders in self._newest().folders.items() if len(folders) > max_folders}
+        kept, folded = {}, []
+        for partition, folders in crowded.items():
+            sizes, n_kept = [self.folder.size(folder) for folder in folders], 0
+            while n_kept < max_folders - 1 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+                n_kept += 1
+            kept[partition] = folders[:n_kept]
+            folded += [f"{self.folder.path}/{folder}" for folder in folders[n_kept:]]
+        if folded:
+            self._commit(fold(self._scan(folded)), None, lambda stored, written: _appending(stored | kept, written))
 
     def merge(
         self,
@@ -165,6 +190,12 @@ class StoredTable:
                 candidates.append(write)
         return [f"{self.folder.path}/{name}" for name in candidates if name not in used]
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not self._seen.number:
+            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
+        schema = StructType.fromJson(self._seen.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
     def _count_by_partition(self, rows: DataFrame) -> dict[str, int]:
         layout = self._newest().layout
         value = F.expr(layout.expression) if layout else F.lit(_UNPARTITIONED)

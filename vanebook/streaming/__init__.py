@@ -1,6 +1,6 @@
 """Jobs that keep stored tables up to date as files land.
 
 No input is ever too late for them, so none uses a watermark. What they must remember lives in
-partitioned stored tables, of which a batch reads and rewrites only the part that it touches.
+stored tables, to which a batch adds a layer of its own size or in which it rewrites only the days that it touches.
 Their results do not depend on the order of the files, the size of the batches, or restarts.
 """

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.operators.merge import keep_latest, stack
+from vanebook.operators.latest import latest_per_key
+from vanebook.operators.merge import stack
 from vanebook.plans.feed.attendance import RUN_AND_STATION, count_mentions
 from vanebook.plans.feed.responses import (
     ARRIVAL_ORDER,
@@ -19,8 +20,9 @@ from vanebook.plans.feed.responses import (
     without_sound_bodies,
 )
 from vanebook.session import cached
-from vanebook.sources.store import Warehouse, by_day, by_hash
-from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
+from vanebook.sources.layers import LayeredTable
+from vanebook.sources.store import Warehouse, by_day
+from vanebook.streaming.runner import run_stream
 
 LIVE_STATE, QUARANTINE = "live_station_state", "live_quarantined_responses"
 MENTIONS, MISMATCHES = "live_station_mentions", "live_roster_mismatches"
@@ -28,12 +30,12 @@ MENTIONS, MISMATCHES = "live_station_mentions", "live_roster_mismatches"
 _NEVER_ARRIVED = {"run_date": "date", "response_id": "bigint", "item_index": "int"}
 
 
+def live_state(warehouse: Warehouse) -> LayeredTable:
+    return LayeredTable(warehouse.table(LIVE_STATE), ["station_id"], partial(latest_per_key, order=ARRIVAL_ORDER))
+
+
 def upsert_states(
-    bulk: DataFrame,
-    initial_state: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    bulk: DataFrame, initial_state: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
     """Fold a stream of bulk responses into the current-state table, and return that table.
 
@@ -41,12 +43,13 @@ def upsert_states(
     overwrite one that arrived after it. Unsound responses are quarantined.
     """
     unplaced = initial_state.withColumns({name: F.lit(None).cast(kind) for name, kind in _NEVER_ARRIVED.items()})
-    state = warehouse.table(LIVE_STATE, by_hash("station_id", buckets)).create_if_absent(unplaced)
+    state = live_state(warehouse)
+    state.stored.create_if_absent(unplaced)
 
     def handle(checked: DataFrame, batch: int) -> None:
         with cached(checked):
             warehouse.table(QUARANTINE, by_day("run_date")).append(unsound(checked), batch)
-            state.merge(items_of(checked), ["station_id"], partial(keep_latest, order=ARRIVAL_ORDER), batch)
+            state.add(items_of(checked), batch)
 
     run_stream(without_sound_bodies(validate(bulk, BULK)), warehouse, LIVE_STATE, handle, every)
     return state.read().select(RECORD)

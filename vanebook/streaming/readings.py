@@ -1,29 +1,35 @@
 """Weather readings as a stream of deliveries."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.functions.times import day_of, duration, hour_of
 from vanebook.functions.weather import usable_temperature
 from vanebook.operators.joins import narrowed_to
-from vanebook.operators.merge import keep_latest, stack
+from vanebook.operators.latest import latest_per_key
+from vanebook.operators.merge import stack
 from vanebook.plans.readings.deliveries import KEY, keyed, keyless
 from vanebook.session import cached
-from vanebook.sources.store import Warehouse, by_day, by_hash, by_value
-from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
+from vanebook.sources.layers import LayeredTable
+from vanebook.sources.store import Warehouse, by_day, by_value
+from vanebook.streaming.runner import run_stream
 
 LIVE_HISTORY, QUARANTINE = "live_reading_history", "live_quarantined_readings"
 HOURLY_FIGURES, COUNTED_DELIVERIES = "live_hourly_readings", "live_counted_deliveries"
-SILENCES, ACTIVE_SPELLS = "live_station_silences", "live_station_activity"
+SILENCES = "live_station_silences"
 
 LATE_AFTER = timedelta(hours=1)
 SILENT_AFTER = timedelta(hours=24)
 
 
+def live_history(warehouse: Warehouse) -> LayeredTable:
+    stored = warehouse.table(LIVE_HISTORY, by_day("observed_at"))
+    return LayeredTable(stored, KEY, partial(latest_per_key, order=["delivery_id"]))
+
+
 def merge_history(
     readings: DataFrame, initial_history: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
@@ -33,11 +39,12 @@ def merge_history(
     correction. Deliveries without a station or a time are quarantined.
     """
     undelivered = initial_history.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    history = warehouse.table(LIVE_HISTORY, by_day("observed_at")).create_if_absent(undelivered)
+    history = live_history(warehouse)
+    history.stored.create_if_absent(undelivered)
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         warehouse.table(QUARANTINE, by_value("year(received_at)")).append(keyless(deliveries), batch)
-        history.merge(keyed(deliveries), KEY, partial(keep_latest, order=["delivery_id"]), batch)
+        history.add(keyed(deliveries), batch)
 
     run_stream(readings, warehouse, LIVE_HISTORY, handle, every)
     return history.read()
@@ -66,29 +73,39 @@ def count_hourly(readings: DataFrame, warehouse: Warehouse, every: str | None =
     return figures.read()
 
 
-def track_silences(
-    readings: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def track_silences(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep the list of times when a station went more than 24 hours without a reading, and return it.
 
-    A silence with no ``silent_to`` still lasts at the latest time that any station has reported. Only the
-    spells between silences are remembered, since a late reading can join spells but never split one.
+    A station's row holds its first time and its silences, the last of which is open. That is all there is to
+    remember, since a late reading can only split or end a silence. A batch writes the rows of its own stations.
     """
-    spells = warehouse.table(ACTIVE_SPELLS, by_hash("station_id", buckets))
-    spells.declare("station_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ")
-    silences = warehouse.table(SILENCES)
-    silences.declare("station_id BIGINT, silent_from TIMESTAMP_NTZ, silent_to TIMESTAMP_NTZ")
+    stations = _silences_by_station(warehouse)
+    stations.stored.declare(
+        "station_id BIGINT, batch BIGINT, first_at TIMESTAMP_NTZ, "
+        "silences ARRAY<STRUCT<silent_from: TIMESTAMP_NTZ, silent_to: TIMESTAMP_NTZ>>"
+    )
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         # No silence fits inside one day, so a station's day shrinks to its first and last reading.
         days = deliveries.groupBy("station_id", day_of("observed_at").alias("day"))
         spans = days.agg(F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")).drop("day")
         with cached(spans):
-            spells.merge(spans, ["station_id"], _joined_spells, batch)
-        silences.replace(_silences_between(spells.read()), batch)
+            spells = _joined_spells(stack([_spells_between_silences(stations.read_keys(spans)), spans]))
+            stations.add(_silences_between_spells(spells).withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
     run_stream(keyed(readings).select(KEY), warehouse, SILENCES, handle, every)
-    return silences.read()
+    return live_silences(warehouse)
+
+
+def live_silences(warehouse: Warehouse) -> DataFrame:
+    """The stored silences. One with no ``silent_to`` still lasts at the latest time that any station has reported."""
+    pauses = _silences_by_station(warehouse).read().select("station_id", F.inline("silences"))
+    latest = pauses.agg(F.max("silent_from")).scalar()
+    return pauses.where(F.coalesce("silent_to", latest) - F.col("silent_from") > duration(SILENT_AFTER))
+
+
+def _silences_by_station(warehouse: Warehouse) -> LayeredTable:
+    return LayeredTable(warehouse.table(SILENCES), ["station_id"], partial(latest_per_key, order=["batch"]))
 
 
 def _added_to_figures(figures: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -108,18 +125,26 @@ def _added_to_figures(figures: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _joined_spells(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _spells_between_silences(stations: DataFrame) -> DataFrame:
+    def spell(silence: Column, at: Column) -> Column:
+        resumed = F.coalesce(F.get("silences", at - 1)["silent_to"], "first_at")
+        return F.struct(resumed.alias("first_at"), silence["silent_from"].alias("last_at"))
+
+    return stations.select("station_id", F.inline(F.transform("silences", spell)))
+
+
+def _joined_spells(spans: DataFrame) -> DataFrame:
     """A station has at most two spans per calendar day here, one stored and one new, which bounds the windows."""
-    spans, in_order = stack([stored, new]), Window.partitionBy(*keys).orderBy("first_at")
+    in_order = Window.partitionBy("station_id").orderBy("first_at")
     heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_at") - heard_until > duration(SILENT_AFTER), F.lit(True))
     numbered = spans.withColumn("opens", opens).withColumn("spell_no", F.count_if("opens").over(in_order))
-    joined = numbered.groupBy(*keys, "spell_no")
+    joined = numbered.groupBy("station_id", "spell_no")
     return joined.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).drop("spell_no")
 
 
-def _silences_between(spells: DataFrame) -> DataFrame:
-    latest = spells.agg(F.max("last_at")).scalar()
+def _silences_between_spells(spells: DataFrame) -> DataFrame:
     resumed = F.lead("first_at").over(Window.partitionBy("station_id").orderBy("first_at"))
-    pauses = spells.select("station_id", F.col("last_at").alias("silent_from"), resumed.alias("silent_to"))
-    return pauses.where(F.coalesce("silent_to", latest) - F.col("silent_from") > duration(SILENT_AFTER))
+    pauses = spells.withColumn("silence", F.struct(F.col("last_at").alias("silent_from"), resumed.alias("silent_to")))
+    silences = F.sort_array(F.collect_list("silence")).alias("silences")
+    return pauses.groupBy("station_id").agg(F.min("first_at").alias("first_at"), silences)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanebook.operators.joins import narrowed_to
-from vanebook.operators.merge import stack
 from vanebook.plans.registry.current import current_and_previous
-from vanebook.session import cached
-from vanebook.sources.store import Warehouse, by_hash
-from vanebook.streaming.runner import DEFAULT_BUCKETS, run_stream
+from vanebook.sources.layers import LayeredTable
+from vanebook.sources.store import Warehouse
+from vanebook.streaming.runner import run_stream
 
 LIVE_STATUSES = "live_object_statuses"
 _SCHEMA = """
@@ -20,25 +19,24 @@ _SCHEMA = """
 """
 
 
+def live_statuses(warehouse: Warehouse) -> LayeredTable:
+    return LayeredTable(warehouse.table(LIVE_STATUSES), ["object_number"], _best_of_all)
+
+
 def track_statuses(
-    statuses: DataFrame,
-    objects: DataFrame,
-    codes: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    statuses: DataFrame, objects: DataFrame, codes: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
     """Keep every registered object's current and previous status up to date, and return them.
 
     A batch's best open and best closed row per object are compared with the stored ones by time and id.
     A back-dated row is therefore nothing special: it wins or loses like any other.
     """
-    table = warehouse.table(LIVE_STATUSES, by_hash("object_number", buckets)).declare(_SCHEMA)
+    table = live_statuses(warehouse)
+    table.stored.declare(_SCHEMA)
 
     def handle(rows: DataFrame, batch: int) -> None:
         best = current_and_previous(rows.join(codes, "status_code"))
-        with cached(best.join(narrowed_to(objects, rows, ["object_id"]), "object_id")) as changes:
-            table.merge(changes, ["object_number"], _best_of_both, batch)
+        table.add(best.join(narrowed_to(objects, rows, ["object_id"]), "object_id"), batch)
 
     run_stream(statuses, warehouse, LIVE_STATUSES, handle, every)
     return table.read().select(
@@ -50,5 +48,5 @@ def track_statuses(
     )
 
 
-def _best_of_both(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stack([stored, changes]).groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("current", "previous")))
+def _best_of_all(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return versions.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("current", "previous")))

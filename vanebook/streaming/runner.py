@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 
 from vanebook.sources.store import Warehouse
 
-# Tables with one row per station or object are split into this many buckets unless told otherwise.
-DEFAULT_BUCKETS = 8
-
 
 def run_stream(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], every: str | None
