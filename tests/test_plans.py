@@ -10,7 +10,8 @@ from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, final_plan, settings, write_tables
 from vanebook.catalog import QUERIES
 from vanebook.operators.joins import join_summary
-from vanebook.operators.latest import latest_per_key, latest_with_ties
+from vanebook.operators.latest import joined_to_maximum, latest_per_key, latest_with_ties
+from vanebook.operators.ordered import OrderedRows, previous, running_sum
 from vanebook.plain_sql import plain_sql
 from vanebook.sources.tables import Tables
 
@@ -53,6 +54,32 @@ def test_very_many_ties_for_the_latest_row_are_split(half_one_key):
     assert largest_task(latest_with_ties(tied, ["key"], "time")) < N_ROWS / 10
 
 
+def test_ordinary_keys_drop_their_older_rows_before_one_shuffle_of_one_scan(spark, sample):
+    plan = final_plan(QUERIES["latest_plans"](spark, sample))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*rank.*Partial", plan)
+
+
+def test_keys_with_mass_ties_and_ordinary_ones_together_give_the_rows_of_the_join(half_one_key):
+    rows = half_one_key.withColumns({"key": F.col("key") % 1_000, "time": F.col("value") % 2 == 0})
+    found, expected = (latest(rows, ["key"], "time") for latest in (latest_with_ties, joined_to_maximum))
+    assert "Union" in final_plan(found.limit(1)) and sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_sliced_windows_read_their_source_twice_however_many_steps_follow(spark, half_one_key):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ordered = OrderedRows.of(half_one_key.mapInArrow(counted, half_one_key.schema), ["key"], ["value"])
+    rows = ordered.add(place=running_sum(F.lit(1))).add(before=previous(F.col("place"))).rows()
+    assert rows.where("place - before = 1").count() == N_ROWS / 2 - 1
+    assert n_read.value == 2 * N_ROWS
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle_too(half_one_key):
     plan = final_plan(latest_per_key(half_one_key, ["key"], ["value"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
@@ -75,7 +102,7 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(spark, sample):
 
 @pytest.mark.parametrize(("name", "n_tables"), [("last_records", 1), ("misshapen_responses", 2)])
 def test_a_body_is_parsed_once(spark, sample, name, n_tables):
-    assert final_plan(QUERIES[name](spark, sample)).count("parseJson") == n_tables
+    assert final_plan(QUERIES[name](spark, sample)).count("parseJson(concat(") == n_tables
 
 
 def test_a_merge_shuffles_each_side_once(spark, sample):

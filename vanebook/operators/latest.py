@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# These choose between two plans that give the same rows.
+_MASS_TIES, _SAMPLED_SHARE, _MAX_JOINED_KEYS = 50_000, 0.001, 1_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the ``order`` columns, in which null is lowest."""
@@ -18,9 +21,34 @@ def max_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max(column).alias(column))
 
 
+def joined_to_maximum(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Every row with a whole key that has its key's greatest non-null ``column``, by a join that Spark can split."""
+    return rows.join(max_per_key(rows, keys, column), [*keys, column], "left_semi").select(rows.columns)
+
+
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Every row that has its key's greatest non-null ``column``.
+    """The rows of :func:`joined_to_maximum`, with each task dropping its own losers before a single shuffle.
 
-    A join rather than a rank, because Spark can split a join in which very many rows tie.
+    A rank would gather all ties of a key in one task, so the keys with very many tied rows take the join instead.
     """
-    return rows.join(max_per_key(rows, keys, column), [*keys, column], "left_semi").select(rows.columns)
+
+    def ranked(part: DataFrame) -> DataFrame:
+        place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(column)))
+        return part.dropna(subset=[*keys, column]).withColumn("_place", place).where("_place = 1").drop("_place")
+
+    if not (crowded := _keys_with_mass_ties(rows, keys, column)):
+        return ranked(rows)
+    is_crowded = F.xxhash64(*keys).isin(crowded)
+    return ranked(rows.where(~is_crowded)).union(joined_to_maximum(rows.where(is_crowded), keys, column))
+
+
+def _keys_with_mass_ties(rows: DataFrame, keys: Sequence[str], column: str) -> list[int]:
+    """Their hashes, from a sample. A table that is smaller than one skewed partition is not even sampled."""
+    spark = rows.sparkSession
+    limit = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit):
+        return []
+    ties = rows.select(*keys, column).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys, column).count()
+    crowded = ties.where(F.col("count") >= _MASS_TIES * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(_MAX_JOINED_KEYS)
+    return [key_hash for (key_hash,) in crowded.select(F.xxhash64(*keys)).collect()]

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vanebook.session import cached
+from vanebook.sources.files import scratch_folder
+
 SLICE_ROWS_SETTING = "spark.vanebook.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the table.
@@ -92,26 +95,26 @@ class OrderedRows:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _is_large: Column | None = None
+    _is_sliced: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
         """Order ``rows`` ascending by ``order``, which must tell a key's rows apart.
 
-        The rows are read more than once, so costly ones should be materialized first.
+        The rows are read twice, once for the sample, so costly ones should be materialized first.
         """
         cuts = _cut_points(rows, keys, order)
         if not cuts:
             return cls(rows, keys, order)
         is_large = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))
-        return cls(_with_slice(rows, [*keys, *order], [cut.place for cut in cuts], is_large), keys, order, is_large)
+        sliced = _with_slice(rows, [*keys, *order], [cut.place for cut in cuts], is_large)
+        return cls(_large_keys_apart(sliced), keys, order, True)
 
     def add(self, **columns: Running) -> "OrderedRows":
         rows = self._rows.withColumns({name: running.value for name, running in columns.items()})
-        is_sliced = self._is_large is not None
-        window = Window.partitionBy([*self._keys, _SLICE] if is_sliced else [*self._keys]).orderBy(*self._order)
+        window = Window.partitionBy([*self._keys, _SLICE] if self._is_sliced else [*self._keys]).orderBy(*self._order)
         result = rows.withColumns({name: running.over_rows(name, window) for name, running in columns.items()})
-        return replace(self, _rows=self._carry_across_slices(rows, result, columns) if is_sliced else result)
+        return replace(self, _rows=self._carry_across_slices(rows, result, columns) if self._is_sliced else result)
 
     def derive(self, **columns: Column) -> "OrderedRows":
         """Add plain columns; those of the key and the order must stay as they are."""
@@ -127,7 +130,7 @@ class OrderedRows:
         group = F.struct(*self._keys, _SLICE)
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carried = (
-            values.where(self._is_large)
+            values.where(F.col(_SLICE).isNotNull())
             .groupBy(_SLICE, *self._keys)
             .agg(*(running.summary(name, F.struct(*self._order)).alias(name) for name, running in columns.items()))
             .withColumns({name: running.over_slices(name, slices) for name, running in columns.items()})
@@ -146,20 +149,19 @@ def along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns:
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """Evenly spaced places, in order and as JSON, within the keys that fill more than a slice."""
     settings = rows.sparkSession.conf
-    n_rows = rows.count()
-    n_slices = min(
-        n_rows // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))),
-        _SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")),
-        MAX_SLICES,
-    )
-    if n_slices < _MIN_SLICES:
-        return []
-
-    place = F.struct(*keys, *order)
-    sample = rows.select(*keys, *order).sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
-    evenly_spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
-    places = sample.agg(evenly_spaced.alias("places")).select(F.inline("places"))
-    cuts = places.select(F.xxhash64(*keys).alias("key_hash"), F.to_json(place, _EXACT_TIMES).alias("place")).collect()
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    most_slices = min(_SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    share, place = min(1.0, _SAMPLES_PER_SLICE / slice_rows), F.struct(*keys, *order)
+    # One scan serves both to estimate the table's size and, thinned out to fit that, to find the places.
+    with cached(rows.select(*keys, *order).sample(share, seed=0)) as drawn:
+        n_drawn = drawn.count()
+        n_slices = min(int(n_drawn / share) // slice_rows, most_slices)
+        if n_slices < _MIN_SLICES:
+            return []
+        sample = drawn.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_drawn), seed=1)
+        spaced = F.filter(F.sort_array(F.collect_list(place)), lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0)
+        places = sample.agg(spaced.alias("places")).select(F.inline("places"))
+        cuts = places.select(F.xxhash64(*keys), F.to_json(place, _EXACT_TIMES)).toDF("key_hash", "place").collect()
     cuts_of_key = Counter(cut.key_hash for cut in cuts)
     return [cut for cut in cuts if cuts_of_key[cut.key_hash] > 1]
 
@@ -176,8 +178,14 @@ def _with_slice(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str], is
         midpoints = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_type, _EXACT_TIMES)
         is_beyond = F.get(midpoints, F.col(_SLICE)) <= F.col("_place")
         rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_beyond, 1).otherwise(0))
-    # The optimizer expands a join key into its definition, which doubles with every step, but stops at a generator.
-    return rows.drop("_place").withColumn(_SLICE, F.explode(F.array(_SLICE)))
+    return rows.drop("_place")
+
+
+def _large_keys_apart(sliced: DataFrame) -> DataFrame:
+    """Store the rows once, with the large keys in files of their own, so that their summaries skip all others."""
+    path = f"{scratch_folder(sliced.sparkSession, 'slices')}/rows"
+    sliced.withColumn("_is_large", F.col(_SLICE).isNotNull()).write.partitionBy("_is_large").parquet(path)
+    return sliced.sparkSession.read.schema(sliced.schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def _extreme_before(value: Column, aggregate: Callable, pick: Callable) -> Running:

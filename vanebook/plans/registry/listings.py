@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vanebook.functions.times import day_of, in_force, or_today, unexpired
 from vanebook.operators.joins import without_match
-from vanebook.operators.latest import latest_per_key, latest_with_ties, max_per_key
+from vanebook.operators.latest import joined_to_maximum, latest_per_key, latest_with_ties, max_per_key
 from vanebook.operators.ordered import along, running_sum, total
 from vanebook.plans.examples import AS_OF
 from vanebook.plans.registry.current import INACTIVE
@@ -91,7 +91,7 @@ def latest_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_status_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The status rows that have their object's latest start, whatever their code."""
-    return latest_with_ties(Tables(spark, folder)[STATUSES], OBJECT, "valid_from")
+    return joined_to_maximum(Tables(spark, folder)[STATUSES], OBJECT, "valid_from")
 
 
 def latest_plans(spark: SparkSession, folder: str) -> DataFrame:
