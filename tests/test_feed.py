@@ -13,12 +13,15 @@ from urllib.error import HTTPError
 import pytest
 from pyspark import TaskContext
 
-from tests.support import at, frame, rows_of, stopped_before_publishing, table, write_tables
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, at, frame, land, rows_of, stopped_before_publishing, table, write_tables
 from vanebook import external
-from vanebook.plans.feed import queries, sync
+from vanebook.plain_sql import plain_sql
+from vanebook.plans.feed import follow_up, queries, sync
 from vanebook.plans.feed.ingest import ingest
+from vanebook.plans.feed.pages import FeedUnavailable, Pages, download
 from vanebook.plans.feed.recovery import LiveAnswers, Requester
-from vanebook.plans.feed.responses import BULK
+from vanebook.plans.feed.responses import BULK, items_of, unsound
 from vanebook.sources import http
 from vanebook.sources.http import Answer, HttpGet, Retry
 
@@ -144,7 +147,7 @@ def test_requests_survive_the_loss_of_the_task_that_sends_them(spark):
 
 def test_a_live_sync_logs_what_it_got_so_that_the_run_can_be_replayed(spark, folder, tmp_path, warehouse):
     pages = {"roster": ROSTER_BODY, "bulk-1": json.dumps([record(1, "first page")]), "bulk-2": BULK_BODY}
-    for name, body in (pages | {"station-3": json.dumps(record(3, "c"))}).items():
+    for name, body in (pages | {"bulk-3": "[]", "station-3": json.dumps(record(3, "c"))}).items():
         (tmp_path / name).write_text(body)
     urls = [f"{tmp_path.as_uri()}/{name}" for name in ("roster", "bulk-{page}", "station-{station_id}")]
 
@@ -165,8 +168,95 @@ def test_an_error_status_is_an_answer_and_the_declared_charset_is_used():
 
 def test_a_live_sync_fails_aloud_if_the_bulk_feed_never_answers(spark, folder, tmp_path, warehouse):
     urls = [f"{tmp_path.as_uri()}/absent"] * 3
-    with pytest.raises(sync.FeedUnavailable):
+    with pytest.raises(FeedUnavailable):
         external.live_station_sync(spark, *urls, warehouse.root, folder, RUN, max_parallel=1, retries=0)
     quarantined = warehouse.table(sync.QUARANTINE).read().select("endpoint", "reason")
     assert rows_of(quarantined) == [("bulk", "no_answer"), ("roster", "no_answer")]
     assert not warehouse.table(sync.STATE).exists()
+
+
+def test_bodies_beyond_the_limits_of_sparks_parser_are_judged_like_any_other(spark, tmp_path):
+    def body(data: str = "x", extra: str = '"extra":1') -> str:
+        return f"[{json.dumps(record(1, data))[:-1]},{extra}}}]"
+
+    long_number = '"extra":' + "9" * 1_001
+    nested = ['"extra":' + "[" * depth + "]" * depth for depth in (998, 100_000)]
+    sound = [body("ž" * 9 + "a" * 21_000_000), *(body(extra=extra) for extra in (long_number, *nested))]
+    sound.append(body(extra=f'"{"n" * 50_001}":1'))
+    faulty = {
+        body(extra=long_number) + "x": "not_json",
+        body(extra=nested[1].replace("[]", "[,]")): "not_json",
+        "[" * 100_000: "not_json",
+        body(extra=long_number)[1:-1]: "wrong_shape",
+        f"[{{{long_number}}}]": "missing_key",
+        body(extra='"station_id":' + "9" * 1_001): "bad_type",
+    }
+    folder = write_tables(tmp_path, bulk_responses=[(n, RUN, 200, 1, text) for n, text in enumerate([*sound, *faulty])])
+    verdicts = [row[2] for row in rows_of(queries.response_validation(spark, folder))]
+    assert verdicts == ["sound"] * len(sound) + list(faulty.values())
+    items = queries.bulk_source(spark, folder).selectExpr("station_id", "length(data)", "last_updated")
+    assert rows_of(items) == [(1, 1, hour(10))] * 4 + [(1, 21_000_009, hour(10))]
+
+
+@pytest.mark.parametrize("beyond", [Answer(404, ""), Answer(200, "[]"), Answer(200, json.dumps([record(3, "")]))])
+def test_a_paged_feed_is_read_until_it_ends(spark, beyond):
+    served = {str(page): Answer(200, json.dumps([record(page, "")])) for page in (1, 2, 3)}
+    requester = Requester("", LiveAnswers(lambda url, _: served.get(url, beyond)), Retry(0), max_parallel=1)
+    pages = download(spark, requester, Pages("{page}"), BULK, RUN)
+    assert {row.station_id for row in items_of(pages).collect()} == {1, 2, 3} and unsound(pages).isEmpty()
+
+
+def test_a_paged_feed_whose_end_cannot_be_found_fails_aloud(spark):
+    served = {str(page): Answer(200, json.dumps([record(page, "")])) for page in (1, 2)}
+    requester = Requester("", LiveAnswers(lambda url, _: served.get(url, Answer(503, ""))), Retry(0), max_parallel=1)
+    with pytest.raises(FeedUnavailable, match="pages 3 to 4"):
+        download(spark, requester, Pages("{page}"), BULK, RUN)
+
+
+def test_bulk_records_do_not_wait_for_retries_and_a_rerun_only_adds_to_the_log(spark, warehouse):
+    def run(served: dict[str, str]) -> list[tuple]:
+        def wait(seconds: float) -> None:
+            while_waiting.append(rows_of(warehouse.table(sync.STATE).read()))
+
+        answers = LiveAnswers(lambda url, _: Answer(200 if url in served else 503, served.get(url)), warehouse, wait)
+        requester = Requester("{station_id}", answers, Retry(1), max_parallel=1)
+        job = sync.StationSync(requester, warehouse, table(spark, "station_state", STATE_BEFORE))
+        return rows_of(job.live_run(Pages("roster"), Pages("bulk"), RUN))
+
+    while_waiting = []
+    assert run({"roster": ROSTER_BODY, "bulk": BULK_BODY, "3": json.dumps(record(3, "c"))}) == STATE_AFTER
+    assert while_waiting == [[*STATE_AFTER[:2], STATE_BEFORE[2], *STATE_AFTER[3:]]]
+
+    assert run({}) == STATE_AFTER
+    assert rows_of(warehouse.table("bulk_responses").read().select("body")) == [(BULK_BODY,)]
+    tries = dict(warehouse.table("station_responses").read().select("response_id", "station_id").collect())
+    assert Counter(tries.values()) == {3: 1, 6: 4}
+
+
+def test_the_keyed_fetch_takes_a_transport_and_a_limit(spark, folder):
+    def transport(url: str, try_no: int) -> Answer:
+        task = str(TaskContext.get().partitionId())
+        return Answer(200, json.dumps({"station_id": int(url), "data": task, "last_updated": None}))
+
+    fetched = queries.keyed_fetch(spark, folder, None, "{station_id}", LiveAnswers(transport), max_parallel=1)
+    assert rows_of(fetched.select("station_id", "n_tries", "data")) == [(3, 1, "0"), (6, 1, "0")]
+
+
+def test_following_up_run_by_run_with_a_stop_and_a_repeat_equals_doing_all_at_once(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path, **awkward_tables(3))
+    queries.retry_unrecovered_stations(spark, folder, warehouse.root, date(2024, 1, 15))
+    with stopped_before_publishing(follow_up.CASES):
+        queries.retry_unrecovered_stations(spark, folder, warehouse.root, RUN)
+    for run in (RUN, RUN, date(2024, 1, 18)):
+        cases = queries.retry_unrecovered_stations(spark, folder, warehouse.root, run)
+    assert not cases.where("outcome = 'open'").isEmpty()
+    cases = queries.retry_unrecovered_stations(spark, folder, warehouse.root)
+    assert_matches_sql(cases, plain_sql("retry_unrecovered_stations"), folder)
+
+
+def test_a_later_run_asks_for_an_unlisted_station_and_stores_its_answer(spark, folder, tmp_path, warehouse):
+    land(tmp_path, "station_responses", [(99, NEXT_RUN, 6, 200, 1, json.dumps(record(8, "at last")))])
+    cases = queries.retry_unrecovered_stations(spark, folder, warehouse.root)
+    assert rows_of(cases) == [(6, RUN, "retry", NEXT_RUN, 1, 8, "at last", hour(10))]
+    expected = [*STATE_AFTER[:-1], (5, "next", hour(10)), (8, "at last", hour(10))]
+    assert rows_of(warehouse.table(sync.STATE).read()) == expected

@@ -6,14 +6,17 @@ The jobs behind them, and the command line, default to today instead.
 from datetime import date, datetime
 
 AS_OF = date(2024, 6, 15)
+KNOWN_AT = datetime(2024, 6, 22, 12)
 COMPARED_WITH = date(2024, 5, 15)
 QUARTER_ENDS = (date(2023, 3, 31), date(2023, 6, 30), date(2023, 9, 30), date(2023, 12, 31))
 
 RUN_DATE = date(2024, 1, 16)
 STATION_URL = "https://feed.example/station?station_id={station_id}"
+DATED_STATION_URL = STATION_URL + "&date={date}"
 
 HISTORY_FIRST_DAY, HISTORY_LAST_DAY = date(2024, 1, 1), date(2024, 1, 15)
 RELOAD_FIRST_DAY, RELOAD_LAST_DAY = date(2024, 1, 13), date(2024, 1, 17)
+EXTRACT_FIRST_DAY, EXTRACT_LAST_DAY = date(2024, 1, 15), date(2024, 1, 28)
 LAST_LOADED_AT = datetime(2024, 1, 15, 12)
 
 REGISTRY_SCORED_FROM = date(2023, 7, 1)

@@ -34,7 +34,7 @@ class Runs:
     """Run dates in order. There is at most one per calendar day, so they can be held as a literal."""
 
     def __init__(self, dates: Sequence[date]):
-        self.count = len(dates)
+        self.count, self.last = len(dates), max(dates, default=None)
         self._dates = F.lit(sorted(dates)).cast("array<date>")
 
     def include(self, run_date: str) -> Column:

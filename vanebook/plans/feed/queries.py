@@ -10,8 +10,9 @@ from vanebook.operators.merge import stack, upsert
 from vanebook.plans.examples import RUN_DATE, STATION_URL
 from vanebook.plans.feed import attendance, health, payloads, recovery, states
 from vanebook.plans.feed.attendance import Attendance
+from vanebook.plans.feed.follow_up import FollowUp
 from vanebook.plans.feed.ingest import ingest
-from vanebook.plans.feed.recovery import LoggedAnswers, Requester
+from vanebook.plans.feed.recovery import Answers, LoggedAnswers, Requester
 from vanebook.plans.feed.responses import BULK, ROSTER, STATION, bulk_records, items_of, validate, validate_lists
 from vanebook.plans.feed.sync import STATE, StationSync
 from vanebook.sources.store import Warehouse
@@ -73,10 +74,19 @@ def recovery_requests(spark: SparkSession, folder: str, station_url: str = STATI
 
 
 def keyed_fetch(
-    spark: SparkSession, folder: str, warehouse: str | None = None, station_url: str = STATION_URL
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    station_url: str = STATION_URL,
+    answers: Answers | None = None,
+    max_parallel: int = Requester.max_parallel,
 ) -> DataFrame:
-    """Request every missing station with retries, answered from the log, and store what came back."""
-    requester = Requester(station_url, LoggedAnswers(Tables(spark, folder)[STATION.table]))
+    """Request every missing station with retries, and store what came back.
+
+    Requests are answered from the folder's log, unless ``answers`` sends them, ``max_parallel`` at a time.
+    """
+    answers = answers or LoggedAnswers(Tables(spark, folder)[STATION.table])
+    requester = Requester(station_url, answers, max_parallel=max_parallel)
     return recovery.store_fetches(requester.fetch(missing_stations(spark, folder)), Warehouse(spark, warehouse))
 
 
@@ -108,6 +118,25 @@ def station_sync(
     return StationSync(requester, Warehouse(spark, warehouse), tables.initial(STATE)).logged_run(roster, bulk, run_date)
 
 
+def retry_unrecovered_stations(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    only_run: date | None = None,
+    station_url: str = STATION_URL,
+    answers: Answers | None = None,
+    max_parallel: int = Requester.max_parallel,
+) -> DataFrame:
+    """Sync one run or all new ones, asking again for stations that earlier runs missed, and return those cases.
+
+    Requests are answered from the folder's log, unless ``answers`` sends them, ``max_parallel`` at a time.
+    """
+    tables = Tables(spark, folder)
+    requester = Requester(station_url, answers or LoggedAnswers(tables[STATION.table]), max_parallel=max_parallel)
+    sync = StationSync(requester, Warehouse(spark, warehouse), tables.initial(STATE))
+    return FollowUp(sync).run(tables.spread(ROSTER.table), tables.spread(BULK.table), only_run)
+
+
 def station_sync_replay(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the current-state table from every logged run, showing where each row came from."""
     tables = Tables(spark, folder)

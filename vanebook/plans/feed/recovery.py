@@ -5,11 +5,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.functions.text import fill_template
 from vanebook.operators.joins import narrowed_to
+from vanebook.operators.latest import latest_per_key
 from vanebook.operators.merge import stack
 from vanebook.operators.ordered import along, running_sum
 from vanebook.plans.feed.responses import RECORD, STATION, Endpoint, is_sound, validate
@@ -20,7 +21,7 @@ from vanebook.sources.tables import columns_of
 
 REQUEST_KEY = ["run_date", "requested_id"]
 
-# A live response's id is its run's day number, its request's place and its try, side by side in decimal.
+# A live response's id rises with its run's day number, then with its request's place, then with its try.
 _IDS_PER_DAY, _IDS_PER_REQUEST = 10**14, 100
 
 
@@ -62,8 +63,9 @@ class LoggedAnswers:
 class LiveAnswers:
     """Sends requests in waves: all at first, then after each delay those that have no sound answer yet.
 
-    Each wave is stored before it is used, so a lost executor repeats at most its own requests, and
-    no executor is held during a delay. With a ``log``, the tries become the run's logged responses there.
+    Each wave is stored before it is used, so a lost executor repeats at most its own requests, and no executor is
+    held during a delay. With a ``log``, each wave is appended to the run's logged responses there, and a run that is
+    repeated sends only the requests that have no sound answer in it yet.
     """
 
     transport: Transport = field(default_factory=HttpGet)
@@ -71,24 +73,52 @@ class LiveAnswers:
     sleep: Callable[[float], None] = time.sleep
 
     def __call__(self, requests: DataFrame, endpoint: Endpoint, retry: Retry, max_parallel: int) -> DataFrame:
-        placed = along(requests, ["run_date"], ["requested_id"], place=running_sum(F.lit(1)))
-        first_id = F.unix_date("run_date").cast("bigint") * _IDS_PER_DAY + F.col("place") * _IDS_PER_REQUEST
-        pending, waves = placed.withColumn("response_id", first_id).drop("place"), []
+        log = self.log and self.log.table(endpoint.table, by_day("run_date"))
+        pending, waves, ids_used = requests, [], 0
+        if log and log.exists():
+            logged = log.read(log.partitions_of(requests))
+            waves.append(materialize(_answered_before(requests, logged, endpoint)))
+            pending = requests.join(waves[0], REQUEST_KEY, "left_anti")
+            ids_used = logged.agg(F.max(F.col("response_id") % _IDS_PER_DAY)).first()[0] or 0
+
+        pending = _with_response_ids(pending, endpoint, ids_used)
+        is_absent = is_absent_page() if endpoint.answers_array else F.lit(False)
         for try_no in range(1, retry.max_tries + 1):
-            answered = validate(send(pending, self.transport, try_no, max_parallel), endpoint)
-            gives_up = F.lit(try_no == retry.max_tries)
-            waves.append(materialize(answered.withColumns({"try_no": F.lit(try_no), "is_last": is_sound() | gives_up})))
+            answered = validate(self.send(pending, endpoint, try_no, max_parallel), endpoint)
+            is_last = is_sound() | is_absent | F.lit(try_no == retry.max_tries)
+            waves.append(materialize(answered.withColumns({"try_no": F.lit(try_no), "is_last": is_last})))
+            if log:
+                tries = waves[-1].where(~is_absent).withColumnRenamed("requested_id", "station_id")
+                log.append(tries.select(*columns_of(endpoint.table), "url"))
             failed = waves[-1].where(~F.col("is_last"))
             if failed.isEmpty():
                 break
             pending = failed.select(*requests.columns, (F.col("response_id") + 1).alias("response_id"))
             self.sleep(retry.delay_after(try_no).total_seconds())
+        return stack(waves)
+
+    def send(self, requests: DataFrame, endpoint: Endpoint, try_no: int, max_parallel: int) -> DataFrame:
+        """One try of every request, with its ``http_status``, ``elapsed_ms`` and ``body``."""
+        return send(requests, self.transport, try_no, max_parallel)
+
+
+def is_absent_page() -> Column:
+    """Whether a list's endpoint says that a page after the first does not exist, which no retry will change."""
+    return (F.col("requested_id") > 1) & F.col("http_status").isin(404, 410).eqNullSafe(True)
+
+
+def _with_response_ids(requests: DataFrame, endpoint: Endpoint, ids_used: int) -> DataFrame:
+    if endpoint.answers_array:
+        placed = requests.withColumn("place", F.col("requested_id"))
+    else:
+        placed = along(requests, ["run_date"], ["requested_id"], place=running_sum(F.lit(1)))
+    first_id = F.unix_date("run_date").cast("bigint") * _IDS_PER_DAY + ids_used + F.col("place") * _IDS_PER_REQUEST
+    return placed.withColumn("response_id", first_id).drop("place")
+
 
-        tries = stack(waves)
-        if self.log:
-            logged = tries.withColumnRenamed("requested_id", "station_id").select(columns_of(endpoint.table))
-            self.log.table(endpoint.table, by_day("run_date")).replace_partitions(logged)
-        return tries
+def _answered_before(requests: DataFrame, logged: DataFrame, endpoint: Endpoint) -> DataFrame:
+    earlier = validate(requests.join(logged.drop("station_id"), ["run_date", "url"]), endpoint).where(is_sound())
+    return latest_per_key(earlier, REQUEST_KEY, ["response_id"]).selectExpr("*", "1 AS try_no", "true AS is_last")
 
 
 @dataclass(frozen=True)
