@@ -47,6 +47,7 @@ def awkward_tables(seed: int, share: float = 1.0) -> dict[str, list[tuple]]:
     tables = _registry(rng) | _feed(rng) | _readings(rng)
     for rows in tables.values():
         rng.shuffle(rows)
+    tables |= _revisions(rng)
     return {name: rows[: max(round(len(rows) * share), _KEPT_ROWS.get(name, 0))] for name, rows in tables.items()}
 
 
@@ -112,6 +113,25 @@ def _registry(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def _revisions(rng: random.Random) -> dict[str, list[tuple]]:
+    noon, owners = at("2024-06-22T12:00"), [*_OBJECTS, *_UNREGISTERED]
+
+    def logged(rows: list[tuple]) -> list[tuple]:
+        times = [at("2024-06-16"), noon, noon, noon + _TICK, at("2024-06-29")]
+        return [(key, *row, rng.choice(times)) for key, row in zip(rng.sample(range(1_000), len(rows)), rows)]
+
+    def period() -> tuple:
+        start, end = _period(rng)
+        return start, rng.choice([end, end, at("2024-06-22"), at("2024-06-22") - _TICK])
+
+    statuses = [(rng.randrange(-5, 40), _owner(rng, owners), rng.choice([1, 2, 9]), *period()) for _ in range(90)]
+    return {
+        "object_revisions": logged([(rng.choice([1, _BUSY, 900, -9]), 5_000 + number) for number in range(10)]),
+        "status_revisions": logged(statuses),
+        "plan_revisions": logged([(rng.randrange(-5, 30), _owner(rng, owners), *period()) for _ in range(50)]),
+    }
+
+
 def _feed(rng: random.Random) -> dict[str, list[tuple]]:
     updates = [None, "2024-01-14T23:59:59", "2024-01-15T00:00:00", "2024-01-15T06:00:00", "2024-01-17T00:00:00"]
 

@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, write_tables
-from vanebook.plans.reports.folder import RUN_RECORDS, ReportError, ReportFolder, side_by_side
+from tests.support import rows_of, rows_on_disk, write_tables
+from vanebook.plans.reports.folder import EARLIER_OUTPUT, RUN_RECORDS, ReportError, ReportFolder, side_by_side
 from vanebook.sources.tables import Tables
 
 
@@ -54,20 +54,30 @@ def test_a_broken_report_fails_under_its_name(reports, text):
 
 
 def test_a_report_cannot_run_a_command(spark, reports):
+    spark.range(1).createOrReplaceTempView("precious")
     with pytest.raises(ReportError):
-        reports({"drop.sql": "DROP VIEW registry_objects"}).run("drop")
-    assert spark.catalog.tableExists("registry_objects")
+        reports({"drop.sql": "DROP VIEW precious"}).run("drop")
+    assert spark.catalog.tableExists("precious")
 
 
-def test_a_batch_tells_failed_from_empty_and_carries_on(reports, warehouse):
+def test_double_quotes_name_a_column_and_the_current_date_is_the_reports_day(reports):
+    text = """SELECT "object_id" AS "a ""b"" `c`", CURRENT_DATE AS d, current_date ( ) AS e,
+                     '"x" CURRENT_DATE' AS "current_date" -- "unclosed
+              FROM "registry_objects" WHERE "object_number" < 0"""
+    result = reports({"r.sql": text}).run("r")
+    assert result.columns == ['a "b" `c`', "d", "e", "current_date"]
+    assert rows_of(result) == [("2", "2024-06-15", "2024-06-15", '"x" CURRENT_DATE')]
+
+
+def test_a_batch_tells_failed_from_empty_and_carries_on(spark, reports, warehouse):
     files = {
         "a.sql": "SELEC",
         "b.sql": "SELECT * FROM object_plans",
         "c.sql": "SELECT 1 AS n, 2 AS N, count(*) FROM registry_objects",
     }
     failed, empty, full = outcomes = reports(files).run_all(warehouse)
-    assert failed.error and not warehouse.table("a").exists()
-    assert not empty.error and warehouse.table("b").read().isEmpty()
+    assert failed.error and not Path(warehouse.path("a")).exists()
+    assert not empty.error and spark.read.parquet(warehouse.path("b")).isEmpty()
     assert (full.rows.columns, rows_of(full.rows)) == (["n", "N_2", "count(1)"], [("1", "2", "2")])
     (record,) = Path(warehouse.path(RUN_RECORDS)).glob("*.json")
     states = {name: entry["state"] for name, entry in json.loads(record.read_text())["reports"].items()}
@@ -76,10 +86,11 @@ def test_a_batch_tells_failed_from_empty_and_carries_on(reports, warehouse):
         side_by_side(outcomes)
 
 
-def test_a_rerun_replaces_the_earlier_output(reports, warehouse):
+def test_a_rerun_replaces_the_earlier_output_for_any_reader_and_keeps_it_aside(spark, reports, warehouse):
     reports({"a.sql": "SELECT object_id FROM registry_objects"}).run_all(warehouse)
     reports({"a.sql": "SELECT max(object_id) AS top FROM registry_objects"}).run_all(warehouse)
-    assert [row.asDict() for row in warehouse.table("a").read().collect()] == [{"top": "2"}]
+    assert [row.asDict() for row in spark.read.parquet(warehouse.path("a")).collect()] == [{"top": "2"}]
+    assert [rows_on_disk(warehouse.path(name)) for name in ("a", EARLIER_OUTPUT)] == [1, 2]
 
 
 def test_a_report_may_use_the_lithuanian_names(reports):

@@ -1,11 +1,12 @@
 """A folder of reports. Each is a UTF-8 ``.sql`` file with one Spark SQL query, named by its stem.
 
-A report reads the registry's tables by their English or Lithuanian names, and the day that it is
-run for as the parameter ``:as_of``.
+A report reads the registry's tables by their English or Lithuanian names. As in standard SQL, double quotes enclose
+a name. ``CURRENT_DATE`` and the parameter ``:as_of`` both mean the day that the report is run for.
 """
 
 import json
 import re
+import uuid
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from functools import partial
@@ -22,17 +23,21 @@ from vanebook.operators.display import format_for_display
 from vanebook.operators.merge import stack
 from vanebook.session import run_together
 from vanebook.sources.files import Folder, materialize
-from vanebook.sources.names import NAMINGS, create_views
+from vanebook.sources.names import NAMINGS
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Registry
 
 STANDARD_REPORTS = f"file:{Path(__file__).parent / 'standard'}"
 ADHOC_REPORTS = f"file:{Path(__file__).parent / 'adhoc'}"
 
-RUN_RECORDS = "_report_runs"
+RUN_RECORDS, EARLIER_OUTPUT = "_report_runs", "_earlier_reports"
 
 _SUFFIX = ".sql"
-_QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_TOKENS = re.compile(
+    r"""'(?:[^'\\]|\\.)*' | `[^`]*` | --[^\n]* | /\*.*?\*/
+    | "(?P<name>(?:[^"]|"")*)" | (?P<today>(?<![\w.])current_date\b(?:\s*\(\s*\))?) | (?P<end>;)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
 class ReportError(Exception):
@@ -51,48 +56,65 @@ class ReportFolder:
     def __init__(self, spark: SparkSession, path: str, registry: Registry, as_of: date | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._registry = registry
         self._as_of = or_today(as_of)
         if not self._folder.exists():
             raise ReportError(f"there is no report folder at {path}")
-        for naming in NAMINGS.values():
-            create_views(registry, naming)
 
     def names(self) -> list[str]:
         """The reports in the order of their file names."""
         files = [name for name in self._folder.names() if name.endswith(_SUFFIX) and not name.startswith(".")]
         return [name.removesuffix(_SUFFIX) for name in files if self._folder.is_file(name)]
 
-    def run(self, name: str) -> DataFrame:
-        """The report's result with its dates and numbers as text. An empty result is not an error."""
+    def rows(self, name: str) -> DataFrame:
+        """The report's result, computed and unformatted. An empty result is not an error."""
         if name not in self.names():
             raise ReportError(f"unknown report {name!r}; the folder has {', '.join(self.names()) or 'none'}")
         try:
-            query = _as_subquery(self._folder.read_text(name + _SUFFIX))
-            # Formatting looks at the values first, and must not make the query run again.
-            return format_for_display(materialize(self._spark.sql(query, args={"as_of": self._as_of})))
+            query = _over_registry(self._folder.read_text(name + _SUFFIX), self._as_of)
+            return materialize(self._spark.sql(query, args={"as_of": self._as_of}, **self._registry))
         except (PySparkException, Py4JJavaError, UnicodeDecodeError) as error:
             raise ReportError(f"report {name!r} failed: {error}") from error
 
+    def run(self, name: str) -> DataFrame:
+        """The report's result with its dates and numbers as text."""
+        return format_for_display(self.rows(name))
+
     def run_all(self, output: Warehouse) -> list[Outcome]:
-        """Store every report as a table of its name, replacing the last run's.
+        """Write every report as plain Parquet to a folder of its name, in place of the last run's.
 
-        A report that fails keeps its earlier table and does not stop the others. A file in the output's
-        ``_report_runs`` folder records which were written and why any were not.
+        Nothing is deleted: the last run's folder is kept under ``_earlier_reports``. A report that fails keeps its
+        output and does not stop the others. A file in ``_report_runs`` records which were written and why any were not.
         """
+        folder, run = Folder(self._spark, output.root), f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
         def deliver(name: str) -> Outcome:
             try:
-                result = self.run(name)
-                return Outcome(name, rows=output.save(name, result.toDF(*_distinct_names(result.columns))))
+                if output.table(name).exists():
+                    raise ReportError(f"report {name!r} has the name of a stored table")
+                result, draft = self.run(name), f"_draft-{uuid.uuid4().hex}"
+                result = result.toDF(*_distinct_names(result.columns))
+                result.write.parquet(output.path(draft))
+                if folder.exists(name):
+                    folder.move(name, f"{EARLIER_OUTPUT}/{name}/until-{run}")
+                folder.move(draft, name)
+                return Outcome(name, rows=self._spark.read.schema(result.schema).parquet(output.path(name)))
             except (ReportError, PySparkException, Py4JJavaError) as error:
                 return Outcome(name, error=str(error))
 
         outcomes = run_together(self._spark, *(partial(deliver, name) for name in self.names()))
         states = {name: {"state": "failed" if error else "written", "error": error} for name, _, error in outcomes}
         record = json.dumps({"as_of": self._as_of.isoformat(), "reports": states}, indent=2)
-        Folder(self._spark, output.path(RUN_RECORDS)).publish_text(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json", record)
+        folder.publish_text(f"{RUN_RECORDS}/{run}.json", record)
         return outcomes
 
+    def by_column_name(self) -> DataFrame:
+        """The unformatted rows of all reports as one table; a column is null in the reports that lack it."""
+        if not (names := self.names()):
+            raise ReportError("the folder has no reports")
+        results = run_together(self._spark, *(partial(self.rows, name) for name in names))
+        return stack(rows.select(F.lit(name).alias("report_name"), "*") for name, rows in zip(names, results))
+
 
 def side_by_side(outcomes: list[Outcome]) -> DataFrame:
     """The rows of a batch as one table, with each report's columns by position; raises if any report failed."""
@@ -109,10 +131,25 @@ def side_by_side(outcomes: list[Outcome]) -> DataFrame:
     return stack(numbered(place, outcome) for place, outcome in enumerate(outcomes, 1))
 
 
-def _as_subquery(text: str) -> str:
-    """Spark executes a command such as ``DROP`` on sight; as a subquery, anything but a query fails to parse."""
-    without_semicolons = re.sub(f"({_QUOTED_OR_COMMENT})|;", lambda found: found[1] or " ", text, flags=re.DOTALL)
-    return f"SELECT * FROM ({without_semicolons}\n)"
+def _over_registry(report: str, as_of: date) -> str:
+    """The report as a template in which ``{table}`` stands for each registry table.
+
+    The tables' names hold for this query alone, so reports on different registries can share a session. Spark
+    executes a command such as ``DROP`` on sight; as a subquery, anything but a query fails to parse.
+    """
+
+    def in_spark_sql(token: re.Match) -> str:
+        if token.lastgroup == "name":
+            return "`" + token["name"].replace('""', '"').replace("`", "``") + "`"
+        return {"today": f"DATE '{as_of}'", "end": " "}.get(token.lastgroup, token[0])
+
+    query = _TOKENS.sub(in_spark_sql, report).replace("{", "{{").replace("}", "}}")
+    tables = ", ".join(
+        f"{names.table} ({', '.join(names.columns)}) AS (SELECT * FROM {{{name}}})"
+        for naming in NAMINGS.values()
+        for name, names in naming.items()
+    )
+    return f"WITH {tables} SELECT * FROM ({query}\n)"
 
 
 def _distinct_names(columns: Iterable[str]) -> list[str]:

@@ -1,11 +1,12 @@
 """The stored reports and the display formats, each run over a folder of input tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vanebook.operators import display
-from vanebook.plans.examples import AS_OF
+from vanebook.plans.examples import AS_OF, KNOWN_AT
+from vanebook.plans.registry.revisions import registry_as_known
 from vanebook.plans.reports.folder import ADHOC_REPORTS, STANDARD_REPORTS, ReportFolder, side_by_side
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Tables
@@ -21,7 +22,7 @@ def stored_report(
 def report_batch(
     spark: SparkSession, folder: str, warehouse: str | None = None, reports: str = STANDARD_REPORTS, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store every report in a folder, formatted, as a table of its own, and list the rows of all of them."""
+    """Write every report in a folder, formatted, to a folder of its own, and list the rows of all of them."""
     batch = ReportFolder(spark, reports, Tables(spark, folder).registry(), as_of)
     return side_by_side(batch.run_all(Warehouse(spark, warehouse)))
 
@@ -33,6 +34,14 @@ def adhoc_sql_report(
     return report_batch(spark, folder, warehouse, reports, as_of)
 
 
+def reports_as_known(
+    spark: SparkSession, folder: str, reports: str = STANDARD_REPORTS, known_at: datetime = KNOWN_AT
+) -> DataFrame:
+    """What the reports in a folder showed at a past moment, from the registry with the writes made until then."""
+    registry = registry_as_known(Tables(spark, folder), known_at)
+    return ReportFolder(spark, reports, registry, known_at.date()).by_column_name()
+
+
 def format_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The imports' identifying and date-like columns, with those that hold only dates shown as plain days."""
     shown = ["import_id", "model", "record_id", "valid_from", "valid_to", "sent_at", "received_at"]

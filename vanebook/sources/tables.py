@@ -34,6 +34,14 @@ SCHEMAS = {
     ),
 }
 
+# The logs of later writes to the registry's tables. Each revision is a whole row as a write left it.
+REVISIONS = {
+    "registry_objects": "object_revisions",
+    "object_statuses": "status_revisions",
+    "object_plans": "plan_revisions",
+}
+SCHEMAS |= {log: f"revision_id BIGINT, {SCHEMAS[name]}, changed_at TIMESTAMP_NTZ" for name, log in REVISIONS.items()}
+
 # The registry's tables with their primary keys.
 REGISTRY_KEYS = {
     "registry_objects": "object_id",
