@@ -1,7 +1,7 @@
 """What the loads into the stored history touch, and how they recover from a stop."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -17,11 +17,12 @@ from tests.support import (
     write_tables,
 )
 from vanebook.plain_sql import plain_sql
-from vanebook.plans.readings import history, queries
+from vanebook.plans.readings import extract, history, jobs, queries, summaries
 from vanebook.plans.readings.history import HISTORY, history_table
 from vanebook.sources.tables import Tables
 
 TABLES = awkward_tables(4)
+LOADS = ["daily_load", "range_reload", "late_rows_catchup", "feed_history_load", "history_api_extract"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def rewritten_days(stored, before: dict) -> set[str]:
     return {day for day, paths in stored.paths().items() if paths != before.get(day)}
 
 
-@pytest.mark.parametrize("name", ["daily_load", "range_reload", "late_rows_catchup", "feed_history_load"])
+@pytest.mark.parametrize("name", LOADS)
 def test_a_stop_loses_nothing_and_a_restart_or_repeat_gives_the_same_history(spark, folder, warehouse, stored, name):
     job = getattr(queries, name)
     with stopped_before_publishing(HISTORY):
@@ -51,7 +52,7 @@ def test_a_stop_loses_nothing_and_a_restart_or_repeat_gives_the_same_history(spa
 def test_the_daily_load_rewrites_one_day_and_quarantines_keyless_rows_once(spark, folder, warehouse, stored):
     before = stored.paths()
     for _ in range(2):
-        queries.daily_load(spark, folder, warehouse.root, date(2024, 1, 14))
+        jobs.daily_load(spark, folder, warehouse.root, date(2024, 1, 14))
     assert rewritten_days(stored, before) == {"2024-01-13"}
     unplaced = {
         row
@@ -69,7 +70,7 @@ def test_a_range_equals_its_days_in_any_order(spark, folder, warehouse, stored):
 
 def test_a_reversed_range_is_refused_before_anything_is_written(spark, folder, warehouse):
     with pytest.raises(ValueError, match="before it starts"):
-        queries.range_reload(spark, folder, warehouse.root, date(2024, 1, 17), date(2024, 1, 13))
+        jobs.range_reload(spark, folder, warehouse.root, date(2024, 1, 17), date(2024, 1, 13))
     assert not Path(warehouse.root).exists()
 
 
@@ -100,7 +101,8 @@ def test_feed_records_that_cannot_become_readings_are_quarantined_with_a_reason(
 
 
 def test_a_failed_composite_merge_leaves_the_table_as_it_was(spark, folder, warehouse):
-    before = rows_of(queries.composite_merge(spark, folder, warehouse.root))
+    queries.composite_merge(spark, folder, warehouse.root)
+    before = rows_of(warehouse.table("merged_readings").read())
     with stopped_before_publishing("merged_readings"):
         queries.composite_merge(spark, folder, warehouse.root, update=["remark"])
     assert_same_rows(warehouse.table("merged_readings").read(), before)
@@ -124,3 +126,68 @@ def test_a_history_can_start_from_nothing_beside_its_source(spark, tmp_path):
     land(tmp_path, "station_readings", [(1, *reading[:2], at("2024-01-16"), *reading[2:])])
     for _ in range(2):
         assert rows_of(queries.daily_load(spark, str(tmp_path), str(tmp_path))) == [reading]
+
+
+@pytest.mark.parametrize("name", ["station_daily_summary", "composite_merge", "approx_reporting_stations"])
+def test_a_source_that_holds_only_new_deliveries_adds_to_what_is_stored(spark, folder, tmp_path, warehouse, name):
+    job = getattr(queries, name)
+    halves = [[row for row in TABLES["station_readings"] if (row[0] >= 5_000) == is_late] for is_late in (False, True)]
+    earlier, later = (
+        write_tables(tmp_path / str(number), reading_history=TABLES[HISTORY], station_readings=half)
+        for number, half in enumerate(halves)
+    )
+    job(spark, earlier, warehouse.root)
+    expected = rows_of(job(spark, folder))
+    for _ in range(2):
+        assert_same_rows(job(spark, later, warehouse.root), expected)
+
+
+def test_the_summary_follows_any_load_and_rewrites_only_its_days(spark, folder, warehouse, stored):
+    summaries.refresh_daily_summary(warehouse)
+    summary = warehouse.table(summaries.DAILY_SUMMARY)
+    before = summary.paths()
+    jobs.range_reload(spark, folder, warehouse.root, date(2024, 1, 14))
+    assert_same_rows(summaries.refresh_daily_summary(warehouse), summaries.summarise_days(stored.read()))
+    assert rewritten_days(summary, before) == {"2024-01-14"}
+
+
+def test_the_daily_load_takes_yesterday_by_default(spark, tmp_path, warehouse):
+    days = [history.day_to_load() + timedelta(days=later) for later in (-1, 0, 1)]
+    deliveries = [(number, 1, at(str(day)), at(str(day)), *[None] * 5) for number, day in enumerate(days)]
+    jobs.daily_load(spark, write_tables(tmp_path, station_readings=deliveries), warehouse.root)
+    assert list(history_table(warehouse).paths()) == [str(days[1])]
+
+
+def test_a_load_reads_its_source_once(spark, folder, warehouse, stored):
+    n_read, readings = spark.sparkContext.accumulator(0), Tables(spark, folder)["station_readings"]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    history.load_days(readings.mapInArrow(counted, readings.schema), warehouse, date(2024, 1, 14))
+    assert n_read.value == len(TABLES["station_readings"])
+
+
+def test_an_extract_gives_a_reason_for_every_request_that_wrote_nothing(spark, tmp_path, warehouse):
+    # The answers are made up for the test: the station asked for, then the record's station, data and time.
+    noon, warm = "2024-01-15T12:00:00", '{"temperature":9}'
+    answers = [(1, 2, "{}", noon), (2, 2, warm, noon), (3, 3, warm, None), (4, 4, "[]", noon)]
+    answers += [(5, 5, warm, "2024-01-16T00:00:00")]
+    log = [
+        (asked, date(2024, 1, 16), asked, 200, 1, json.dumps(dict(zip(["station_id", "data", "last_updated"], record))))
+        for asked, *record in answers
+    ]
+    folder = write_tables(
+        tmp_path,
+        station_responses=log,
+        station_state=[(station, None, None) for station in range(1, 7)],
+        reading_history=[(2, at(noon), 1.0, 50, 1.0, 1.0, "fog")],
+    )
+    url = "https://feed.example/station?station_id=2&date=2024-01-15"
+    loaded = queries.history_api_extract(spark, folder, warehouse.root)
+    assert rows_of(loaded) == [(2, at(noon), 9.0, None, None, None, "fog", url)]
+    rejects = warehouse.table(extract.REJECTS).read(["2024-01-15"]).select("requested_id", "reason")
+    reasons = {1: "superseded", 3: "undated", 4: "undecodable", 5: "other_day", 6: "unanswered"}
+    assert dict(rejects.collect()) == reasons

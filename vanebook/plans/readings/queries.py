@@ -9,14 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vanebook.plans import examples
-from vanebook.plans.readings import history, quality, reconciliation, summaries
-from vanebook.plans.readings.deliveries import KEY, check_range, observed_between
+from vanebook.plans.feed.recovery import LoggedAnswers, Requester
+from vanebook.plans.readings import extract, history, jobs, quality, reconciliation, summaries
+from vanebook.plans.readings.deliveries import KEY, READINGS, observed_between
 from vanebook.plans.readings.history import HISTORY, history_table
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Tables
 
-READINGS = "station_readings"
-
 
 def readings_of_days(
     spark: SparkSession,
@@ -28,30 +27,23 @@ def readings_of_days(
     return observed_between(Tables(spark, folder).for_days(READINGS, first_day, last_day), first_day, last_day)
 
 
-def daily_load(
-    spark: SparkSession, folder: str, warehouse: str | None = None, run_date: date = examples.RUN_DATE
-) -> DataFrame:
-    """Merge the readings of the day before the run into the stored history, and return the history."""
-    tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
-    day = history.day_to_load(run_date)
-    history.load_days(tables.for_days(READINGS, day, day), target, day)
-    return stored.read()
+def daily_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The history after the daily load of the example run; :func:`jobs.daily_load` takes any run date."""
+    return jobs.daily_load(spark, folder, warehouse, examples.RUN_DATE)
 
 
-def range_reload(
-    spark: SparkSession,
-    folder: str,
-    warehouse: str | None = None,
-    first_day: date = examples.RELOAD_FIRST_DAY,
-    last_day: date = examples.RELOAD_LAST_DAY,
-) -> DataFrame:
-    """Load one day or a range of days into the stored history again, and return the history."""
-    check_range(first_day, last_day)
+def range_reload(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The history after a reload of the example days; :func:`jobs.range_reload` takes any day or range."""
+    return jobs.range_reload(spark, folder, warehouse, examples.RELOAD_FIRST_DAY, examples.RELOAD_LAST_DAY)
+
+
+def history_api_extract(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The history after dated requests for the example days, answered from the log, with each new row's URL."""
     tables, target = Tables(spark, folder), Warehouse(spark, warehouse)
-    stored = history_table(target).create_if_absent(tables.initial(HISTORY))
-    history.load_days(tables.for_days(READINGS, first_day, last_day), target, first_day, last_day)
-    return stored.read()
+    history_table(target).create_if_absent(tables.initial(HISTORY))
+    requester = Requester(examples.DATED_STATION_URL, LoggedAnswers(tables["station_responses"]))
+    days = examples.EXTRACT_FIRST_DAY, examples.EXTRACT_LAST_DAY
+    return extract.extract_days(tables["station_state"], requester, target, *days)
 
 
 def reload_stale_days(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -87,8 +79,8 @@ def composite_merge(
     update: Sequence[str] = ("temperature", "humidity"),
 ) -> DataFrame:
     """Merge all deliveries into the history, updating only the listed columns, as the table ``merged_readings``."""
-    merged = history.composite_merge(*Tables(spark, folder).read(HISTORY, READINGS), keys, update)
-    return Warehouse(spark, warehouse).save("merged_readings", merged)
+    tables, table = Tables(spark, folder), Warehouse(spark, warehouse).table("merged_readings")
+    return history.merge_into_stored(table, tables.initial(HISTORY), tables[READINGS], keys, update)
 
 
 def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +110,16 @@ def history_missing_days(
 
 
 def station_daily_summary(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The stored daily weather figures per station, refreshed with the new and corrected readings."""
-    return summaries.refresh_daily_summary(*Tables(spark, folder).read(HISTORY, READINGS), Warehouse(spark, warehouse))
+    """Merge the new and corrected readings into the history, and refresh its stored daily figures per station."""
+    target = Warehouse(spark, warehouse)
+    reload_stale_days(spark, folder, target.root)
+    return summaries.refresh_daily_summary(target)
 
 
 def approx_reporting_stations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The estimated number of stations that reported per day and trailing week, from stored daily sketches."""
-    sketches = summaries.station_sketches(Tables(spark, folder)[READINGS])
-    return summaries.reporting_stations(Warehouse(spark, warehouse).save(summaries.STATION_SKETCHES, sketches))
+    sketches = summaries.update_station_sketches(Tables(spark, folder)[READINGS], Warehouse(spark, warehouse))
+    return summaries.reporting_stations(sketches)
 
 
 def approx_busy_stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.functions.times import day_of, on_days
+from vanebook.functions.times import day_of
 from vanebook.functions.weather import usable_amount, usable_temperature
-from vanebook.operators.merge import KEPT, merge
-from vanebook.plans.readings.deliveries import KEY, final_versions, keyed
+from vanebook.plans.readings.deliveries import keyed
+from vanebook.plans.readings.history import history_table
+from vanebook.sources.files import materialize
 from vanebook.sources.store import Warehouse, by_day
 
 DAILY_SUMMARY, STATION_SKETCHES = "station_daily_summary", "daily_station_sketches"
@@ -21,22 +22,19 @@ _TRACKED_STATIONS = 3_000
 _BUSY_SHARE = 0.0075
 
 
-def refresh_daily_summary(history: DataFrame, readings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring the stored figures per station and day up to date with ``readings``, and return the table.
+def refresh_daily_summary(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored figures per station and day up to date with the warehouse's history, and return the table.
 
-    The table starts as the summary of ``history``, which must hold everything merged before these
-    readings. Only the station days that the readings touch are replaced.
+    The table remembers which version of the history it shows. Only the days that any load has written since are
+    summarised again, so it makes no difference how long the deliveries themselves are kept.
     """
-    summary = warehouse.table(DAILY_SUMMARY, by_day("obs_day")).create_if_absent(summarise_days(history))
-    days = summary.partitions_of(keyed(readings).select(day_of("observed_at").alias("obs_day")))
-    stored = history.where(on_days("observed_at", days)).drop("humidity", "remark")
-    merged = merge(stored, final_versions(readings.select(*stored.columns, "delivery_id")), KEY, action="action")
-    touched = summarise_days(merged, F.bool_or(F.col("action") != KEPT).alias("is_touched")).where("is_touched")
-    summary.replace_partitions(merge(summary.read(days), touched, ["station_id", "obs_day"]), days)
+    history, summary = history_table(warehouse), warehouse.table(DAILY_SUMMARY, by_day("obs_day"))
+    version, days = history.changes_since(summary.last_batch())
+    summary.replace_partitions(summarise_days(history.read(days)), days, batch=version)
     return summary.read()
 
 
-def summarise_days(history: DataFrame, *extra: Column) -> DataFrame:
+def summarise_days(history: DataFrame) -> DataFrame:
     """The weather figures of each station and day, from believable values only."""
     temperature = usable_temperature()
     return history.groupBy("station_id", day_of("observed_at").alias("obs_day")).agg(
@@ -46,14 +44,26 @@ def summarise_days(history: DataFrame, *extra: Column) -> DataFrame:
         F.round(F.avg(temperature), 6).alias("mean_temperature"),
         F.max(usable_amount("wind_speed")).alias("max_wind"),
         F.sum(usable_amount("precipitation")).alias("total_precipitation"),
-        *extra,
     )
 
 
-def station_sketches(readings: DataFrame) -> DataFrame:
-    """Per day, the number of rows and a small HyperLogLog ``sketch`` of the stations that sent them."""
-    days = keyed(readings).groupBy(day_of("observed_at").alias("obs_day"))
-    return days.agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("station_id", _SKETCH_PRECISION).alias("sketch"))
+def update_station_sketches(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add deliveries to the stored row count and HyperLogLog ``sketch`` of stations per day, and return that table.
+
+    Delivery ids rise with arrival, so a day counts only those above the last it has seen. Other days stay as they are.
+    """
+    table = warehouse.table(STATION_SKETCHES, by_day("obs_day"))
+    table.declare("obs_day DATE, n_rows BIGINT, last_delivery BIGINT, sketch BINARY")
+    # One row per day, so the calendar bounds the broadcast.
+    seen = F.broadcast(table.read().select("obs_day", "last_delivery"))
+    dated = keyed(readings).withColumn("obs_day", day_of("observed_at")).join(seen, "obs_day", "left")
+    new = dated.where("last_delivery IS NULL OR delivery_id > last_delivery").groupBy("obs_day")
+    added = materialize(new.agg(F.count("*"), F.max("delivery_id"), F.hll_sketch_agg("station_id", _SKETCH_PRECISION)))
+    if days := table.partitions_of(added):
+        figures = {"n_rows": F.sum, "last_delivery": F.max, "sketch": F.hll_union_agg}
+        together = table.read(days).union(added).groupBy("obs_day")
+        table.replace_partitions(together.agg(*(total(name).alias(name) for name, total in figures.items())), days)
+    return table.read()
 
 
 def reporting_stations(sketches: DataFrame) -> DataFrame:
