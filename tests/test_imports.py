@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import assert_same_rows, at, land, rows_of, stopped_before_publishing, write_tables
+from tests.support import assert_same_rows, at, land, rows_of, rows_on_disk, stopped_before_publishing, write_tables
+from vanebook import external
 from vanebook.plans.imports import load, queries
 from vanebook.plans.imports.status_changes import MERGED_HISTORY
+from vanebook.plans.registry.queries import current_previous_status
 from vanebook.sources.tables import columns_of
 
 JANUARY, JUNE = at("2024-01-01"), at("2024-06-01")
@@ -39,7 +41,6 @@ def folder(tmp_path):
         status_codes=[(1, "active")],
         object_statuses=[(5, 10, 1, JANUARY, None)],
     )
-    return write_tables(tmp_path, registry_imports=VERDICTS, **registry)
 
 
 def assert_loaded_once(verdicts, warehouse) -> None:
@@ -91,3 +92,27 @@ def test_status_changes_are_merged_once_across_a_stop_and_a_repeat(spark, tmp_pa
     for _ in range(2):
         merged = queries.status_change_merge(spark, folder, warehouse.root)
         assert rows_of(merged) == [("imported", 1, 10, 2, JUNE, None), ("stored", 1, 10, 1, JANUARY, JUNE)]
+
+
+def test_a_few_status_changes_write_only_the_rows_that_they_add_and_close(spark, tmp_path, warehouse):
+    statuses = [(key, key, 1, JANUARY, None) for key in range(5_000)]
+    folder = write_tables(tmp_path, registry_objects=[(key, key) for key in range(5_000)], object_statuses=statuses)
+    changes = [record(key, "status", object_id=str(key), status_code="2", valid_from="2024-06-01") for key in range(40)]
+    land(tmp_path, "registry_imports", changes)
+    for _ in range(2):
+        assert queries.status_change_merge(spark, folder, warehouse.root).count() == 5_040
+    assert rows_on_disk(warehouse.path(MERGED_HISTORY)) == 5_000 + 2 * 40
+
+
+def test_published_status_changes_reach_the_reports_once(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path,
+        registry_objects=[(10, 100)],
+        status_codes=[(1, "active"), (2, "inactive")],
+        object_statuses=[(7, 10, 1, JANUARY, None)],
+        registry_imports=[record(7, "status", object_id="10", status_code="2", valid_from="2024-06-01")],
+    )
+    for _ in range(2):
+        published = external.publish_status_changes(spark, folder, warehouse.root)
+        assert rows_of(published) == [(7, 10, 1, JANUARY, JUNE), (8, 10, 2, JUNE, None)]
+    assert rows_of(current_previous_status(spark, warehouse.root)) == [(100, "inactive", "active")]

@@ -10,6 +10,7 @@ from vanebook import external
 from vanebook.plans.feed import queries as feed
 from vanebook.plans.imports import queries as imports
 from vanebook.plans.models import queries as models
+from vanebook.plans.readings import jobs
 from vanebook.plans.readings import queries as readings
 from vanebook.plans.registry import listings
 from vanebook.plans.registry import queries as registry
@@ -17,7 +18,7 @@ from vanebook.plans.reports import queries as reports
 from vanebook.streaming import queries as streaming
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in modules
@@ -27,6 +28,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame
 
 
 # Each of these needs only a session and a folder of input tables.
-QUERIES = _public_functions(registry, listings, imports, reports, feed, readings, streaming, models)
+QUERIES = public_functions(registry, listings, imports, reports, feed, readings, streaming, models)
 
-COMMANDS = QUERIES | _public_functions(external)
+# Where a query merely runs a job for the example dates, the job itself takes its place.
+COMMANDS = QUERIES | public_functions(jobs, external)

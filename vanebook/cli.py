@@ -6,7 +6,7 @@ Every query and job is a command, and its parameters are the options.
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -15,7 +15,8 @@ from pyspark.errors import AnalysisException
 
 from vanebook.catalog import COMMANDS
 from vanebook.functions.times import or_today
-from vanebook.plans.feed.sync import FeedUnavailable
+from vanebook.plans.feed.pages import FeedUnavailable
+from vanebook.plans.feed.recovery import LiveAnswers
 from vanebook.plans.reports.folder import ReportError
 from vanebook.session import build_session
 from vanebook.sources.names import NAMINGS
@@ -41,7 +42,10 @@ _HELP = {
     "max_parallel": "most requests to one endpoint at a time",
     "station_url": "URL of the one-station endpoint, with {station_id} in place of the id",
     "every": "keep looking for new files at this interval, such as '5 minutes'",
-    "buckets": "parts into which a new table is split; a batch rewrites those that it touches",
+    "roster_pages": "pages to expect at least; more are fetched until the list ends",
+    "bulk_pages": "pages to expect at least; more are fetched until the list ends",
+    "only_run": "the day of the one run to do (default: all that are not done yet)",
+    "known_at": "the moment up to which writes to the registry count",
     "jdbc_url": "JDBC URL of the database",
     "table": "the database's current-state table",
     "naming": "language of the database's table and column names",
@@ -49,13 +53,13 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> int:
+    options = vars(build_parser(commands).parse_args(arguments))
     command, master, out, rows = (options.pop(name) for name in ("command", "master", "out", "show"))
     if "last_day" in options:
         options["last_day"] = options["last_day"] or options["first_day"]
     try:
-        result = COMMANDS[command](build_session(master), **options)
+        result = commands[command](build_session(master), **options)
     except (AnalysisException, FeedUnavailable, ReportError, ValueError, FileNotFoundError) as error:
         print(f"{command}: {error}", file=sys.stderr)
         return 1
@@ -66,14 +70,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("vanebook", description="Jobs for the object registry and the station feed.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in commands.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            if parameter.name == "answers":
+                live = {"action": "store_const", "const": LiveAnswers(), "help": "send the requests over HTTP"}
+                command.add_argument("--live", dest="answers", **live)
+            else:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--out", help="write the whole result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print when there is no --out (default: 20)")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -92,7 +100,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     # The queries' own default dates are examples, and their default warehouse does not outlast the run.
     if name in _DEFAULT_TO_TODAY:
         return option | {"default": or_today(None)}
-    if name == "last_day":
+    if name == "last_day" or (kind is date and default is None):
         return option
     if default is parameter.empty or kind in (date, datetime) or name == "warehouse":
         return option | {"required": True}
