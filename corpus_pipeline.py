@@ -1,4 +1,4 @@
-"""Prepares a corpus for training: from raw documents to the layout of their token sequences.
+"""Prepares a corpus for training: from raw documents to sequences of token ids.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of input tables. All but the last
 return the columns that they were given, whatever their names. An empty table passes through as an empty table.
@@ -11,9 +11,9 @@ from vanebook.llm.decontamination import decontaminate
 from vanebook.llm.frames import read_table, staged
 from vanebook.llm.jaccard import drop_near_duplicates
 from vanebook.llm.language import keep_identified, train_language_model
+from vanebook.llm.packing import training_sequences
 from vanebook.llm.personal_data import redact_personal_data, train_span_classifier
 from vanebook.llm.personal_examples import example_texts
-from vanebook.llm.queries import sequence_layout
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every document into sequences whose lengths are powers of two. A null or empty text is the end id alone."""
-    return sequence_layout(docs)
+    return training_sequences(docs)
 
 
 STAGES = [

@@ -9,8 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
 from vanebook.llm import tokens
-from vanebook.llm.packing import bucket_sequences, decompose, write_buckets
-from vanebook.llm.queries import VOCABULARY
+from vanebook.llm.packing import VOCABULARY, bucket_sequences, decompose, renumber_by_bucket, write_buckets
 from vanebook.llm.tokens import TextEncoder, WordEncoder, tokenizer_file
 
 PARTS = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "'s", "'", "e", "́", "Σ", "İ", "<|endoftext|>", "12"])
@@ -36,11 +35,13 @@ def test_pieces_are_the_binary_decomposition_of_each_documents_ids(spark, vocabu
 
 def test_sequences_are_numbered_bucket_after_bucket(spark, tmp_path):
     pieces = decompose(documents(spark, ODD_ROWS[:-1]), tokenizer_file(VOCABULARY), 2, 64, by_word=True)
-    rows = bucket_sequences(pieces).orderBy("sequence_id").collect()
+    sequences = bucket_sequences(pieces)
+    rows = renumber_by_bucket(sequences).orderBy("sequence_id").collect()
+    assert len(bag(sequences, "sequence_id")) == pieces.count()
     assert [row.sequence_id for row in rows] == list(range(pieces.count()))
     assert [row.length for row in rows] == sorted((2**row.bucket for row in rows), reverse=True)
     assert {row.offset for row in rows} == {0}
-    write_buckets(pieces, str(tmp_path / "buckets"))
+    write_buckets(sequences, str(tmp_path / "buckets"))
     assert {len(row.token_ids) for row in spark.read.parquet(str(tmp_path / "buckets/length=64")).collect()} == {256}
 
 

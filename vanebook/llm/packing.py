@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 
 from vanebook.llm.frames import or_empty, unpacked
 from vanebook.llm.prefix_sums import prefix_sums
-from vanebook.llm.tokens import encoder_for
+from vanebook.llm.tokens import encoder_for, tokenizer_file
 from vanebook.llm.words import offsets_of, slices
 from vanebook.session import ship_library
 
+VOCABULARY, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 2, 4096
+
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, token_ids BINARY"
 
 
+def training_sequences(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The sequences of ``documents`` with the standard vocabulary, each with ``ids_crc32``, a checksum of its ids."""
+    pieces = decompose(documents, tokenizer_file(VOCABULARY, tokenizer_folder), END_ID, SEQUENCE_LENGTH, by_word=True)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids"))
+
+
 def decompose(
     documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096, by_word: bool = False
 ) -> DataFrame:
@@ -51,20 +60,32 @@ def decompose(
 
 
 def bucket_sequences(pieces: DataFrame) -> DataFrame:
-    """Make each piece a sequence: add its ``bucket`` (the length's exponent), ``sequence_id`` and ``offset`` 0.
+    """Make each piece a sequence: add its ``sequence_id``, ``offset`` 0 and ``bucket``, the exponent of its length.
+
+    No tokens move, so the ids are unique but have gaps. The pieces of repeated rows get ids of their own.
+    """
+    return pieces.withColumns(
+        {
+            "sequence_id": F.monotonically_increasing_id(),
+            "offset": F.lit(0).cast("long"),
+            "bucket": F.bit_count(F.col("length") - 1),
+        }
+    )
+
+
+def renumber_by_bucket(sequences: DataFrame) -> DataFrame:
+    """Make the ids run from 0 without gaps and whatever the partitioning, so that a batch is a range of ids.
 
-    Ids run from 0 without gaps, bucket after bucket from the longest, and within a bucket by ``doc_id`` (nulls first)
-    and ``start``; pieces of repeated rows get ids of their own. All columns given are moved, so leave out
-    ``token_ids`` if only the layout is wanted.
+    The order is by bucket from the longest, then by ``doc_id`` (nulls first) and ``start``. All columns are moved,
+    so leave out ``token_ids`` if only the layout is wanted.
     """
-    summed, _ = prefix_sums(pieces, [-F.col("length"), F.col("doc_id"), F.col("start")], F.col("length"))
-    bucket = F.bit_count(F.col("size") - 1)
-    return unpacked(summed, sequence_id=F.col("rows_before"), offset=F.lit(0).cast("long"), bucket=bucket)
+    summed, _ = prefix_sums(sequences, [-F.col("length"), F.col("doc_id"), F.col("start")], F.col("length"))
+    return unpacked(summed, sequence_id=F.col("rows_before"))
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write a new folder with a ``length=...`` subfolder per bucket, straight from the tasks that hold the pieces."""
-    pieces.write.partitionBy("length").parquet(path)
+def write_buckets(sequences: DataFrame, path: str) -> None:
+    """Write a new folder with a ``length=...`` subfolder per bucket, straight from the tasks that hold the tokens."""
+    sequences.write.partitionBy("length").parquet(path)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, max_length: int) -> pa.RecordBatch:

@@ -21,6 +21,7 @@ def prefix_sums(rows: DataFrame, order_by: Sequence[Column], size: Column) -> tu
     dealt = keyed.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
     dealt = staged(dealt.withColumn("part", F.spark_partition_id()), "ranges")
 
+    # One row per range, so neither this window nor the broadcast below can outgrow the number of partitions.
     totals = dealt.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = totals.select(

@@ -8,18 +8,15 @@ from vanebook.llm.frames import or_empty, read_table, staged, words_of
 from vanebook.llm.jaccard import similarity_classes
 from vanebook.llm.language import identify_languages, train_language_model
 from vanebook.llm.licenses import scan_licenses
-from vanebook.llm.packing import bucket_sequences, decompose
+from vanebook.llm.packing import renumber_by_bucket, training_sequences
 from vanebook.llm.personal_candidates import KINDS
 from vanebook.llm.personal_data import find_personal_data, train_span_classifier
 from vanebook.llm.personal_examples import example_texts
 from vanebook.llm.sharding import assign_shards, stored_size
 from vanebook.llm.substrings import remove_repeated_passages
-from vanebook.llm.tokens import tokenizer_file
 from vanebook.llm.warc import read_archives, write_archives
 from vanebook.sources.files import scratch_folder
 
-VOCABULARY, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 2, 4096
-
 
 def shard_manifest(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot, when the corpus is cut in id order into shards of nearly equal bytes."""
@@ -113,13 +110,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sequence_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The training sequences that ``documents`` are cut into, each with a checksum of its token ids."""
-    pieces = decompose(documents, tokenizer_file(VOCABULARY, tokenizer_folder), END_ID, SEQUENCE_LENGTH, by_word=True)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
-
-
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """The layout of all documents in sequences of at most 4,096 tokens."""
-    return sequence_layout(read_table(spark, folder, "documents"), tokenizer_folder)
+    """The layout of all documents in sequences of at most 4,096 tokens, each with a checksum of its token ids."""
+    sequences = training_sequences(read_table(spark, folder, "documents"), tokenizer_folder)
+    return renumber_by_bucket(sequences.drop("token_ids"))
