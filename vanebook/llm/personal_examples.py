@@ -24,6 +24,7 @@ _ALPHABETS = {
 _TEMPLATES = (
     ("card", ["card ", "Visa: ", "credit card number "], ["4<d3> <d4> <d4> <d4>", "5<d15>", "<d4>-<d4>-<d4>-<d4>"]),
     ("phone", ["call ", "Phone: ", "tel. "], ["+<d3> <d5>", "+<d2> <d3> <d3>"]),
+    ("phone", ["", "call "], ["+1 (<d3>) <d3>-<d4>", "+1 <d3>-<d3>-<d4>", "+<d2> <d3> <d3> <d4>"]),
     ("local_phone", ["", "", "call ", "Fax: "], ["(<d3>) <d3>-<d4>", "<d3>-<d3>-<d4>", "<d3>.<d3>.<d4>"]),
     ("local_phone", ["phone ", "Tel: ", "mobile ", "call me on "], ["0<d2> <d4> <d4>", "<d10>", "<d3> <d3> <d4>"]),
     ("national_id", ["", "SSN ", "social security number "], ["<d3>-<d2>-<d4>"]),
