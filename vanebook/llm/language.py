@@ -85,11 +85,11 @@ def keep_identified(
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Cut non-empty texts into padded rows of bytes; also give the first row of each text."""
+    """Cut non-empty texts into padded rows of bytes, with A to Z lowered; also give the first row of each text."""
     data, offsets = flat_bytes(texts)
     counts = -((1 - np.diff(offsets)) // WINDOW_BYTES)
     starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * WINDOW_BYTES
-    padded = np.frombuffer(data + bytes(WINDOW_BYTES), np.uint8)
+    padded = np.frombuffer(data.lower() + bytes(WINDOW_BYTES), np.uint8)
     windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW_BYTES)[starts]
     windows[np.arange(WINDOW_BYTES) >= (np.repeat(offsets[1:] - 1, counts) - starts)[:, None]] = PADDING
     return windows, offsets_of(counts)[:-1]
