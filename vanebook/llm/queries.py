@@ -27,7 +27,7 @@ def shard_manifest(spark: SparkSession, folder: str, shards: int = 16) -> DataFr
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
-def held_out() -> Column:
+def _held_out() -> Column:
     """The third of the documents that the language model never sees. Rows without an id are not among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
@@ -35,8 +35,8 @@ def held_out() -> Column:
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language according to a network that was trained on two thirds of them."""
     documents = read_table(spark, folder, "documents")
-    model = train_language_model(documents.where(~held_out()))
-    return identify_languages(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    model = train_language_model(documents.where(~_held_out()))
+    return identify_languages(documents, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
