@@ -84,7 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="vanebook-")
+        folder = Folder(spark, tempfile.gettempdir()).new_scratch("shared")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
