@@ -39,7 +39,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     starts = repeats.groupBy("id", "variant").agg(F.sort_array(F.collect_list("start")).alias("starts"))
     intervals = staged(starts.select("id", "variant", _merged(F.col("starts"), window).alias("removed")), "repeats")
 
-    rows = rows.join(intervals, ["id", "variant"], "left").withColumn("removed", F.coalesce("removed", F.array()))
+    # The intervals grow with the corpus, so they are never broadcast; and a hash join need not sort the texts.
+    rows = rows.join(intervals.hint("shuffle_hash"), ["id", "variant"], "left")
+    rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     rows = rows.withColumn("words", F.regexp_extract_all(or_empty("row.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), 0))
     words, removed = F.col("words"), F.col("removed")
     return unpacked(
