@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, assert_own_columns_kept, documents, prose, with_clashing_columns
+from tests.support import failing_once
 from vanebook.llm import exchange
 from vanebook.llm.substrings import remove_repeated_passages
 
@@ -27,6 +28,11 @@ def repetitive_rows():
     return [(number * 37 % 101, " ".join(draw.choices("abcAé", k=draw.randint(0, 60)))) for number in range(101)]
 
 
+def summary(cleaned):
+    rows = cleaned.collect()
+    return Counter((row.doc_id, row.n_words, row.n_removed, *(row.text or "").encode().split()) for row in rows)
+
+
 @pytest.mark.parametrize(
     "rows, window",
     [
@@ -39,9 +45,14 @@ def repetitive_rows():
 )
 def test_removal_equals_brute_force(spark, monkeypatch, rows, window):
     monkeypatch.setattr(exchange, "TEXT_BYTES_PER_BUCKET", 3_000)
-    found = remove_repeated_passages(documents(spark, rows), window).collect()
-    summary = Counter((row.doc_id, row.n_words, row.n_removed, *(row.text or "").encode().split()) for row in found)
-    assert summary == brute_force(rows, window)
+    assert summary(remove_repeated_passages(documents(spark, rows), window)) == brute_force(rows, window)
+
+
+def test_relaying_through_groups_of_buckets_and_losing_tasks_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "TEXT_BYTES_PER_BUCKET", 100)
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", 10)
+    table = failing_once(documents(spark, repetitive_rows()))
+    assert summary(remove_repeated_passages(table, 5)) == brute_force(repetitive_rows(), 5)
 
 
 def test_touching_windows_merge_and_the_rest_keeps_its_layout(spark):

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, prose, with_clashing_columns
+from tests.support import failing_once
 from vanebook.llm.queries import archived_pages
 from vanebook.llm.warc import read_archives, write_archives
 from vanebook.llm.warc_records import DamagedArchive, encode_record, records_in_range
@@ -38,6 +39,12 @@ def test_pages_survive_the_round_trip_for_any_split(spark, tmp_path):
         write_archives(pages(spark, rows), folder)
 
 
+def test_tasks_that_die_and_run_again_leave_each_record_once(spark, tmp_path):
+    rows = [(number, "u", prose(number, 9)) for number in range(30)]
+    write_archives(failing_once(pages(spark, rows).select("page_id", "url", "html")), str(tmp_path))
+    assert bag(read_archives(spark, str(tmp_path)).selectExpr("page_id", "url", "string(payload)")) == Counter(rows)
+
+
 def test_large_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(1, large), (9, large), (9, large), (None, large), (2, small), (3, small), (4, None)]

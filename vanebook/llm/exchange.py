@@ -4,43 +4,77 @@ A task packs the records that go to the same bucket into one binary value, byte
 of ids and positions are nearly constant, so Spark's shuffle compression removes them.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vanebook.llm.frames import shuffle_partitions
 from vanebook.llm.words import run_starts, slices
 from vanebook.session import ship_library
 
 # There is a bucket for every so many bytes of text, so a bucket holds about a million records at any scale.
 TEXT_BYTES_PER_BUCKET = 6 << 20
+# Beyond this many buckets, a slice of text has too few records for each of them to be worth packing.
+MAX_FAN_OUT = 16_384
 
+_PACKED = "bucket INT, planes BINARY"
 
-def bucket_count(text_bytes: int | None) -> int:
-    return (text_bytes or 0) // TEXT_BYTES_PER_BUCKET + 1
+Emit = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def exchange(
     texts: DataFrame,
+    text_bytes: int | None,
     record: np.dtype,
-    emit: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    emit: Emit,
     reduce: Callable[[np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """``emit`` gives records and their buckets for each slice of ``texts``; ``reduce`` gets all records of a bucket."""
+    """``emit`` gives the records of a slice of ``texts`` and a hash of each; ``reduce`` gets a bucket of hashes."""
     ship_library(texts.sparkSession)
+    buckets = (text_bytes or 0) // TEXT_BYTES_PER_BUCKET + 1
+    packed = _sent(texts, emit, buckets) if buckets <= MAX_FAN_OUT else _relayed(texts, record, emit, buckets)
 
+    def receive(bucket: pa.Table) -> pa.Table:
+        return reduce(_unpacked(bucket["planes"], record))
+
+    return packed.groupBy("bucket").applyInArrow(receive, schema)
+
+
+def _sent(texts: DataFrame, emit: Emit, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield _packed(*emit(batch[part]))
+                records, hashes = emit(batch[part])
+                yield _packed(records, hashes % buckets)
+
+    return texts.mapInArrow(send, _PACKED)
 
-    def receive(bucket: pa.Table) -> pa.Table:
-        planes = [np.frombuffer(value.as_buffer(), np.uint8).reshape(record.itemsize, -1) for value in bucket["planes"]]
-        return reduce(np.ascontiguousarray(np.hstack(planes).T).view(record).ravel())
 
-    return texts.mapInArrow(send, "bucket BIGINT, planes BINARY").groupBy("bucket").applyInArrow(receive, schema)
+def _relayed(texts: DataFrame, record: np.dtype, emit: Emit, buckets: int) -> DataFrame:
+    """Sort in two passes, first into groups of buckets, so that each pass fans out only to the square root."""
+    spark, groups = texts.sparkSession, math.isqrt(buckets)
+    addressed = np.dtype([("record", record), ("bucket", "<u4")])
+
+    def emit_addressed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        records, hashes = emit(batch)
+        letters = np.empty(len(records), addressed)
+        letters["record"], letters["bucket"] = records, hashes % buckets
+        return letters, letters["bucket"]
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            letters = _unpacked(batch["planes"], addressed)
+            yield _packed(np.ascontiguousarray(letters["record"]), letters["bucket"])
+
+    # A group is only streamed through, so any number of tasks can share it.
+    share = F.spark_partition_id() % math.ceil(8 * shuffle_partitions(spark) / groups)
+    grouped = _sent(texts, emit_addressed, groups).withColumn("share", share).repartition("bucket", "share")
+    return grouped.sortWithinPartitions("bucket").mapInArrow(forward, _PACKED)
 
 
 def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -48,4 +82,9 @@ def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     rows, buckets = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0), buckets[order]
     starts = np.flatnonzero(run_starts(buckets))
     planes = [part.T.tobytes() for part in np.split(rows, starts)[1:]]
-    return pa.record_batch({"bucket": buckets[starts].astype(np.int64), "planes": pa.array(planes, pa.binary())})
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), "planes": pa.array(planes, pa.binary())})
+
+
+def _unpacked(values: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+    planes = [np.frombuffer(value.as_buffer(), np.uint8).reshape(record.itemsize, -1) for value in values]
+    return np.ascontiguousarray(np.hstack(planes).T).view(record).ravel()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanebook.llm.exchange import bucket_count, exchange
+from vanebook.llm.exchange import exchange
 from vanebook.llm.frames import or_empty, shuffle_partitions, staged, unpacked
 from vanebook.llm.incidence import Incidence, least_connected
 from vanebook.llm.words import run_starts, scramble, slices
@@ -114,16 +114,16 @@ def _linkable_rows(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def shingles(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([Incidence.of_texts(batch[part], width).to_arrow() for part in slices(batch)])
 
-    emit = partial(_column_entries, width=width, buckets=bucket_count(texts.agg(F.sum("bytes")).first()[0]))
-    private = exchange(texts.select("node", "text"), _ENTRY, emit, _sole_owners, "node BIGINT").groupBy("node").count()
-    sizes = texts.select("node", "size").where("size > 0").join(private, "node", "left")
+    text_bytes, emit = texts.agg(F.sum("bytes")).first()[0], partial(_column_entries, width=width)
+    owners = exchange(texts.select("node", "text"), text_bytes, _ENTRY, emit, _sole_owners, "node BIGINT")
+    sizes = texts.select("node", "size").where("size > 0").join(owners.groupBy("node").count(), "node", "left")
     linkable = sizes.where(100 * (F.col("size") - F.zeroifnull("count")) >= percent * F.col("size"))
     linkable = staged(linkable.select("node"), "linkable")
     chosen = narrowed_to(texts, linkable, ["node"]).join(linkable, "node", "left_semi")
     return staged(chosen.select("node", "copies", "size", shingles("text").alias("shingles")), "matrix")
 
 
-def _column_entries(texts: pa.RecordBatch, width: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _column_entries(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """One entry per distinct shingle of the slice, so that no frequent shingle can overload its bucket."""
     matrix = Incidence.of_texts(texts["text"], width)
     nodes, order = np.repeat(texts["node"].to_numpy(), matrix.sizes), np.argsort(matrix.shingles)
@@ -133,7 +133,7 @@ def _column_entries(texts: pa.RecordBatch, width: int, buckets: int) -> tuple[np
     hashes = scramble(matrix.shingles[np.concatenate([private, shared])])
     entries = np.empty(len(hashes), _ENTRY)
     entries["shingle"], entries["node"] = hashes, np.concatenate([nodes[private], np.full(len(shared), _SEVERAL_NODES)])
-    return entries, (hashes >> 32) % buckets
+    return entries, hashes >> 32
 
 
 def _sole_owners(entries: np.ndarray) -> pa.Table:

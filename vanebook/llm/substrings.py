@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.llm.exchange import bucket_count, exchange
+from vanebook.llm.exchange import exchange
 from vanebook.llm.frames import WORD, or_empty, staged, unpacked
 from vanebook.llm.words import RollingHash, Words, ranges, run_starts
 
@@ -33,9 +33,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     """
     rows = documents.select(F.struct("*").alias("row"), *_place_in_corpus(documents))
     texts = rows.select("id", "variant", "row.text")
-    buckets = bucket_count(texts.agg(F.sum(F.octet_length("text"))).first()[0])
-    emit = partial(_windows, window=window, buckets=buckets)
-    repeats = exchange(texts, _WINDOW, emit, _repeats, "id BIGINT, variant BIGINT, start INT")
+    text_bytes, emit = texts.agg(F.sum(F.octet_length("text"))).first()[0], partial(_windows, window=window)
+    repeats = exchange(texts, text_bytes, _WINDOW, emit, _repeats, "id BIGINT, variant BIGINT, start INT")
     starts = repeats.groupBy("id", "variant").agg(F.sort_array(F.collect_list("start")).alias("starts"))
     intervals = staged(starts.select("id", "variant", _merged(F.col("starts"), window).alias("removed")), "repeats")
 
@@ -60,7 +59,7 @@ def _place_in_corpus(documents: DataFrame) -> list[Column]:
     return [doc_id, (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("variant")]
 
 
-def _windows(texts: pa.RecordBatch, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(texts: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Repeats within the slice are settled at once and dealt out evenly, so no passage can overload its bucket."""
     words = Words.of(texts["text"])
     hashes, counts = words.hashes(), np.maximum(words.counts - window + 1, 0)
@@ -74,7 +73,7 @@ def _windows(texts: pa.RecordBatch, window: int, buckets: int) -> tuple[np.ndarr
     settled = _later_occurrences(windows)
     windows["hash"][settled] = _KNOWN_REPEAT
     bucket[settled] = bucket[:1] + (settled >> 8).astype(np.uint64)
-    return windows, bucket % buckets
+    return windows, bucket
 
 
 def _repeats(windows: np.ndarray) -> pa.Table:
