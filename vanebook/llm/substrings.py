@@ -32,7 +32,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     of mistaking it is about 1e-13 however large the corpus is.
     """
     rows = documents.select(F.struct("*").alias("row"), *_place_in_corpus(documents))
-    texts = rows.select("id", "variant", "row.text")
+    # Where a record is sent depends on its slice, so a repeated task must see its texts in the same order.
+    texts = rows.select("id", "variant", "row.text").sortWithinPartitions("id", "variant")
     text_bytes, emit = texts.agg(F.sum(F.octet_length("text"))).first()[0], partial(_windows, window=window)
     repeats = exchange(texts, text_bytes, _WINDOW, emit, _repeats, "id BIGINT, variant BIGINT, start INT")
     starts = repeats.groupBy("id", "variant").agg(F.sort_array(F.collect_list("start")).alias("starts"))
