@@ -120,6 +120,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert Path(first).parent == Path(shared_folder(spark))
 
 
+def test_a_brief_scratch_folder_takes_nothing_but_itself_along(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.publish_text("mine", "")
+    with folder.brief_scratch("work") as path:
+        Folder(spark, path).publish_text("draft", "")
+    assert folder.names() == ["mine"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +75,15 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def brief_scratch(self, label: str) -> Iterator[str]:
+        """Create a uniquely named subfolder, which is removed again when the block ends."""
+        path = self.new_scratch(label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
