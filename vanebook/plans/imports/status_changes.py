@@ -12,7 +12,7 @@ from vanebook.operators.merge import stack
 from vanebook.plans.imports.keys import with_unused_keys
 from vanebook.plans.imports.models import typed
 from vanebook.sources.files import materialize
-from vanebook.sources.layers import LayeredTable
+from vanebook.sources.layers import LayeredTable, revise
 from vanebook.sources.store import Warehouse
 from vanebook.sources.tables import Tables
 
@@ -76,16 +76,17 @@ def publish_status_changes(imports: DataFrame, warehouse: Warehouse) -> DataFram
 
     Added rows get unused status ids.
     """
-    registry = Tables(warehouse.spark, warehouse.root).registry()
+    tables = Tables(warehouse.spark, warehouse.root)
+    registry = tables.registry()
     changes = materialize(status_changes(imports, registry["registry_objects"]))
     history = narrowed_to(_as_history(registry["object_statuses"]), changes, ["object_id"])
     stored_id = F.when(F.col("row_origin") == "stored", F.col("row_id"))
     records = materialize(changed_rows(history, changes)).withColumns(
         {"model": F.lit("status"), "record_id": stored_id, "import_id": F.col("row_id")}
     )
-    table = warehouse.table("object_statuses")
-    table.merge(with_unused_keys(records, registry).withColumnRenamed("record_id", "status_id"), ["status_id"])
-    return table.read()
+    revised = with_unused_keys(records, registry).selectExpr("record_id AS status_id", *_CHANGE, "valid_to")
+    revise(warehouse.table("object_statuses"), "status_id", materialize(revised))
+    return tables["object_statuses"]
 
 
 def _as_history(statuses: DataFrame) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanebook.operators.joins import MAX_BROADCAST_KEYS, narrowed_to
+from vanebook.operators.latest import latest_per_key
 from vanebook.sources.store import StoredTable
 
 MAX_LAYERS = 12
 
+_LAYER = "layer"
+
 
 @dataclass(frozen=True)
 class LayeredTable:
@@ -48,3 +52,18 @@ class LayeredTable:
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return self.resolve(rows, self.keys).select(rows.columns)
+
+
+def revise(stored: StoredTable, key: str, rows: DataFrame) -> None:
+    """Add ``rows``, one per key, to a plain table as a layer that outranks everything stored so far."""
+    if not rows.isEmpty():
+        stored.append(rows.withColumn(_LAYER, F.lit(stored.version())))
+        stored.compact(partial(latest_per_key, keys=[key], order=[_LAYER]), MAX_LAYERS)
+
+
+def read_revised(stored: StoredTable, key: str) -> DataFrame:
+    """The rows that count in a table that :func:`revise` may have written to."""
+    rows = stored.read()
+    if _LAYER not in rows.columns:
+        return rows
+    return LayeredTable(stored, [key], partial(latest_per_key, order=[_LAYER])).read().drop(_LAYER)

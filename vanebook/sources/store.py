@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanebook.operators.joins import MAX_BROADCAST_KEYS
-from vanebook.operators.merge import merge
+from vanebook.operators.merge import merge, stack
 from vanebook.sources.files import Folder, scratch_folder
 
 _VERSIONS = "_versions"
@@ -71,8 +71,12 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self._seen = _Version(layout=layout)
 
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._newest().number
+
     def exists(self) -> bool:
-        return self._newest().number > 0
+        return self.version() > 0
 
     def last_batch(self) -> int | None:
         return self._newest().batch
@@ -124,7 +128,8 @@ class StoredTable:
         self._commit(rows, batch, _replacing(partitions), regroup=not 0 < len(partitions) <= _FEW_PARTITIONS)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._commit(rows, batch, _appending)
+        """A column that either the table or the rows lack is null there."""
+        self._commit(stack([self.read([]), rows]) if self.exists() else rows, batch, _appending)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key that is not stored yet. A row's key must decide its partition."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vanebook.sources.files import Folder
+from vanebook.sources.layers import read_revised
 from vanebook.sources.store import StoredTable, no_rows
 
 _ANSWER = "http_status INT, elapsed_ms INT, body STRING"
@@ -117,7 +118,7 @@ class Tables:
     def _scan(self, name: str) -> DataFrame:
         stored = self._stored(name)
         if stored.exists():
-            return stored.read()
+            return read_revised(stored, REGISTRY_KEYS[name]) if name in REGISTRY_KEYS else stored.read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def _stored(self, name: str) -> StoredTable:
