@@ -39,7 +39,8 @@ def find_benchmark_items(
     An item occurs if some passage differs from it by no more word edits than ``error_percent`` of its words. Words
     are runs of letters and digits, in lower case. A match has the ``item_id``, the least ``distance`` and the number
     of words up to the end of the first such passage, ``end_word``. No document is shuffled: the benchmark is broadcast
-    in blocks of about ``block_bytes``, with one pass over the corpus for each.
+    in blocks of about ``block_bytes``, with one pass over the corpus for each. Texts of any length are searched whole.
+    An empty table stays empty, an empty benchmark matches nothing, and only a column called ``name`` is replaced.
 
     Null and empty texts match nothing, and neither do items with fewer than ``min_words`` words, which are everyday
     phrases rather than leaks. Repeated items count once; repeated documents each get their matches. Ids may be null.

@@ -30,7 +30,11 @@ def sketch(text: Column, scale: int = 8, shingle_words: int = 5) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame, scale: int = 8, shingle_words: int = 5) -> DataFrame:
-    """Add each row's ``sketch``, without a shuffle. Equal texts, and so repeated rows, have equal sketches."""
+    """Add the ``sketch`` of each row's whole text, however long, without a shuffle.
+
+    Equal texts, and so repeated rows, have equal sketches; those of null and empty texts are empty. An empty table
+    stays empty. No other column is read, and only one called ``sketch`` is replaced.
+    """
     return documents.withColumn("sketch", sketch(F.col("text"), scale, shingle_words))
 
 

@@ -44,7 +44,8 @@ def similarity_classes(
 
     A text shorter than a shingle is one shingle. Null and wordless texts have none and link with nothing. Repeated
     rows link with each other. A row without an id links like any other, but never names a component.
-    An empty table gives an empty result.
+    An empty table gives an empty result. A long text counts with all its shingles. Other columns stay, unless they
+    have the names of the three that are added.
     """
     rows = _with_digests(documents).join(_text_classes(documents, shingle_words, percent, block_entries), "digest")
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))

@@ -57,7 +57,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged from every byte of the text and from nothing else.
 
     A text that is null, empty or without letters is ``und`` with score 0, as is every text if the model had nothing
-    to learn from. Of tied languages the first by name wins. Each row, repeated or not, is judged where it lies.
+    to learn from. Of tied languages the first by name wins. Each row, repeated or not, is judged where it lies,
+    so an empty table stays empty. Other columns stay, unless they have the names of the two that are added.
     """
     ship_library(documents.sparkSession)
 

@@ -29,7 +29,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     ``license_sentences`` has the evidence: the identifiers of the known sentences, in order. A grant that fits no rule
     is ``Unknown``. Of equally strict licences the last by name is given. Texts without a notice, null and empty ones
-    included, have no licences and the category ``none``. Each row, repeated or not, is scanned whole where it lies.
+    included, have no licences and the category ``none``. Each row, repeated or not and however long, is scanned whole
+    where it lies, so an empty table stays empty. No other column is read, and namesakes of these four are replaced.
     """
     mentions = let(F.lower("text"), lambda text: reduce(or_, (text.contains(keyword) for keyword in KEYWORDS)))
     sentences = F.split(F.regexp_replace("text", _TAG_LINE, "$1\n"), _SENTENCE_END)

@@ -51,7 +51,8 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, name: s
 
     Positions count code points, and spans of different kinds may overlap. Spans that are certain by their format are
     always included, with score 1; a score equal to its threshold is accepted. Null and empty texts have no spans.
-    Each row, repeated or not, is scanned whole where it lies.
+    Each row, repeated or not and however long, is scanned whole where it lies, so an empty table stays empty. No other
+    column is read, and only one called ``name`` is replaced.
     """
     probability = classifier.trees.sql(lambda feature: f"span.features[{feature}]")
     thresholds = ", ".join(f"'{kind}', {threshold!r}D" for kind, threshold in classifier.thresholds.items())

@@ -24,7 +24,8 @@ def assign_shards(
     For a manifest alone, pass only ids and a positive ``size``, and no text is moved.
 
     Null keys come first. Tied and repeated rows each get a slot, in input order, and may fall into different shards.
-    Null and empty texts have size 1. An empty table gives an empty result.
+    Null and empty texts have size 1, and a long one is never split. An empty table gives an empty result. Other columns
+    stay, unless they are called ``shard`` or ``slot``.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

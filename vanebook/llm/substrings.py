@@ -26,7 +26,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     maximal intervals of word positions (``start``, exclusive ``end``). A kept word keeps the white space after it.
 
     Null, empty and short texts stay as they are. Repeated rows are one document and share its result. Different texts
-    under one id are ordered by their hashes, and null ids come last. An empty table gives an empty result.
+    under one id are ordered by their hashes, and null ids come last. An empty table gives an empty result. A long
+    text is hashed whole. Other columns stay, unless they have the names of the three that are added.
 
     A window is compared by 64 bits within a bucket of about a million that an independent hash chooses, so the chance
     of mistaking it is about 1e-13 however large the corpus is.
