@@ -75,7 +75,8 @@ def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.Argume
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in commands.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             if parameter.name == "answers":
                 live = {"action": "store_const", "const": LiveAnswers(), "help": "send the requests over HTTP"}
