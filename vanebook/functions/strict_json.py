@@ -4,6 +4,8 @@
 from a null. Variants keep those differences, and keep the parsing inside the JVM.
 """
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from vanebook.session import ship_library
 # What ``schema_of_variant`` answers for a JSON null, string and integer.
 NULL, STRING, INTEGER = "VOID", "STRING", "BIGINT"
 
+_TEXT = "_json_text"
+
 _JSON_TYPES = {
     NULL: "null",
     STRING: "string",
@@ -35,28 +39,38 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataF
     key the last value counts; Spark only offers that as a session setting, so this turns it on.
     No size or depth makes a text invalid: long texts that Spark refuses are parsed once more, in Python.
     """
-    ship_library(rows.sparkSession)
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark = rows.sparkSession
+    ship_library(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    for column, step in [(_TEXT, text), *_parsing_steps(name, data_type, spark.sparkContext.applicationId)]:
+        rows = rows.withColumn(column, step)
+    return rows.drop(_TEXT)
+
+
+@cache
+def _parsing_steps(name: str, data_type: str, application: str) -> list[tuple[str, Column]]:
+    """Building these takes longer than a small job does. A Python function belongs to the application that made it."""
+    text, shape = F.col(_TEXT), DataType.fromDDL(data_type.replace("VARIANT", "STRING"))
     # The parser stops after the first value and ignores the rest. Parsing the text as the first of two
     # array elements exposes trailing text: the second, a checksum, is found only if nothing is in between.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_json = F.try_variant_get(name, "$[1]", "bigint").eqNullSafe(seal)
     parsed = F.struct(F.lit(True).alias("is_json"), F.try_variant_get(name, "$[0]", data_type).alias("value"))
-    rows = rows.withColumn(name, sealed).withColumn(name, F.when(is_json, parsed))
-
-    shape, second = DataType.fromDDL(data_type.replace("VARIANT", "STRING")), f"_second_{name}"
 
     @F.arrow_udf(StructType().add("value", shape))
     def parse_oversized(texts: pa.Array) -> pa.Array:
         return parse_texts(texts, shape)
 
-    rows = rows.withColumn(second, F.when(F.col(name).isNull() & (F.octet_length(text) > LOWEST_LIMIT), text))
-    # Otherwise Spark would copy the first parse into this call's argument.
-    rows = rows.withColumn(second, parse_oversized.asNondeterministic()(second))
-    value = _with_variants(F.col(second)["value"], shape)
-    second_opinion = F.struct(F.col(second).isNotNull().alias("is_json"), value.alias("value"))
-    return rows.withColumn(name, F.coalesce(name, second_opinion)).drop(second)
+    second_opinion = F.struct(text.isNotNull().alias("is_json"), _with_variants(text["value"], shape).alias("value"))
+    return [
+        (name, sealed),
+        (name, F.when(is_json, parsed)),
+        (_TEXT, F.when(F.col(name).isNull() & (F.octet_length(text) > LOWEST_LIMIT), text)),
+        # If the call were deterministic, Spark would copy the first parse into its argument.
+        (_TEXT, parse_oversized.asNondeterministic()(text)),
+        (name, F.coalesce(name, second_opinion)),
+    ]
 
 
 def _with_variants(value: Column, shape: DataType) -> Column:
