@@ -42,7 +42,9 @@ def exchange(
     def receive(bucket: pa.Table) -> pa.Table:
         return reduce(_unpacked(bucket["planes"], record))
 
-    return packed.groupBy("bucket").applyInArrow(receive, schema)
+    # Buckets are equally large and few per task, so dealing them in turn balances better than hashing them.
+    dealt = packed.repartitionById(min(buckets, shuffle_partitions(texts.sparkSession)), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(receive, schema)
 
 
 def _sent(texts: DataFrame, emit: Emit, buckets: int) -> DataFrame:
