@@ -1,12 +1,13 @@
 """DataFrame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanebook.session import overridden
-from vanebook.sources.files import scratch_folder
+from vanebook.sources.files import Folder, scratch_folder, shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,8 +23,18 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint the copy is compressed and can be read by column. The shuffles that led to it are freed at once.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A ``staged`` copy that is too large to keep beyond the block."""
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).brief_scratch(label) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
     with overridden(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.llm.exchange import exchange
-from vanebook.llm.frames import or_empty, shuffle_partitions, staged, unpacked
+from vanebook.llm.frames import or_empty, shuffle_partitions, staged, staged_briefly, unpacked
 from vanebook.llm.incidence import Incidence, least_connected
 from vanebook.llm.words import run_starts, scramble, slices
 from vanebook.operators.components import connected_components
@@ -81,13 +81,14 @@ def _text_classes(documents: DataFrame, width: int, percent: int, block_entries:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
     ship_library(documents.sparkSession)
-    texts = _distinct_texts(documents, width)
-    matrix = _linkable_rows(texts, width, percent)
+    with staged_briefly(_distinct_texts(documents, width), "texts") as texts:
+        nodes = staged(texts.drop("text", "bytes"), "nodes")
+        matrix = _linkable_rows(texts, width, percent)
     forest = _multiply(matrix, _tiles(_prefixes(matrix, percent), percent, block_entries), percent)
 
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(forest, "node", "root")
-    nodes = texts.drop("text").join(links, "node", "left").join(components, "node", "left")
+    nodes = nodes.join(links, "node", "left").join(components, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min(_precedence(F.col("doc_id"), F.col("digest"))).alias("first"))
     all_links = F.when(F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
@@ -105,7 +106,7 @@ def _distinct_texts(documents: DataFrame, width: int) -> DataFrame:
         F.min("row.doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("row.text").alias("text")
     )
     numbered = texts.withColumns({"size": set_size("text"), "bytes": F.octet_length("text")})
-    return staged(numbered.withColumn("node", F.monotonically_increasing_id()), "texts")
+    return numbered.withColumn("node", F.monotonically_increasing_id())
 
 
 def _linkable_rows(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -147,7 +148,7 @@ def _sole_owners(entries: np.ndarray) -> pa.Table:
 def _prefixes(matrix: DataFrame, percent: int) -> DataFrame:
     """Each row's rarest shingles: all but the most frequent ones, which alone are too few for a link."""
     entries = matrix.select("node", F.explode("shingles").alias("shingle"))
-    shared = join_summary(entries, entries.groupBy("shingle").count().where("count > 1"), ["shingle"])
+    shared = entries.join(staged(entries.groupBy("shingle").count().where("count > 1"), "frequencies"), "shingle")
     from_frequent = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
     ranked = shared.withColumn("rank", from_frequent.cast("long")).join(matrix.select("node", "size"), "node")
     return staged(ranked.where(f"100 * rank >= {percent} * size").select("node", "size", "shingle", "rank"), "prefixes")
