@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.llm.frames import staged, unused_name
+from vanebook.llm.frames import prepare_python_tasks, staged, unused_name
 from vanebook.llm.words import RollingHash, Words, ranges, run_starts, slices
-from vanebook.session import ship_library
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, distance: INT, end_word: BIGINT>>"
 _MATCH = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end_word", pa.int64())])
@@ -48,7 +47,7 @@ def find_benchmark_items(
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("error_percent must be from 0 to 99, and min_words positive")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_python_tasks(spark)
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
     found = documents.withColumn(name, F.array().cast(_MATCHES))

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.llm.frames import shuffle_partitions
+from vanebook.llm.frames import prepare_python_tasks, shuffle_partitions
 from vanebook.llm.words import run_starts, slices
-from vanebook.session import ship_library
 
 # There is a bucket for every so many bytes of text, so a bucket holds about a million records at any scale.
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -35,7 +34,7 @@ def exchange(
     schema: str,
 ) -> DataFrame:
     """``emit`` gives the records of a slice of ``texts`` and a hash of each; ``reduce`` gets a bucket of hashes."""
-    ship_library(texts.sparkSession)
+    prepare_python_tasks(texts.sparkSession)
     buckets = (text_bytes or 0) // TEXT_BYTES_PER_BUCKET + 1
     packed = _sent(texts, emit, buckets) if buckets <= MAX_FAN_OUT else _relayed(texts, record, emit, buckets)
 

@@ -6,12 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vanebook.session import overridden
+from vanebook.session import overridden, ship_library
 from vanebook.sources.files import Folder, scratch_folder, shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +41,12 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library, and bound the batches of text that a task holds unless the session has its own bound."""
+    ship_library(spark)
+    spark.conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.llm.exchange import exchange
-from vanebook.llm.frames import or_empty, shuffle_partitions, staged, staged_briefly, unpacked
+from vanebook.llm.frames import or_empty, prepare_python_tasks, shuffle_partitions, staged, staged_briefly, unpacked
 from vanebook.llm.incidence import Incidence, least_connected
 from vanebook.llm.words import run_starts, scramble, slices
 from vanebook.operators.components import connected_components
 from vanebook.operators.joins import join_summary, narrowed_to
-from vanebook.session import ship_library
 
 # A shingle is cut to 32 bits here. A collision only makes a private shingle seem shared, which loses no link.
 _ENTRY = np.dtype([("shingle", "<u4"), ("node", "<i8")])
@@ -80,7 +79,7 @@ def _text_classes(documents: DataFrame, width: int, percent: int, block_entries:
     """Per distinct text its ``digest``, ``size``, the ``links`` of each copy and the ``first`` row of its component."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
-    ship_library(documents.sparkSession)
+    prepare_python_tasks(documents.sparkSession)
     with staged_briefly(_distinct_texts(documents, width), "texts") as texts:
         nodes = staged(texts.drop("text", "bytes"), "nodes")
         matrix = _linkable_rows(texts, width, percent)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanebook.llm.byte_network import PADDING, WINDOW_BYTES, ByteNetwork
-from vanebook.llm.frames import with_fields
+from vanebook.llm.frames import prepare_python_tasks, with_fields
 from vanebook.llm.words import flat_bytes, offsets_of, ranges, slices
-from vanebook.session import ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -60,7 +59,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     to learn from. Of tied languages the first by name wins. Each row, repeated or not, is judged where it lies,
     so an empty table stays empty. Other columns stay, unless they have the names of the two that are added.
     """
-    ship_library(documents.sparkSession)
+    prepare_python_tasks(documents.sparkSession)
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")
     def predict(texts: pa.Array) -> pa.Array:

@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.llm.frames import or_empty, unpacked
+from vanebook.llm.frames import or_empty, prepare_python_tasks, unpacked
 from vanebook.llm.prefix_sums import prefix_sums
 from vanebook.llm.tokens import encoder_for, tokenizer_file
 from vanebook.llm.words import offsets_of, slices
-from vanebook.session import ship_library
 
 VOCABULARY, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 2, 4096
 
@@ -44,7 +43,7 @@ def decompose(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    ship_library(documents.sparkSession)
+    prepare_python_tasks(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.

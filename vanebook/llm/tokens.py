@@ -79,6 +79,8 @@ class WordEncoder(TextEncoder):
             kept = len(self._words) * 3 // 4
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]
+        # Arrow would otherwise hold on to the space of every earlier, smaller array of words.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from vanebook.llm.frames import or_empty, shuffle_partitions, staged
+from vanebook.llm.frames import or_empty, prepare_python_tasks, shuffle_partitions, staged
 from vanebook.llm.warc_records import DamagedArchive, Record, encode_record, records_in_range
 from vanebook.llm.words import SLICE_BYTES, slices
-from vanebook.session import ship_library
 from vanebook.sources.files import Folder
 
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -53,7 +52,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     target = Folder(pages.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    ship_library(pages.sparkSession)
+    prepare_python_tasks(pages.sparkSession)
     address, stamp = target.address(), (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +72,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 << 20)
     is needed and the result does not depend on the split. A damaged file fails the job. ``fields`` has the whole
     header, by lower-case name; the ``payload`` of a revisit is empty.
     """
-    ship_library(spark)
+    prepare_python_tasks(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).where("length > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
     splits = files.select("path", "length", F.explode(starts).alias("start"))
