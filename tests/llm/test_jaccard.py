@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, assert_own_columns_kept, bag, documents, edited, prose, with_clashing_columns
-from vanebook.llm import exchange
+from vanebook.llm import blocked_product, exchange
+from vanebook.llm.blocked_product import BlockedProduct
 from vanebook.llm.incidence import Incidence, least_connected
 from vanebook.llm.jaccard import drop_near_duplicates, similarity_classes
 
@@ -58,6 +59,48 @@ def test_classes_equal_brute_force(spark, monkeypatch, rows, width, percent):
     assert bag(classes, "doc_id", "n_shingles", "component_id", "n_links") == brute_force(rows, width, percent)
 
 
+def crowd_with_strays():
+    """Near copies that fill many blocks. Some strays link with a single one of them, and others with none."""
+    base = [f"w{number}" for number in range(40)]
+    copies = [[*base, f"own{number}", f"more{number}"] for number in range(240)]
+    attached = [[*base[: 4 * at], *base[4 * at + 8 :], *words[-2:]] for at, words in enumerate(copies[::30])]
+    loose = [[*base[:at], *base[at + 9 :], f"own{at}"] for at in range(1, 29, 4)]
+    return list(enumerate(map(" ".join, copies + attached + loose)))
+
+
+@pytest.mark.parametrize(
+    "rows, width, percent, block_entries",
+    [(crowd_with_strays(), 1, 80, 9_000), (families(), 3, 85, 5_000), (dense(), 1, 60, 5_000)],
+    ids=["strays", "families", "dense"],
+)
+def test_components_alone_equal_brute_force(spark, monkeypatch, rows, width, percent, block_entries):
+    last_passes, links_across = [], BlockedProduct._links_across
+
+    def noted(product, entries):
+        last_passes.append(entries)
+        return links_across(product, entries)
+
+    monkeypatch.setattr(BlockedProduct, "_links_across", noted)
+    monkeypatch.setattr(blocked_product, "FEW_PARTS", 1)
+    classes = similarity_classes(documents(spark, rows), width, percent, block_entries, count_links=False)
+    expected = Counter((*row[:3], None) for row in brute_force(rows, width, percent).elements())
+    assert bag(classes, "doc_id", "n_shingles", "component_id", "n_links") == expected
+    assert last_passes
+
+
+def test_dropping_a_crowd_of_near_copies_sends_each_to_about_one_tile(spark, monkeypatch):
+    sent, multiply = [], BlockedProduct._multiply
+
+    def counted(product, tiles):
+        sent.append(tiles.count())
+        return multiply(product, tiles)
+
+    monkeypatch.setattr(BlockedProduct, "_multiply", counted)
+    rows = [(number, f"{prose('crowd', 100)} x{number}") for number in range(2_000)]
+    assert bag(drop_near_duplicates(documents(spark, rows), block_entries=18_000)) == Counter(rows[:1])
+    assert sum(sent) < 1.1 * len(rows)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     rows = [(5, "a b c d e"), (3, "a b c d"), (3, "a b c d"), (4, "A b c d"), (1, "a b c"), (None, "a b c")]
     unlinked = [(None, "x"), (6, None), (7, " "), (7, " ")]

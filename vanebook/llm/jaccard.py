@@ -4,11 +4,7 @@ Two linked texts share at least ``percent`` of either one's shingles. Everything
 
 1. Exact copies become one row of the matrix.
 2. A column with one entry adds nothing to any overlap. A row with too many such private shingles has no link.
-3. With shingles ordered from rare to frequent, two linked rows share one of their first few, their prefixes (Bayardo
-   et al., "Scaling Up All Pairs Similarity Search", 2007). Boilerplate is frequent, so it stays out of them.
-4. Rows with similar prefixes form blocks of bounded size. A row is sent to the tile of two blocks only if the other
-   block shares its prefix and has rows of a fitting size. A large group of near copies thus spans many tiles.
-5. A tile multiplies its blocks, and returns a count of links and one edge of a spanning forest per row, never pairs.
+3. The remaining rows are multiplied in tiles, and only where their sizes and rarest shingles allow a link.
 """
 
 from functools import partial
@@ -18,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vanebook.llm.blocked_product import BlockedProduct
 from vanebook.llm.exchange import exchange
-from vanebook.llm.frames import or_empty, prepare_python_tasks, shuffle_partitions, staged, staged_briefly, unpacked
-from vanebook.llm.incidence import Incidence, least_connected
+from vanebook.llm.frames import or_empty, prepare_python_tasks, staged, staged_briefly, unpacked
+from vanebook.llm.incidence import Incidence
 from vanebook.llm.words import run_starts, scramble, slices
 from vanebook.operators.components import connected_components
 from vanebook.operators.joins import join_summary, narrowed_to
@@ -29,12 +26,13 @@ from vanebook.operators.joins import join_summary, narrowed_to
 _ENTRY = np.dtype([("shingle", "<u4"), ("node", "<i8")])
 _SEVERAL_NODES = -1
 
-# Each row weighs this many entries more than it has, which also bounds the rows of a block.
-_ROW_WEIGHT = 256
-
 
 def similarity_classes(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80, block_entries: int = 1 << 18
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_entries: int = 1 << 18,
+    count_links: bool = True,
 ) -> DataFrame:
     """Add ``n_shingles``, ``n_links`` and ``component_id``, the smallest id that links lead to, itself included.
 
@@ -45,8 +43,12 @@ def similarity_classes(
     rows link with each other. A row without an id links like any other, but never names a component.
     An empty table gives an empty result. A long text counts with all its shingles. Other columns stay, unless they
     have the names of the three that are added.
+
+    Counting compares every two distinct near copies. Without ``count_links``, ``n_links`` is null and the components
+    are the same, but rows that are known to be connected are no longer compared.
     """
-    rows = _with_digests(documents).join(_text_classes(documents, shingle_words, percent, block_entries), "digest")
+    classes = _text_classes(documents, shingle_words, percent, block_entries, count_links)
+    rows = _with_digests(documents).join(classes, "digest")
     component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))
     return unpacked(rows, n_shingles=F.col("size"), component_id=component, n_links=F.col("links"))
 
@@ -58,7 +60,7 @@ def drop_near_duplicates(
 
     Of rows that tie for it, exactly one stays. Null and wordless texts are linked with nothing, so they all stay.
     """
-    classes = _text_classes(documents, shingle_words, percent, block_entries)
+    classes = _text_classes(documents, shingle_words, percent, block_entries, count_links=False)
     firsts = classes.where("size > 0 AND digest = first.digest").select("first")
     rows = _with_digests(documents).withColumn("first", _precedence(F.col("row.doc_id"), F.col("digest")))
     ties = Window.partitionBy("first").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
@@ -75,7 +77,7 @@ def _precedence(doc_id: Column, digest: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
 
 
-def _text_classes(documents: DataFrame, width: int, percent: int, block_entries: int) -> DataFrame:
+def _text_classes(documents: DataFrame, width: int, percent: int, block_entries: int, count_links: bool) -> DataFrame:
     """Per distinct text its ``digest``, ``size``, the ``links`` of each copy and the ``first`` row of its component."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
@@ -83,15 +85,18 @@ def _text_classes(documents: DataFrame, width: int, percent: int, block_entries:
     with staged_briefly(_distinct_texts(documents, width), "texts") as texts:
         nodes = staged(texts.drop("text", "bytes"), "nodes")
         matrix = _linkable_rows(texts, width, percent)
-    forest = _multiply(matrix, _tiles(_prefixes(matrix, percent), percent, block_entries), percent)
-
-    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(forest, "node", "root")
-    nodes = nodes.join(links, "node", "left").join(components, "node", "left")
+    product = BlockedProduct(matrix, percent, block_entries)
+    if count_links:
+        forest = product.all_links()
+        nodes = nodes.join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        links = F.when(F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
+    else:
+        forest, links = product.spanning_links(), F.lit(None).cast("long")
+
+    nodes = nodes.join(connected_components(forest, "node", "root"), "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min(_precedence(F.col("doc_id"), F.col("digest"))).alias("first"))
-    all_links = F.when(F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
-    classes = join_summary(nodes, firsts, ["component"]).select("digest", "size", all_links.alias("links"), "first")
+    classes = join_summary(nodes, firsts, ["component"]).select("digest", "size", links.alias("links"), "first")
     return staged(classes, "classes")
 
 
@@ -142,57 +147,3 @@ def _sole_owners(entries: np.ndarray) -> pa.Table:
     opens = run_starts(entries["shingle"][order])
     owners = entries["node"][order[opens & np.roll(opens, -1)]]
     return pa.table({"node": np.sort(owners[owners != _SEVERAL_NODES])})
-
-
-def _prefixes(matrix: DataFrame, percent: int) -> DataFrame:
-    """Each row's rarest shingles: all but the most frequent ones, which alone are too few for a link."""
-    entries = matrix.select("node", F.explode("shingles").alias("shingle"))
-    shared = entries.join(staged(entries.groupBy("shingle").count().where("count > 1"), "frequencies"), "shingle")
-    from_frequent = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
-    ranked = shared.withColumn("rank", from_frequent.cast("long")).join(matrix.select("node", "size"), "node")
-    return staged(ranked.where(f"100 * rank >= {percent} * size").select("node", "size", "shingle", "rank"), "prefixes")
-
-
-def _blocks(prefixes: DataFrame, block_entries: int) -> DataFrame:
-    """Group the rows by the shingle that their prefix shares with most others, and cut heavy groups into parts."""
-    shared = join_summary(prefixes, prefixes.groupBy("shingle").count().where("count > 1"), ["shingle"])
-    rows = shared.groupBy("node", "size").agg(F.max(F.struct("count", "shingle"))["shingle"].alias("hub"))
-    parts = rows.groupBy("hub").agg(F.ceil(F.sum(F.col("size") + _ROW_WEIGHT) / block_entries).alias("parts"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return staged(join_summary(rows, parts, ["hub"]).select("node", block.alias("block")), "blocks")
-
-
-def _tiles(prefixes: DataFrame, percent: int, block_entries: int) -> DataFrame:
-    """Each ``node`` with its ``block`` and every ``partner`` block that may hold a row it links with.
-
-    If a shingle is the rarest that two rows share, they share no more than its rank in either of them.
-    """
-    entries = prefixes.join(_blocks(prefixes, block_entries), "node")
-    # The largest partner that a row can link with through this shingle, times ``percent``.
-    entries = entries.withColumn("reach", (100 + percent) * F.col("rank") - percent * F.col("size"))
-    offers = entries.groupBy("shingle", F.col("block").alias("partner")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("rows")
-    )
-    fitting = f"{percent} * least_size <= reach AND {percent} * size <= most_reach AND (partner != block OR rows > 1)"
-    return entries.join(offers, "shingle").where(fitting).select("node", "block", "partner").distinct()
-
-
-def _multiply(matrix: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, counting copies, and a ``root`` that it is connected with."""
-
-    def product(tile: pa.Table) -> pa.Table:
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        rows, columns = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-        left, right = (Incidence.from_arrow(tile["shingles"].take(side).combine_chunks()) for side in (rows, columns))
-        linked = (100 + percent) * left.overlaps(right) >= percent * np.add.outer(left.sizes, right.sizes)
-        one, other = np.nonzero(np.triu(linked, 1) if tile["low"][0] == tile["high"][0] else linked)
-        one, other = rows[one], columns[other]
-        links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-        roots, kept = nodes[least_connected(one, other, len(tile))], links > 0
-        return pa.table({"node": nodes[kept], "root": roots[kept], "links": links[kept].astype(np.int64)})
-
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    sent = tiles.join(matrix, "node").select("node", "copies", "shingles", "block", low, high)
-    # A tile costs far more than its bytes suggest, so the partitions must not be merged by size.
-    sent = sent.repartition(shuffle_partitions(matrix.sparkSession), "low", "high")
-    return staged(sent.groupBy("low", "high").applyInArrow(product, "node BIGINT, root BIGINT, links BIGINT"), "forest")
