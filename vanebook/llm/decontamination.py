@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanebook.llm.frames import prepare_python_tasks, staged, unused_name
-from vanebook.llm.words import RollingHash, Words, ranges, run_starts, slices
+from vanebook.llm.pieces import Hits, PieceIndex
+from vanebook.llm.words import Words, run_starts, slices
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, distance: INT, end_word: BIGINT>>"
 _MATCH = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end_word", pa.int64())])
@@ -22,7 +23,6 @@ _MATCH = pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end_wor
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Other separators are replaced by a space; characters of scripts that use no spaces become words of their own.
 _SPACED_OUT = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7f\p{L}\p{M}\p{N}]"
-_SIEVE_BITS = 22
 
 
 def find_benchmark_items(
@@ -55,7 +55,7 @@ def find_benchmark_items(
         if block:
             found = staged(found, "matches")
         chosen = items.where(F.col("text").isNotNull() & (F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block))
-        index = spark.sparkContext.broadcast(_PieceIndex(chosen.collect(), error_percent, min_words))
+        index = spark.sparkContext.broadcast(_ItemMatcher(chosen.collect(), error_percent, min_words))
         found = found.withColumn(name, F.sort_array(F.concat(name, _search(index))))
     return found
 
@@ -102,57 +102,37 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _SPACED_OUT, r" \1 "), _ASCII_SEPARATORS)
 
 
-class _PieceIndex:
-    """The pieces of some benchmark items, sorted by their hashes."""
+class _ItemMatcher:
+    """Some benchmark items with the index of their pieces."""
 
     def __init__(self, items: list, error_percent: int, min_words: int):
         words = _plain_words(pa.array([item.text for item in items], pa.string()))
         self._item_ids = [item.item_id for item in items]
         self._words, self._first, self._sizes = words.hashes(), words.first, words.counts
         self._budgets = self._sizes * error_percent // 100
-
-        pieces = np.where(self._sizes >= min_words, self._budgets + 1, 0)
-        item, number = np.repeat(np.arange(len(items)), pieces), ranges(0, pieces)
-        starts, ends = (self._sizes[item] * edge // pieces[item] for edge in (number, number + 1))
-        hashes = RollingHash(self._words).of_runs(self._first[item] + starts, ends - starts)
-        order = np.argsort(hashes)
-        self._hashes, self._items, self._starts = hashes[order], item[order], starts[order]
-        self._lengths = np.unique(ends - starts).tolist()
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[hashes >> (64 - _SIEVE_BITS)] = True
+        self._pieces = PieceIndex(self._words, self._first, np.where(self._sizes >= min_words, self._budgets + 1, 0))
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = _plain_words(texts)
         hashes, best = words.hashes(), {}
-        for text, item, start, end in self._suspect_passages(hashes, words.first):
-            pattern = self._words[self._first[item] : self._first[item + 1]]
-            distance, length = closest_passage(pattern.tolist(), hashes[start:end].tolist())
-            if distance <= self._budgets[item]:
-                match = (distance, start + length - int(words.first[text]))
-                best[text, item] = min(match, best.get((text, item), match))
+        for hits in self._pieces.hits(hashes):
+            for text, item, start, end in self._suspect_passages(hits, words.first):
+                pattern = self._words[self._first[item] : self._first[item + 1]]
+                distance, length = closest_passage(pattern.tolist(), hashes[start:end].tolist())
+                if distance <= self._budgets[item]:
+                    match = (distance, start + length - int(words.first[text]))
+                    best[text, item] = min(match, best.get((text, item), match))
         found = [[] for _ in range(len(texts))]
         for (text, item), match in best.items():
             found[text].append((self._item_ids[item], *match))
         return pa.array(found, pa.list_(_MATCH))
 
-    def _hits(self, hashes: np.ndarray) -> np.ndarray:
-        """Two rows: the word positions at which a piece occurs, and those pieces."""
-        rolling, hits = RollingHash(hashes), [np.empty((2, 0), np.int64)]
-        for length in self._lengths:
-            runs = rolling.of_every_run(length)
-            places = np.flatnonzero(self._sieve[(runs >> (64 - _SIEVE_BITS)).view(np.int64)])
-            low, high = (np.searchsorted(self._hashes, runs[places], side) for side in ("left", "right"))
-            hits.append(np.stack([np.repeat(places, high - low), ranges(low, high - low)]))
-        return np.hstack(hits)
-
-    def _suspect_passages(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[list[int]]:
-        """Text, item and word range around the hits. Ranges that overlap are joined, so no word is compared twice."""
-        places, pieces = self._hits(hashes)
-        texts, items = np.searchsorted(first, places, "right") - 1, self._items[pieces]
-        aligned = places - self._starts[pieces]
-        order = np.lexsort((aligned, items, texts))
-        texts, items, aligned = texts[order], items[order], aligned[order]
+    def _suspect_passages(self, hits: Hits, first: np.ndarray) -> list[list[int]]:
+        """Text, item and word range around the hits. Ranges that overlap are joined, to be compared only once."""
+        texts = np.searchsorted(first, hits.places, "right") - 1
+        order = np.lexsort((hits.aligned, hits.items, texts))
+        texts, items, aligned = texts[order], hits.items[order], hits.aligned[order]
         starts = np.maximum(aligned - self._budgets[items], first[texts])
         ends = np.minimum(aligned + self._sizes[items] + self._budgets[items], first[texts + 1])
         opens = run_starts(texts, items) | (starts > np.roll(ends, 1))
-        yield from np.column_stack([texts[opens], items[opens], starts[opens], ends[np.roll(opens, -1)]]).tolist()
+        return np.column_stack([texts[opens], items[opens], starts[opens], ends[np.roll(opens, -1)]]).tolist()
