@@ -1,10 +1,12 @@
 import random
+from unittest.mock import patch
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, with_clashing_columns
 from vanebook.llm.decontamination import closest_passage, decontaminate, find_benchmark_items
+from vanebook.llm.frames import staged
 
 
 def by_table(pattern, text):
@@ -64,3 +66,28 @@ def test_odd_items_and_an_empty_benchmark_remove_nothing_else(spark):
     assert bag(decontaminate(table, benchmark(spark, []))) == bag(table)
     items = benchmark(spark, [(1, None), (2, ""), (3, "one"), (4, prose("repeated", 20))])
     assert bag(decontaminate(table, items)) == bag(table.where("NOT doc_id <=> 906"))
+
+
+def test_items_of_one_template_give_the_matches_of_brute_force(spark):
+    items = [f"{prose('template', 10)} {prose(number, number % 20)}" for number in range(120)]
+    texts = [f"{prose(-1, number % 9)} {edited(item, number % 7, number)}" for number, item in enumerate(items[:50])]
+    expected = {
+        number: [
+            (item_id, *match)
+            for item_id, item in enumerate(map(str.split, items))
+            if (match := by_table(item, text.split()))[0] <= len(item) // 5
+        ]
+        for number, text in enumerate(texts)
+    }
+    found = find_benchmark_items(documents(spark, list(enumerate(texts))), benchmark(spark, enumerate(items)))
+    assert {row.doc_id: row.matches for row in found.collect()} == expected
+
+
+def test_further_blocks_store_no_texts_and_keep_odd_rows_and_columns(spark):
+    table = with_clashing_columns(documents(spark, ODD_ROWS))
+    items = benchmark(spark, enumerate(prose(seed, 20) for seed in ("repeated", "same id", "other text", "absent")))
+    with patch("vanebook.llm.decontamination.staged", wraps=staged) as stores:
+        kept = decontaminate(table, items, block_bytes=250)
+    assert stores.called and not any("text" in call.args[0].columns for call in stores.call_args_list)
+    assert kept.columns == table.columns
+    assert bag(kept) == bag(table.where("doc_id IS NULL OR doc_id NOT IN (906, 907)"))

@@ -6,14 +6,16 @@ pieces, and only the text around a hit is compared with the item, by Myers' bit-
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanebook.llm.frames import prepare_python_tasks, staged, unused_name
+from vanebook.llm.frames import prepare_python_tasks, staged, text_digest, unused_name
 from vanebook.llm.pieces import Hits, PieceIndex
 from vanebook.llm.words import Words, run_starts, slices
 
@@ -37,27 +39,22 @@ def find_benchmark_items(
 
     An item occurs if some passage differs from it by no more word edits than ``error_percent`` of its words. Words
     are runs of letters and digits, in lower case. A match has the ``item_id``, the least ``distance`` and the number
-    of words up to the end of the first such passage, ``end_word``. No document is shuffled: the benchmark is broadcast
-    in blocks of about ``block_bytes``, with one pass over the corpus for each. Texts of any length are searched whole.
+    of words up to the end of the first such passage, ``end_word``. Texts of any length are searched whole.
     An empty table stays empty, an empty benchmark matches nothing, and only a column called ``name`` is replaced.
 
+    The benchmark is broadcast in blocks of about ``block_bytes``, with one scan of the corpus for each. With one block
+    nothing is shuffled. Of further blocks only the matches are stored, and joined to the documents once.
+
     Null and empty texts match nothing, and neither do items with fewer than ``min_words`` words, which are everyday
     phrases rather than leaks. Repeated items count once; repeated documents each get their matches. Ids may be null.
     """
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("error_percent must be from 0 to 99, and min_words positive")
-    spark = documents.sparkSession
-    prepare_python_tasks(spark)
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
-    found = documents.withColumn(name, F.array().cast(_MATCHES))
-    for block in range(blocks):
-        if block:
-            found = staged(found, "matches")
-        chosen = items.where(F.col("text").isNotNull() & (F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block))
-        index = spark.sparkContext.broadcast(_ItemMatcher(chosen.collect(), error_percent, min_words))
-        found = found.withColumn(name, F.sort_array(F.concat(name, _search(index))))
-    return found
+    prepare_python_tasks(documents.sparkSession)
+    matchers = _broadcast_blocks(benchmark, error_percent, min_words, block_bytes)
+    found = documents.withColumn(name, _search(next(matchers)))
+    further = [_stored_matches(documents, matcher) for matcher in matchers]
+    return (_with_further_matches(found, further, name) if further else found).withColumn(name, F.sort_array(name))
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -89,10 +86,36 @@ def closest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-def _search(index) -> Column:
+def _broadcast_blocks(benchmark: DataFrame, error_percent: int, min_words: int, size: int) -> Iterator[Broadcast]:
+    """A matcher for each block of items, and at least one."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / size)
+    for block in range(blocks):
+        chosen = items.where(F.col("text").isNotNull() & (F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block))
+        yield benchmark.sparkSession.sparkContext.broadcast(_ItemMatcher(chosen.collect(), error_percent, min_words))
+
+
+def _stored_matches(documents: DataFrame, matcher: Broadcast) -> DataFrame:
+    """The ``digest`` of each distinct text that has ``matches``. The matcher is released afterwards."""
+    found = documents.select(text_digest().alias("digest"), _search(matcher).alias("matches"))
+    stored = staged(found.where(F.size("matches") > 0).distinct(), "matches")
+    matcher.destroy()
+    return stored
+
+
+def _with_further_matches(found: DataFrame, further: list[DataFrame], name: str) -> DataFrame:
+    digest, more = unused_name(found, "digest"), unused_name(found, "more")
+    texts = reduce(DataFrame.union, further).groupBy(F.col("digest").alias(digest))
+    # Once they are stored their size is known, so Spark moves the documents only if the matches are too many to send.
+    texts = staged(texts.agg(F.flatten(F.collect_list("matches")).alias(more)), "matches")
+    joined = found.withColumn(digest, text_digest()).join(texts, digest, "left")
+    return joined.withColumn(name, F.concat(name, F.coalesce(more, F.array()))).drop(digest, more)
+
+
+def _search(matcher: Broadcast) -> Column:
     @F.arrow_udf(_MATCHES)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([index.value.matches(texts[part]) for part in slices(texts)])
+        return pa.concat_arrays([matcher.value.matches(texts[part]) for part in slices(texts)])
 
     # Otherwise Spark would search a second time for a filter on the result.
     return search.asNondeterministic()(F.make_valid_utf8("text"))

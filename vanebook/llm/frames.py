@@ -77,6 +77,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_digest() -> Column:
+    """32 bytes that stand for the row's whole text. A null text counts as empty."""
+    return F.unhex(F.sha2(or_empty("text"), 256))
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vanebook.llm.blocked_product import BlockedProduct
 from vanebook.llm.exchange import exchange
-from vanebook.llm.frames import or_empty, prepare_python_tasks, staged, staged_briefly, unpacked
+from vanebook.llm.frames import or_empty, prepare_python_tasks, staged, staged_briefly, text_digest, unpacked
 from vanebook.llm.incidence import Incidence
 from vanebook.llm.words import run_starts, scramble, slices
 from vanebook.operators.components import connected_components
@@ -70,7 +70,7 @@ def drop_near_duplicates(
 
 
 def _with_digests(documents: DataFrame) -> DataFrame:
-    return documents.select(F.struct("*").alias("row"), F.unhex(F.sha2(or_empty("text"), 256)).alias("digest"))
+    return documents.select(F.struct("*").alias("row"), text_digest().alias("digest"))
 
 
 def _precedence(doc_id: Column, digest: Column) -> Column:
