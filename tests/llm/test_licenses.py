@@ -23,6 +23,22 @@ CASES = {
     GNU.format("", "2"): ["GPL-2.0-or-later"],
     GNU.format("Lesser ", "2.1"): ["LGPL-2.1-or-later"],
     GNU.format("Affero ", "3"): ["AGPL-3.0-or-later"],
+    GNU.format("Library ", "2"): ["LGPL-2.0-or-later"],
+    "Released under the GPL.": ["GPL"],
+    "Distributed under the GNU Lesser General Public License.": ["LGPL"],
+    "Licensed under the GNU Affero GPL.": ["AGPL"],
+    "Licensed under the GPLv3.": ["GPL-3.0-only"],
+    "Text is available under the GNU Free Documentation License.": ["GFDL"],
+    "The data is made available under the Open Database License.": ["ODbL-1.0"],
+    "These are made available under the terms of the Eclipse Public License v1.0 which is enclosed.": ["EPL-1.0"],
+    "# SPDX-License-Identifier: EPL-2.0 OR ISC OR Zlib": ["EPL-2.0", "ISC", "Zlib"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "Licensed under the Artistic License 2.0 or the MPL 1.1.": ["Artistic-2.0", "MPL-1.1"],
+    "License: Unlicense": ["Unlicense"],
+    "The photo is licensed under CC BY-SA 2.0.": ["CC-BY-SA-2.0"],
+    "Licensed under CC BY 4.0 or Apache 2.0.": ["Apache-2.0", "CC-BY-4.0"],
+    "Licensed under CC BY or GPL 3.0.": ["CC-BY", "GPL-3.0-only"],
+    "Released under the GNU General Public License (GPL) version 2 or later, see the GPL.": ["GPL-2.0-or-later"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Shared under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
     "Text is available under the Creative Commons Attribution-ShareAlike License.": ["CC-BY-SA"],

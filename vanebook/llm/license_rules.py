@@ -28,8 +28,11 @@ def _version(number: str) -> str:
 
 _GPL = r"(?:gnu general public|(?<!lesser )(?<!affero )gpl)"
 _LGPL = r"(?:(?:lesser|library) (?:general public|gpl)|lgpl)"
+_AGPL = r"(?:affero (?:general public|gpl)|agpl)"
+_NO_GNU_VERSION = r"(?!(?:\w+ ){0,30}?(?:[al]?gpl)?v?[23]\b)"
 _BY = r"(?:cc by|creative commons (?:attribution|by))"
 _NC, _ND, _SA = r"(?:nc|non ?commercial)", r"(?:nd|no ?deriv\w*)", r"(?:sa|share ?alike)"
+_CC_VERSION = rf"{_BY} (?:(?!or |and )[a-z]+ ){{0,5}}?"
 
 # Known sentences by identifier. The wordings are those of the licences' own texts and standard notices.
 SENTENCES = {
@@ -48,11 +51,25 @@ SENTENCES = {
     "bsd_3_notice": _grant(r"bsd 3 clause|3 clause bsd|(?:new|revised|modified) bsd"),
     "apache_2_notice": _grant(rf"apache(?: software)?{_version('2')}"),
     "mpl_2_notice": _grant(rf"(?:mozilla public|mpl){_version('2')}"),
-    "agpl_3_notice": _grant(rf"(?:affero (?:general public|gpl)|agpl){_version('3')}"),
+    "mpl_1_1_notice": _grant(rf"(?:mozilla public|mpl){_version('1 1')}"),
+    "epl_1_notice": _grant(rf"(?:eclipse public|epl){_version('1')}"),
+    "epl_2_notice": _grant(rf"(?:eclipse public|epl){_version('2')}"),
+    "artistic_2_notice": _grant(rf"artistic{_version('2')}"),
+    "boost_notice": _grant(r"boost software license|bsl 1 0"),
+    "isc_notice": _grant(r"isc(?: license| or\b|$)"),
+    "zlib_notice": _grant(r"zlib(?: license| libpng| or\b|$)"),
+    "unlicense_notice": _grant(r"unlicense"),
+    "gfdl_notice": _grant(r"gnu free documentation|gfdl"),
+    "odbl_notice": _grant(r"open database license|odbl"),
+    "agpl_3_notice": _grant(_AGPL + _version("3")),
+    "lgpl_2_notice": _grant(_LGPL + _version("2(?! 1)")),
     "lgpl_2_1_notice": _grant(_LGPL + _version("2 1")),
     "lgpl_3_notice": _grant(_LGPL + _version("3")),
     "gpl_2_notice": _grant(_GPL + _version("2")),
     "gpl_3_notice": _grant(_GPL + _version("3")),
+    "agpl_notice": _NO_GNU_VERSION + _grant(_AGPL),
+    "lgpl_notice": _NO_GNU_VERSION + _grant(_LGPL),
+    "gpl_notice": _NO_GNU_VERSION + _grant(_GPL),
     "or_later": r"(?:gpl|general public license)\w* (?:\w+ ){0,16}?or (?:at your option )?(?:any )?later",
     "cc_by_nc_nd_notice": _grant(f"{_BY} {_NC} {_ND}"),
     "cc_by_nc_sa_notice": _grant(f"{_BY} {_NC} {_SA}"),
@@ -60,8 +77,9 @@ SENTENCES = {
     "cc_by_nd_notice": _grant(f"{_BY} {_ND}"),
     "cc_by_sa_notice": _grant(f"{_BY} {_SA}"),
     "cc_by_notice": _grant(rf"{_BY}(?! (?:{_NC}|{_ND}|{_SA})\b)"),
-    "cc_version_3": rf"{_BY} (?:\w+ ){{0,5}}?3 0",
-    "cc_version_4": rf"{_BY} (?:\w+ ){{0,5}}?4 0",
+    "cc_version_2": f"{_CC_VERSION}2 0",
+    "cc_version_3": f"{_CC_VERSION}3 0",
+    "cc_version_4": f"{_CC_VERSION}4 0",
     "cc0_notice": _grant(r"cc0|creative commons zero"),
     "unlicense_dedication": r"free and unencumbered software released into the public domain",
     "public_domain": r"(?<!not )(?:released|dedicated|placed) (?:in|into|to) the public domain",
@@ -87,7 +105,7 @@ def _gnu(sentence: str, name: str) -> list[Rule]:
 
 
 def _creative_commons(sentence: str, name: str, category: str) -> list[Rule]:
-    versions = [Rule(f"{sentence} cc_version_{number}", f"{name}-{number}.0", category) for number in (3, 4)]
+    versions = [Rule(f"{sentence} cc_version_{number}", f"{name}-{number}.0", category) for number in (2, 3, 4)]
     return [*versions, Rule(sentence, name, category)]
 
 
@@ -104,11 +122,25 @@ RULES = (
     Rule("isc_permission as_is", "ISC", "permissive"),
     Rule("apache_2_notice", "Apache-2.0", "permissive"),
     Rule("mpl_2_notice", "MPL-2.0", "copyleft"),
+    Rule("mpl_1_1_notice", "MPL-1.1", "copyleft"),
+    Rule("epl_1_notice", "EPL-1.0", "copyleft"),
+    Rule("epl_2_notice", "EPL-2.0", "copyleft"),
+    Rule("artistic_2_notice", "Artistic-2.0", "copyleft"),
+    Rule("boost_notice", "BSL-1.0", "permissive"),
+    Rule("isc_notice", "ISC", "permissive"),
+    Rule("zlib_notice", "Zlib", "permissive"),
+    Rule("unlicense_notice", "Unlicense", "public_domain"),
+    Rule("gfdl_notice", "GFDL", "copyleft"),
+    Rule("odbl_notice", "ODbL-1.0", "copyleft"),
     *_gnu("agpl_3_notice", "AGPL-3.0"),
+    *_gnu("lgpl_2_notice", "LGPL-2.0"),
     *_gnu("lgpl_2_1_notice", "LGPL-2.1"),
     *_gnu("lgpl_3_notice", "LGPL-3.0"),
     *_gnu("gpl_2_notice", "GPL-2.0"),
     *_gnu("gpl_3_notice", "GPL-3.0"),
+    Rule("agpl_notice", "AGPL", "copyleft"),
+    Rule("lgpl_notice", "LGPL", "copyleft"),
+    Rule("gpl_notice", "GPL", "copyleft"),
     *_creative_commons("cc_by_nc_nd_notice", "CC-BY-NC-ND", "non_commercial"),
     *_creative_commons("cc_by_nc_sa_notice", "CC-BY-NC-SA", "non_commercial"),
     *_creative_commons("cc_by_nc_notice", "CC-BY-NC", "non_commercial"),
