@@ -1,8 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, assert_own_columns_kept, bag, documents, prose, with_clashing_columns
+from vanebook.llm.prefix_sums import prefix_sums
 from vanebook.llm.sharding import assign_shards, write_shards
 
 
@@ -40,3 +42,11 @@ def test_written_shards_hold_every_row_with_its_own_columns(spark, tmp_path):
     write_shards(sharded, str(tmp_path / "shards"))
     columns = ("doc_id", "text", "shard", "slot")
     assert bag(spark.read.parquet(str(tmp_path / "shards")), *columns) == bag(sharded, *columns)
+
+
+def test_each_range_is_summed_by_a_task_of_its_own_also_if_all_keys_tie(spark):
+    summed, total = prefix_sums(spark.range(16_000), [F.lit(0)], F.lit(2))
+    rows = summed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.size_before for row in rows) == list(range(0, total, 2))
+    tasks = Counter(row.task for row in rows)
+    assert len(tasks) == 8 and max(tasks.values()) < 3_000

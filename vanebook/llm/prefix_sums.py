@@ -18,8 +18,8 @@ def prefix_sums(rows: DataFrame, order_by: Sequence[Column], size: Column) -> tu
     order = [f"key_{number}" for number in range(len(keys))]
     # Choosing the ranges reads the input once more, and samples it: both the input and the choice must be fixed.
     keyed = staged(rows.select(F.struct("*").alias("row"), size.cast("long").alias("size"), *keys), "sized")
-    dealt = keyed.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    dealt = staged(dealt.withColumn("part", F.spark_partition_id()), "ranges")
+    parts = shuffle_partitions(rows.sparkSession)
+    dealt = staged(keyed.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), "ranges")
 
     # One row per range, so neither this window nor the broadcast below can outgrow the number of partitions.
     totals = dealt.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
@@ -30,7 +30,9 @@ def prefix_sums(rows: DataFrame, order_by: Sequence[Column], size: Column) -> tu
         (F.sum("size").over(earlier_parts) - F.col("size")).alias("first_size"),
     )
     in_part = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = dealt.join(F.broadcast(starts), "part").select(
+    # Hashing the ranges would leave a third of the tasks idle, and give others several ranges each.
+    one_per_task = dealt.join(F.broadcast(starts), "part").repartitionById(parts, "part")
+    summed = one_per_task.select(
         "row",
         "size",
         (F.col("first_row") + F.row_number().over(in_part) - 1).alias("rows_before"),
