@@ -17,7 +17,8 @@ class Generator(NamedTuple):
 
 
 _MAIL_CUES, _PHONE_CUES = "mail|contact|write|reach", r"phone|\btel\b|call|mobile|fax|cell"
-_HOST_CUES, _SECRET_NAMES = r"\bip|host|address|server|client", "password|passwd|pwd|secret|token|key"
+_HOST_CUES, _PASSWORD_NAMES = r"\bip|host|address|server|client", "password|passphrase|passwd|pwd"
+_SECRET_NAMES = f"{_PASSWORD_NAMES}|secret|token|(?<![a-z])key|(?:api|access|auth|private)key"
 
 # Possessive repeats and the looks behind change no match. They keep very long runs from overflowing the stack, and
 # from being scanned again for each of their characters.
@@ -41,12 +42,21 @@ GENERATORS = (
         r"(?<![\w-])(?=[\w-]{20})(?:AKIA|ASIA|gh[ops]_|xox[bp]-|[ps]k[_-]|[A-Za-z_-]*+\d)[\w-]*+",
         f"{_SECRET_NAMES}|bearer",
     ),
+    Generator("url_password", r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]++(?=@)", "sql|postgres|mongo|redis|ftp|http"),
+    Generator(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[\w+/=]{40,}+)++)",
+        _SECRET_NAMES,
+    ),
 )
 KINDS = tuple(generator.kind for generator in GENERATORS)
 
 # Every generator needs one of these, so most plain prose is scanned only once.
 _TRIGGER = r"[\d@=:(\[_-]|A[KS]IA"
-_HARMLESS_CUES = "order|invoice|isbn|version|serial|track|commit|checksum|sha|item|ticket|build|price|total|page|date"
+_HARMLESS_CUES = (
+    "order|invoice|isbn|version|serial|track|commit|checksum|sha|item|ticket|build|price|total|page|date|part no|sku"
+)
 _KEY_PREFIX = "^(?:AKIA|ASIA|gh[ops]_|xox[bp]-|[ps]k[_-])"
 
 
@@ -75,7 +85,8 @@ def _described(span: Column) -> Column:
         span["cued"],
         before.rlike(rf"(?i)\b(?:{_HARMLESS_CUES})(?![a-z])"),
         before.rlike(r"""[=:] ?["']?\z"""),
-        before.rlike(r"[\w/.#-]\z|\d\)? \z"),
+        before.rlike(rf"""(?i)(?:{_PASSWORD_NAMES})["']?(?:: |=| ?[=:] ?["'])\z"""),
+        before.rlike(r"(?:[\w/.#+-]|\d\)? |-----\s)\z"),
         after.rlike(r"^(?:\w|[ .,/-]\d)"),
     ]
     features = F.array(*(F.least(count, F.lit(64)) for count in counts), *(mark.cast("int") for mark in marks))

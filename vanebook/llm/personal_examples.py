@@ -18,8 +18,14 @@ _ALPHABETS = {
     "l": string.ascii_lowercase,
     "U": string.ascii_uppercase + "234567",
     "w": string.ascii_letters + string.digits,
+    "b": string.ascii_letters + string.digits + "+/",
 }
 
+_KEY_FILES = [
+    "-----BEGIN PRIVATE KEY-----\n<b64>\n<b8-40>=\n-----END PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----\n<b64>",
+]
+
 # The kind (none for look-alikes), the words that may precede a value, and the value's shapes.
 _TEMPLATES = (
     ("card", ["card ", "Visa: ", "credit card number "], ["4<d3> <d4> <d4> <d4>", "5<d15>", "<d4>-<d4>-<d4>-<d4>"]),
@@ -33,8 +39,11 @@ _TEMPLATES = (
     ("ipv6", ["", "host ", "IP "], ["2001:db8:<x4>:<x1-4>:<x4>:<x4>:<x1-4>:<x4>", "2001:db8::<x4>", "fe80::<x4>:<x4>"]),
     ("masked_email", ["", "write to "], ["<l3-9> [at] <l5> [dot] org", "<l4>.<l6>(at)<l7>.com"]),
     ("secret", ["password=", "pwd: ", 'token = "', "api_key='", "Secret: "], ["<x16-40>", "<w8-24>", "<l6-9><d2>"]),
+    ("secret", ["password: ", "passwd=", 'password = "', '"pwd": "'], ["<l6-14>", "<d6-8>"]),
     ("access_key", ["", "", "key ", "export ID="], ["AKIA<U16>", "ASIA<U16>", "ghp_<w36>", "sk-<w32>"]),
     ("access_key", ["Bearer ", "token ", "API key "], ["<w24-48>", "<x32-40>"]),
+    ("url_password", ["postgres://app:", "https://user:", "redis://:"], ["<w6-24>", "<l4-12>", "<l5>%<d2><w4>"]),
+    ("private_key", ["", "", 'key = "'], _KEY_FILES),
     (None, ["", "order ", "invoice no. ", "tracking: ", "#"], ["<d2-8>", "<d9-12>", "<d13-22>", "<d4>-<d6>"]),
     (None, ["item ", "order ", "ticket ", "serial: "], ["<d3>-<d3>-<d4>", "<d3>-<d2>-<d4>", "AB<d10>", "<U20-24>"]),
     (None, ["", "ISBN "], ["978-<d1>-<d3>-<d5>-<d1>", "978<d10>"]),
@@ -44,6 +53,8 @@ _TEMPLATES = (
     (None, ["", "commit ", "sha256: ", "checksum=", "/files/"], ["<x40>", "<x32>", "<x8>-<x4>-<x4>-<x4>-<x12>"]),
     (None, ["name=", "note: ", 'title = "', "id=", "https:"], ["<l6-14>", "<l4>_<l6>", "<w6-16>", "//<l7>"]),
     (None, ["the key point: ", "the secret is this: ", "by the same token: "], ["<l6-12>"]),
+    (None, ["The key: ", "one secret: ", "token = ", "key=", "password = "], ["<l6-14>"]),
+    (None, ["", "using ", "call "], ["a::b", "a::b::c", "face::add", "db::feed"]),
     (None, ["", "see ", "/"], ["<l6>-<l8>-<l5>-<d4>", "<l8>_<l9>_v<d1>", "XY<d2><U8>"]),
 )
 
@@ -66,5 +77,7 @@ def _example(draw: random.Random) -> dict:
     kind, leads, shapes = draw.choice(_TEMPLATES)
     before, value = filled("<l2-8> " * draw.randint(0, 5)) + draw.choice(leads), filled(draw.choice(shapes))
     closing = before[-1] if before.endswith(("'", '"')) else draw.choice(["", "", ".", ","])
+    if kind == "url_password":
+        closing = filled("@<l2-9>/<l4>")
     spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
     return {"text": before + value + closing + filled(" <l2-8>" * draw.randint(0, 4)), "spans": spans}
