@@ -9,8 +9,9 @@ from vanebook.llm import queries
 from vanebook.plain_sql import plain_sql
 
 TABLES = ("documents", "pages", "benchmark")
-WITHOUT_SHUFFLE = ["predicted_languages", "personal_data_spans", "document_licenses", "benchmark_leaks"]
-WITHOUT_PYTHON = ["shard_manifest", "personal_data_spans", "document_licenses"]
+PLAIN_SCANS = ["personal_data_spans", "document_licenses", "document_sketches"]
+WITHOUT_SHUFFLE = [*PLAIN_SCANS, "predicted_languages", "benchmark_leaks"]
+WITHOUT_PYTHON = [*PLAIN_SCANS, "shard_manifest"]
 OTHERS = ["deduplicated_passages", "similar_documents", "archived_pages", "packed_sequences"]
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanebook.llm.decontamination import find_benchmark_items
+from vanebook.llm.fingerprints import fingerprint_documents
 from vanebook.llm.frames import or_empty, read_table, staged, words_of
 from vanebook.llm.jaccard import similarity_classes
 from vanebook.llm.language import identify_languages, train_language_model
@@ -63,6 +64,11 @@ def _listed(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
+def document_sketches(spark: SparkSession, folder: str, scale: int = 8) -> DataFrame:
+    """Each document's sketch, to be stored and later merged or compared without the texts."""
+    return fingerprint_documents(read_table(spark, folder, "documents"), scale).select("doc_id", "sketch")
+
+
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20 words or more, and a digest of those it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"), window=20)
