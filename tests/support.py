@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from vanebook.sources.files import Folder
 from vanebook.sources.tables import SCHEMAS
@@ -96,6 +96,34 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
+    """The columns and the number of rows of each shuffle that computing the result takes."""
+
+    def under(node) -> Iterator[tuple[set[str], int]]:
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(node.children().size()):
+            yield from under(node.children().apply(place))
+
+    result.collect()
+    return list(under(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Gather the frames that the block writes as Parquet."""
+    write, frames = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield frames
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -1,6 +1,7 @@
 """Stored tables and the shared scratch folder."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import failing_once, frame, rows_of, table, write_tables
+from tests.support import failing_once, frame, rows_of, shuffles, table, write_tables, written_frames
 from vanebook.external import superseded_folders
+from vanebook.operators.merge import merge, upsert
 from vanebook.sources.files import Folder, scratch_folder, shared_folder
 from vanebook.sources.store import Warehouse, by_day, by_hash
 from vanebook.sources.tables import Tables
@@ -46,6 +48,24 @@ def test_few_changes_and_many_are_merged_alike(spark, warehouse, n_changes):
     assert rows_of(stored.read()) == rows_of(rows(before | changes))
 
 
+def test_changes_to_a_new_partition_stay_out_of_the_join(spark, stored):
+    added = [(WEDNESDAY, n) for n in range(100)]
+    with written_frames() as written:
+        stored.merge(days(spark, (TUESDAY, 3), *added), ["seen", "n"])
+    assert [n_rows for _, n_rows in shuffles(*written)] == [1, 1]
+    assert rows_of(stored.read()) == [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3), *added]
+
+
+@pytest.mark.parametrize("combine", [merge, partial(upsert, order=["n"])])
+def test_null_and_repeated_keys_are_merged_alike_into_stored_and_new_partitions(spark, warehouse, combine):
+    schema, keys, rows = "seen DATE, key INT, n INT", ["seen", "key"], [(None, 1), (1, 2), (1, 2), (1, 3), (2, None)]
+    before = frame(spark, f"{schema}, note STRING", [(MONDAY, key, 0, "old") for key in (None, 1, 1, 2, 3)])
+    changes = frame(spark, schema, [(day, *row) for day in (MONDAY, TUESDAY) for row in rows])
+    stored = warehouse.table("t", by_day("seen")).create_if_absent(before)
+    stored.merge(changes, keys, combine)
+    assert rows_of(stored.read()) == rows_of(combine(before, changes, keys))
+
+
 def test_a_named_partition_without_rows_becomes_empty(spark, stored):
     stored.replace_partitions(days(spark), [MONDAY])
     assert rows_of(stored.read()) == [(TUESDAY, 2)]

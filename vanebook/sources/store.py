@@ -164,18 +164,25 @@ class StoredTable:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes, keys)``, and return them.
 
         A row's key must decide its partition, and ``combine`` must leave a key without changes as it is. If
-        the changes are few, the rows of such keys are copied without a shuffle. The changes are read more than once.
+        the changes are few, the rows of such keys are copied without a shuffle. Otherwise only the changes to stored
+        partitions are joined, as a new partition has nothing to match. The changes are read more than once.
         """
         counts = self._count_by_partition(changes)
         touched, n_changes = sorted(counts), sum(counts.values())
         if not touched:
             return touched
+        new = sorted(counts.keys() - self.paths().keys())
         stored = self.read(touched)
         if n_changes <= MAX_BROADCAST_KEYS and n_changes * _ROWS_PER_RARE_CHANGE <= stored.count():
             changed = F.broadcast(changes.select(*keys))
             combined = combine(stored.join(changed, list(keys), "left_semi"), changes, keys)
             rows = stored.join(changed, list(keys), "left_anti").unionByName(combined.select(stored.columns))
             self._commit(rows.select(stored.columns), batch, _replacing(touched), regroup=False)
+        elif 0 < len(new) < len(touched):
+            is_new = F.expr(self._seen.layout.expression).isin(new)
+            updated = combine(stored, changes.where(~is_new), keys)
+            added = combine(no_rows(self.spark, stored.schema), changes.where(is_new), keys)
+            self.replace_partitions(updated.unionByName(added).select(stored.columns), touched, batch)
         else:
             self.replace_partitions(combine(stored, changes, keys).select(stored.columns), touched, batch)
         return touched
