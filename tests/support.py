@@ -100,6 +100,8 @@ def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
     """The columns and the number of rows of each shuffle that computing the result takes."""
 
     def under(node) -> Iterator[tuple[set[str], int]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
         if node.nodeName().endswith("QueryStage"):
             node = node.plan()
         if node.nodeName() == "Exchange":
@@ -108,7 +110,7 @@ def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
             yield from under(node.children().apply(place))
 
     result.collect()
-    return list(under(result._jdf.queryExecution().executedPlan().executedPlan()))
+    return list(under(result._jdf.queryExecution().executedPlan()))
 
 
 @contextmanager

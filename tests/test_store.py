@@ -28,6 +28,23 @@ def stored(spark, warehouse):
     return warehouse.table("t", by_day("seen")).create_if_absent(days(spark, (MONDAY, 1), (TUESDAY, 2)))
 
 
+@pytest.mark.parametrize(("day_number", "n_shuffled"), [("id DIV 10", []), ("id % 20", [200])])
+def test_a_new_table_is_regrouped_only_if_its_days_are_scattered(spark, warehouse, day_number, n_shuffled):
+    rows = spark.range(200, numPartitions=4).withColumn("seen", F.expr(f"date_from_unix_date({day_number})"))
+    with written_frames() as written:
+        stored = warehouse.table("t", by_day("seen")).create_if_absent(rows)
+    assert [n_rows for _, n_rows in shuffles(*written)] == n_shuffled
+    assert len(stored.read().inputFiles()) == 20
+    assert rows_of(stored.read()) == rows_of(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("rows", [[], [(MONDAY, 1), (None, 2), (TUESDAY, None), (MONDAY, 1), (None, 2)]])
+def test_a_new_table_may_be_empty_or_hold_null_and_repeated_rows(spark, warehouse, rows):
+    stored = warehouse.table("t", by_day("seen")).create_if_absent(days(spark, *rows).coalesce(1))
+    assert rows_of(stored.read()) == rows_of(rows)
+
+
 def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, stored):
     before = stored.paths()
     assert stored.merge(days(spark, (TUESDAY, 2), (WEDNESDAY, 3)), ["seen"]) == ["2024-01-02", "2024-01-03"]

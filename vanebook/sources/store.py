@@ -18,12 +18,15 @@ from pyspark.sql.types import StructType
 
 from vanebook.operators.joins import MAX_BROADCAST_KEYS
 from vanebook.operators.merge import merge, stack
+from vanebook.session import overridden
 from vanebook.sources.files import Folder, scratch_folder
 
 _VERSIONS = "_versions"
 _UNPARTITIONED = ""
 # Up to this many partitions, one file per task and partition is cheaper than another shuffle.
 _FEW_PARTITIONS = 8
+# With a file open for each of its partitions, a task need not sort its rows. Spark sorts on reaching this limit.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PARTITIONS + 1)}
 # From this many stored rows per change, reading them twice is cheaper than shuffling them once.
 _ROWS_PER_RARE_CHANGE = 5
 
@@ -107,7 +110,13 @@ class StoredTable:
         return sorted(self._count_by_partition(rows))
 
     def create_if_absent(self, rows: DataFrame) -> Self:
-        if not self.exists():
+        """Rows that come grouped by partition, like an export in order of time, are copied without a shuffle."""
+        if self.exists():
+            return self
+        if self._seen.layout and _is_grouped(rows, self._seen.layout):
+            with overridden(self.spark, _UNSORTED_WRITE):
+                self.replace(rows, regroup=False)
+        else:
             self.replace(rows)
         return self
 
@@ -117,9 +126,9 @@ class StoredTable:
             self._publish(self._seen._replace(number=1, schema=StructType.fromDDL(schema).jsonValue()))
         return self
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, batch, lambda stored, written: written)
+    def replace(self, rows: DataFrame, batch: int | None = None, regroup: bool = True) -> None:
+        """Make ``rows`` the whole table. Without ``regroup``, each task writes a file into each of its partitions."""
+        self._commit(rows, batch, lambda stored, written: written, regroup)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[object] = (), batch: int | None = None
@@ -264,6 +273,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _is_grouped(rows: DataFrame, layout: Layout) -> bool:
+    """Whether the rows of every task fall into few partitions."""
+    files = rows.select(F.spark_partition_id().alias("task"), F.expr(layout.expression).alias("partition")).distinct()
+    return files.groupBy("task").count().where(F.col("count") > _FEW_PARTITIONS).isEmpty()
+
+
 def _replacing(partitions: Collection[object]) -> Callable[[Folders, Folders], Folders]:
     cleared = set(map(str, partitions))
     return lambda stored, written: {name: paths for name, paths in stored.items() if name not in cleared} | written
