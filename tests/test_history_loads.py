@@ -13,8 +13,11 @@ from tests.support import (
     at,
     land,
     rows_of,
+    settings,
+    shuffles,
     stopped_before_publishing,
     write_tables,
+    written_frames,
 )
 from vanebook.plain_sql import plain_sql
 from vanebook.plans.readings import extract, history, jobs, queries, summaries
@@ -191,3 +194,45 @@ def test_an_extract_gives_a_reason_for_every_request_that_wrote_nothing(spark, t
     rejects = warehouse.table(extract.REJECTS).read(["2024-01-15"]).select("requested_id", "reason")
     reasons = {1: "superseded", 3: "undated", 4: "undecodable", 5: "other_day", 6: "unanswered"}
     assert dict(rejects.collect()) == reasons
+
+
+@pytest.fixture
+def two_answered_days(tmp_path):
+    """A stored day and a new one, on which stations 1 and 2 are both answered with the record of station 2."""
+    # The answers are made up for the test.
+    log = [
+        (day * 10 + asked, date(2024, 1, day + 1), asked, 200, 1, json.dumps(record))
+        for day in (15, 16)
+        for record in [{"station_id": 2, "data": '{"temperature":9}', "last_updated": f"2024-01-{day}T12:00:00"}]
+        for asked in (1, 2)
+    ]
+    return write_tables(
+        tmp_path,
+        station_responses=log,
+        station_state=[(station, None, None) for station in (None, 1, 1, 2, 2)],
+        reading_history=[(station, at("2024-01-15T12:00"), 1.0, None, None, None, "fog") for station in (None, 2, 2)],
+    )
+
+
+def test_an_extract_keeps_urls_and_new_days_out_of_its_joins(spark, two_answered_days, warehouse):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_frames() as written:
+        loaded = queries.history_api_extract(spark, two_answered_days, warehouse.root)
+        assert [("url" in columns, n_rows) for columns, n_rows in shuffles(loaded)] == [(False, 3), (False, 1)]
+        # The rejects are stored with their URLs, so their regrouping by day holds them, but neither side of their join.
+        (rejects,) = (rows for rows in written if "reason" in rows.columns)
+        assert ["url" in columns for columns, _ in shuffles(rejects)] == [True, False, False]
+
+
+def test_an_extract_keeps_null_and_repeated_stations_apart_on_stored_and_new_days(spark, two_answered_days, warehouse):
+    url, absent = "https://feed.example/station?station_id={}&date=2024-01-{}".format, [None] * 3
+    expected = [
+        (None, at("2024-01-15T12:00"), 1.0, *absent, "fog", None),
+        *[(2, at("2024-01-15T12:00"), 9.0, *absent, "fog", url(2, 15))] * 2,
+        (2, at("2024-01-16T12:00"), 9.0, *absent, None, url(2, 16)),
+    ]
+    refused = [(None, "unanswered"), (url(1, 15), "superseded"), (url(1, 16), "superseded")] * 2
+    for _ in range(2):
+        assert rows_of(queries.history_api_extract(spark, two_answered_days, warehouse.root)) == expected
+        rejects = warehouse.table(extract.REJECTS).read(["2024-01-15", "2024-01-16"])
+        assert_same_rows(rejects.select("url", "reason"), refused)
+    assert rejects.columns == "url requested_id n_tries station_id data last_updated requested_day reason".split()

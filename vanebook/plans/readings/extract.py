@@ -2,22 +2,25 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanebook.functions.text import fill_template
-from vanebook.functions.times import day_of
+from vanebook.functions.times import day_of, on_days
 from vanebook.operators.latest import latest_per_key
+from vanebook.operators.merge import stack
 from vanebook.plans.feed.payloads import MEASURE_READERS, with_measures
 from vanebook.plans.feed.recovery import Requester
 from vanebook.plans.feed.responses import STATION
 from vanebook.plans.readings.deliveries import KEY
 from vanebook.plans.readings.history import days_to_load, history_table, marked_history
 from vanebook.sources.files import materialize
-from vanebook.sources.store import Warehouse, by_day
+from vanebook.sources.store import StoredTable, Warehouse, by_day
 
 REJECTS = "extract_rejects"
 
+_REQUEST = ["requested_id", "requested_day"]
+
 
 def extract_days(
     stations: DataFrame,
@@ -36,22 +39,41 @@ def extract_days(
     if "{date}" not in requester.station_url:
         raise ValueError("the station URL must hold {date}")
     requests = _requests(stations, requester.station_url, first_day, last_day)
-    answers = materialize(_judged(requester.outcomes(requester.ask(requests, STATION))))
+    # A URL follows from its station and day, so it is filled in on output instead of going through every shuffle.
+    answers = materialize(_judged(requester.outcomes(requester.ask(requests, STATION))).drop("url"))
+    url = _url(requester.station_url, *_REQUEST)
 
     usable = answers.where("reason IS NULL").withColumnRenamed("last_updated", "observed_at")
-    kept = materialize(latest_per_key(usable, KEY, ["requested_id"]).select(*KEY, *MEASURE_READERS, "url"))
-    rejects = answers.join(kept, "url", "left_anti").fillna({"reason": "superseded"}).drop(*MEASURE_READERS)
+    kept = materialize(latest_per_key(usable, KEY, ["requested_id"]).select(*KEY, *MEASURE_READERS, *_REQUEST))
+    unused = answers.join(kept, _REQUEST, "left_anti").fillna({"reason": "superseded"})
+    rejects = unused.select(url, *answers.columns).drop(*MEASURE_READERS)
     days = [first_day + timedelta(days=later) for later in range((last_day - first_day).days + 1)]
     warehouse.table(REJECTS, by_day("requested_day")).replace_partitions(rejects, days)
 
-    history = history_table(warehouse)
-    return marked_history(history, history.merge(kept, KEY), kept.select(*KEY, "url"))
+    return _load(kept, history_table(warehouse)).select("*", url).drop(*_REQUEST)
+
+
+def _load(kept: DataFrame, history: StoredTable) -> DataFrame:
+    """Merge the readings, and return the history with the request on each row that they wrote.
+
+    A day that the history did not have consists of just these readings, so it needs no join to find their requests.
+    """
+    earlier_days = set(history.paths())
+    written_days = set(history.merge(kept, KEY))
+    new_days = written_days - earlier_days
+    is_new = on_days("observed_at", new_days)
+    marks = kept.where(~is_new).select(*KEY, *_REQUEST)
+    return stack([marked_history(history, written_days - new_days, marks, without=new_days), kept.where(is_new)])
+
+
+def _url(template: str, station: str, day: str) -> Column:
+    return fill_template(template, station_id=F.col(station), date=F.col(day)).alias("url")
 
 
 def _requests(stations: DataFrame, template: str, first_day: date, last_day: date) -> DataFrame:
     """A day is complete on the next, so its requests belong to that day's run."""
     days = stations.select("station_id", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    url = fill_template(template, station_id=F.col("station_id"), date=F.col("day")).alias("url")
+    url = _url(template, "station_id", "day")
     return days.select(F.date_add("day", 1).alias("run_date"), F.col("station_id").alias("requested_id"), url)
 
 
