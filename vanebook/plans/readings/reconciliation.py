Reconcile row by row only on days that both sides have

Symptom: history_reconciliation shuffled 126 MB for 0.04 GB of input.
Evidence: deliveries (80 MB) and history (47 MB) went whole into one full outer join, including the days that the other side lacks.
Fix: a first scan of the key columns counts each side by day. History-only days need no row shuffle, delivery-only days shuffle just their distinct keys, and shared days are compared exactly as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 266 -> 297 s, shuffle 1.30 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.48 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 269 -> 268 MB; at 6 GB of input CPU 900 -> 790 s, shuffle 7.76 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.89 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 286 -> 249 s, shuffle 1.18 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.47 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 269 -> 268 MB.

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanebook.functions.logic import any_of
-from vanebook.functions.times import day_of, within_days
-from vanebook.operators.merge import pair_up
+from vanebook.functions.text import day_text
+from vanebook.functions.times import day_of, on_days, within_days
+from vanebook.operators.merge import pair_up, stack
 from vanebook.plans.readings.deliveries import KEY, VALUES, final_versions, keyed
+from vanebook.sources.files import materialize
 
 
 def pending_changes(readings: DataFrame, history: DataFrame) -> DataFrame:
@@ -32,7 +34,31 @@ def merge_change_log(readings: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def history_reconciliation(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """Per day, how many readings agree, differ or are on one side only, and whether a reload would change it."""
+    """Per day, how many readings agree, differ or are on one side only, and whether a reload would change it.
+
+    Rows are joined only on the days that both sides have. On any other day, counting the keys is enough.
+    """
+    obs_day = day_of("observed_at").alias("obs_day")
+    stored = materialize(history.groupBy(obs_day).agg(F.count("*").alias("n_history_only")))
+    stored_days = _days_in(stored)
+    # The keys of stored days are left null, so the same scan lists those days without shuffling their keys.
+    new_key = [F.when(~on_days("observed_at", stored_days), F.col(name)) for name in KEY]
+    delivered = materialize(keyed(readings).groupBy(obs_day).agg(F.count_distinct(*new_key).alias("n_source_only")))
+    shared_days = stored_days & _days_in(delivered)
+
+    is_shared = on_days("observed_at", shared_days)
+    compared = _compared_by_day(readings.where(is_shared), history.where(is_shared))
+    one_sided = stack([delivered, stored]).where(F.col("obs_day").isNull() | ~on_days("obs_day", shared_days))
+    counts = stack([compared, one_sided]).fillna(0)
+    return counts.withColumn("needs_reload", F.col("n_different") + F.col("n_source_only") > 0)
+
+
+def _days_in(daily_counts: DataFrame) -> set[str]:
+    """One row per day, so the calendar bounds what is collected."""
+    return {day for (day,) in daily_counts.select(day_text(F.col("obs_day"))).collect() if day}
+
+
+def _compared_by_day(readings: DataFrame, history: DataFrame) -> DataFrame:
     is_stored, is_delivered = F.col("target").isNotNull(), F.col("source").isNotNull()
     differs = any_of(map(_differs, VALUES))
     return (
@@ -44,7 +70,6 @@ def history_reconciliation(readings: DataFrame, history: DataFrame) -> DataFrame
             F.count_if(~is_stored).alias("n_source_only"),
             F.count_if(~is_delivered).alias("n_history_only"),
         )
-        .withColumn("needs_reload", F.col("n_different") + F.col("n_source_only") > 0)
     )
 
 
